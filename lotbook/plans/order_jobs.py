@@ -139,3 +139,52 @@ def order_lines_upsert_null_safe(spark: SparkSession, data_dir: str, table_root:
 def upsert_decisions(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     """Per dated report: applied or rejected, and why."""
     return up.upsert_history(collapsed_with_dates(spark, data_dir), null_safe)[1]
+
+
+# Reference SQL for the jobs above (DuckDB over the landed tables).
+from lotbook.plans.sql_fragments import (  # noqa: E402
+    COLLAPSED, DISTINCT_ORDER_ROWS, LATEST_STATE, NORMALIZED, path_date, serial)
+
+NORMALIZE_ORDER_LINES_SQL = f"""SELECT report_path, row_no, {path_date('report_path')} AS report_date,
+  order_number AS order_id, {serial('order_serial')} AS order_date, {serial('ship_serial')} AS ship_date,
+  sku, description, quantity, batch, {serial('best_before_serial')} AS best_before, order_status AS status
+FROM order_report_lines"""
+
+COLLAPSE_DUPLICATES_SQL = f"SELECT * FROM {COLLAPSED}"
+
+SPLIT_DUPLICATES_SQL = f"""SELECT report_path, row_no, count(*) OVER g AS group_rows, count(*) OVER g > 1 AS repeated
+FROM {NORMALIZED}
+WINDOW g AS (PARTITION BY report_path, order_id, order_date, ship_date, sku, description, batch, best_before, status)"""
+
+ORDER_LINES_EXACT_REPEATS_SQL = """SELECT report_path, row_no, count(*) AS copies,
+  count(DISTINCT (order_number, order_serial, ship_serial, sku, description, quantity, batch,
+                  best_before_serial, order_status)) = 1 AS identical
+FROM order_report_lines GROUP BY report_path, row_no HAVING count(*) > 1"""
+
+LATEST_ORDER_LINE_STATE_SQL = f"SELECT * FROM {LATEST_STATE}"
+
+AMBIGUOUS_UPSERT_CHECK_SQL = f"""SELECT report_path, order_id, sku, batch, best_before, count(*) AS rows,
+  count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END) AS statuses
+FROM {COLLAPSED} WHERE order_id IS NOT NULL AND sku IS NOT NULL AND batch IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2"""
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""WITH n AS (SELECT * FROM {NORMALIZED} WHERE report_date IS NOT NULL),
+per AS (SELECT order_id, sku, batch, best_before, report_date, report_path, count(*) AS c,
+          any_value(status) AS status, any_value(ship_date) AS ship_date FROM n GROUP BY ALL),
+ok AS (SELECT * FROM per p WHERE NOT EXISTS (SELECT 1 FROM per q WHERE q.c > 1
+        AND q.order_id IS NOT DISTINCT FROM p.order_id AND q.sku IS NOT DISTINCT FROM p.sku
+        AND q.batch IS NOT DISTINCT FROM p.batch AND q.best_before IS NOT DISTINCT FROM p.best_before)),
+s AS (SELECT *, lag(report_date) OVER w AS report_date_from, lag(status) OVER w AS status_from,
+        lag(ship_date) OVER w AS ship_date_from, row_number() OVER w AS rn FROM ok
+      WINDOW w AS (PARTITION BY order_id, sku, batch, best_before ORDER BY report_date, report_path))
+SELECT order_id, sku, batch, best_before, report_date_from, report_date AS report_date_to, status_from,
+  status AS status_to, ship_date_from, ship_date AS ship_date_to FROM s
+WHERE rn > 1 AND (status IS DISTINCT FROM status_from OR ship_date IS DISTINCT FROM ship_date_from)"""
+
+OPEN_ORDER_BACKLOG_SQL = f"""SELECT report_path, {path_date('report_path')} AS report_date, count(*) AS lines,
+  count(DISTINCT order_number) AS orders, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+  min({serial('order_serial')}) AS oldest_order_date
+FROM {DISTINCT_ORDER_ROWS} WHERE order_status IN ('Open', 'Backorder') GROUP BY report_path"""
+
+ORDER_LINES_RELOAD_SQL = f"""SELECT order_id, order_date, ship_date, sku, description, quantity, batch, best_before, status
+FROM {COLLAPSED} WHERE {path_date('report_path')} = DATE '{DEFAULT_RELOAD_DAY}'"""

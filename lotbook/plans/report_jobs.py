@@ -74,3 +74,42 @@ def export_report(spark: SparkSession, data_dir: str, kind: str, root: str) -> D
     manifest = group_manifest(rows, reports, group_names(routes(spark, data_dir, kind))).cache()
     export_groups(rows, manifest, root, sort)
     return manifest
+
+
+# Reference SQL for the reports (DuckDB over the landed tables).
+from lotbook.plans.sql_fragments import DISTINCT_ORDER_ROWS  # noqa: E402
+
+
+def _routes(kind: str) -> str:
+    return f"(SELECT DISTINCT product_group, match_on, match_value FROM routes WHERE report = '{kind}')"
+
+
+SALES_REPORT_SQL = f"""WITH t AS (SELECT report_path, sku, description, batch,
+    CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
+  FROM {DISTINCT_ORDER_ROWS} WHERE sku IS NOT NULL AND description IS NOT NULL AND batch IS NOT NULL
+  GROUP BY ALL)
+SELECT t.report_path, r.product_group, t.sku, t.description, t.batch, t.quantity
+FROM t JOIN {_routes('sales')} r
+  ON (r.match_on = 'description' AND r.match_value = t.description) OR (r.match_on = 'sku' AND r.match_value = t.sku)"""
+
+INBOUND_REPORT_SQL = f"""WITH t AS (SELECT report_path, coalesce(sku, '') AS sku, coalesce(batch, '') AS batch,
+    CAST(coalesce(sum(qty), 0) AS BIGINT) AS quantity FROM inbound_lines GROUP BY ALL),
+n AS (SELECT t.*, coalesce(c.product_name, '') AS description FROM t LEFT JOIN catalog c ON c.sku = t.sku)
+SELECT n.report_path, r.product_group, n.sku, n.batch, n.quantity, n.description
+FROM n JOIN {_routes('inbound')} r
+  ON (r.match_on = 'description' AND r.match_value = n.description) OR (r.match_on = 'sku' AND r.match_value = n.sku)"""
+
+RETURNS_REPORT_SQL = f"""WITH t AS (SELECT report_path, sku, coalesce(description, '') AS description,
+    coalesce(lot_nr, '') AS batch, sellable AS disposition, CAST(coalesce(sum(qty), 0) AS BIGINT) AS quantity
+  FROM return_lines WHERE sku IS NOT NULL AND sellable IS NOT NULL GROUP BY ALL)
+SELECT t.report_path, r.product_group, t.sku, t.description, t.batch, t.disposition, t.quantity
+FROM t JOIN {_routes('returns')} r
+  ON (r.match_on = 'description' AND r.match_value = t.description) OR (r.match_on = 'sku' AND r.match_value = t.sku)
+WHERE contains(t.disposition, '{rp.SELLABLE_MARKER}')"""
+
+GROUP_EXPORT_MANIFEST_SQL = f"""WITH s AS ({SALES_REPORT_SQL}),
+g AS (SELECT DISTINCT p.report_path, r.product_group FROM order_report_lines p,
+      (SELECT DISTINCT product_group FROM routes WHERE report = 'sales') r)
+SELECT g.report_path, g.product_group, count(s.sku) AS rows, CAST(coalesce(sum(s.quantity), 0) AS BIGINT) AS quantity
+FROM g LEFT JOIN s ON s.report_path = g.report_path AND s.product_group = g.product_group
+GROUP BY ALL"""

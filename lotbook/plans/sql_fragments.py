@@ -15,7 +15,7 @@ def serial(col: str) -> str:
 def path_date(col: str) -> str:
     """First real YYYY-MM-DD date in a path."""
     return (f"(list_filter(list_transform(regexp_extract_all({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}'), "
-            f"x -> CAST(try_strptime(x, '%Y-%m-%d') AS DATE)), x -> x IS NOT NULL)[1])")
+            f"lambda x: CAST(try_strptime(x, '%Y-%m-%d') AS DATE)), lambda x: x IS NOT NULL)[1])")
 
 
 def utc_day(col: str) -> str:
