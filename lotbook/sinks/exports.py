@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.operators.keys import sum_or_zero
-from lotbook.sinks.tables import VersionedTable, make_dirs, write_text
+from lotbook.sinks.tables import VersionedTable, _escape, make_dirs, write_text
 
 
 def group_manifest(rows: DataFrame, reports: DataFrame, groups: list[str]) -> DataFrame:
@@ -50,14 +50,3 @@ def export_groups(rows: DataFrame, manifest: DataFrame, root: str, sort_keys) ->
         make_dirs(spark, folder)
         write_text(spark, f"{folder}/_EMPTY", "")
     return path
-
-
-def _escape(value: str) -> str:
-    # Same escaping Spark applies to partition values in folder names.
-    out = []
-    for ch in value:
-        if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 0x20:
-            out.append("%%%02X" % ord(ch))
-        else:
-            out.append(ch)
-    return "".join(out)

@@ -17,6 +17,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WHOLE = "_all"
 
@@ -97,6 +98,28 @@ class VersionedTable:
         write_text(self.spark, f"{self._pointer_dir(part)}/{version}", path)
         return path
 
+    def commit_parts(self, df: DataFrame, part_col: str, parts: DataFrame | None = None) -> str:
+        """Replace every part named in ``parts`` (default: those in ``df``) in one write.
+
+        Rows are written once, partitioned by ``part_col``; then one pointer per
+        part makes its new rows current. A part listed in ``parts`` without rows
+        becomes empty. ``parts`` is one row per part (for example per run).
+        """
+        version = new_version_id()
+        path = f"{self.root}/data/_parts/{version}"
+        (df.withColumn("_part", F.col(part_col)).write.mode("errorifexists")
+         .partitionBy("_part").parquet(path))
+        names = (parts if parts is not None else df).select(part_col).distinct()
+        for row in names.toLocalIterator():
+            part = row[part_col]
+            folder = f"{path}/_part={_escape(part)}"
+            p, fs = _fs(self.spark, folder)
+            if not fs.exists(p):
+                self.spark.createDataFrame([], df.schema).write.parquet(folder)
+            make_dirs(self.spark, self._pointer_dir(part))
+            write_text(self.spark, f"{self._pointer_dir(part)}/{version}", folder)
+        return path
+
     def current_paths(self) -> list[str]:
         paths = []
         for part in list_names(self.spark, f"{self.root}/_pointers"):
@@ -119,3 +142,14 @@ class VersionedTable:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
+
+
+def _escape(value) -> str:
+    """Spark's escaping of partition values in folder names."""
+    out = []
+    for ch in str(value):
+        if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 0x20:
+            out.append("%%%02X" % ord(ch))
+        else:
+            out.append(ch)
+    return "".join(out)
