@@ -60,10 +60,15 @@ def quarantine(raw: DataFrame) -> DataFrame:
 def distinct_file_lines(lines: DataFrame) -> DataFrame:
     """One row per (report_path, row_no): a file line landed twice counts once.
 
-    Copies of a file line are identical, so keeping any one is exact; the
-    aggregate combines copies before the shuffle.
+    Copies of a file line are identical in every column, so a plain
+    ``distinct`` over columns that include (report_path, row_no) is exact. It
+    plans as a hash aggregate on keys only, combining copies before the
+    shuffle; ``dropDuplicates`` on the two columns would carry the text columns
+    through ``first()`` and fall back to a sort-based aggregate.
     """
-    return lines.dropDuplicates(["report_path", "row_no"])
+    if "report_path" not in lines.columns or "row_no" not in lines.columns:
+        raise ValueError("file lines need report_path and row_no")
+    return lines.distinct()
 
 
 def collapse_duplicates(lines: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def _catalog(spark, data_dir):
 
 def _order_rows(spark, data_dir, columns=None):
     cols = columns or ol.RAW_COLUMNS
-    return read_table(spark, data_dir, "order_report_lines", cols).dropDuplicates(["report_path", "row_no"])
+    return ol.distinct_file_lines(read_table(spark, data_dir, "order_report_lines", cols))
 
 
 def _snapshots(spark, data_dir):

@@ -76,7 +76,7 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and back-ordered work per weekly report."""
-    raw = raw_order_rows(spark, data_dir).dropDuplicates(["report_path", "row_no"])
+    raw = ol.distinct_file_lines(raw_order_rows(spark, data_dir))
     return ol.open_backlog(raw)
 
 

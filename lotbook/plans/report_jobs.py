@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators import reports as rp
+from lotbook.operators.order_lines import distinct_file_lines
 from lotbook.operators.routing import group_names, routes_for
 from lotbook.sinks.exports import export_groups, group_manifest
 from lotbook.sources.tables import read_table
@@ -25,8 +26,7 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_rows(spark: SparkSession, data_dir: str, columns=ORDER_REPORT_COLUMNS) -> DataFrame:
     """Order report rows with each file line once."""
-    return (read_table(spark, data_dir, "order_report_lines", columns)
-            .dropDuplicates(["report_path", "row_no"]))
+    return distinct_file_lines(read_table(spark, data_dir, "order_report_lines", columns))
 
 
 def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
