@@ -30,8 +30,12 @@ def normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order lines with each file line once."""
-    return ol.distinct_file_lines(normalized_lines(spark, data_dir))
+    """Typed order lines with each file line once.
+
+    Copies are removed from the raw rows, before any derived column is
+    computed, so unused derivations are pruned and the rest run once per line.
+    """
+    return ol.normalize(ol.distinct_file_lines(raw_order_rows(spark, data_dir)))
 
 
 def normalize_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
