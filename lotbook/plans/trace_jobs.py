@@ -103,3 +103,61 @@ def recipient_households(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = flat.select(recipient_key("email").alias("recipient"),
                         address_key("postal_code", "house_number", "house_number_addition").alias("address"))
     return households(pairs)
+
+
+# Reference SQL (DuckDB over the landed tables).
+def _text(path: str) -> str:
+    return f"json_extract_string(body, '$.{path}')"
+
+
+_ADDR = "ConsumerDetails.DeliveryAddress"
+_OK_OBJECT = "status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'"
+
+FLATTEN_ORDER_DOCUMENTS_SQL = f"""SELECT response_id, run_id, order_id AS requested_id,
+  {_text('WebshopOrderId')} AS order_id,
+  {', '.join(f"{_text(_ADDR + '.' + src)} AS {name}" for name, src in tr.ADDRESS)},
+  {_text('Received')} AS received, {_text('Shipped')} AS shipped
+FROM order_documents WHERE {_OK_OBJECT}"""
+
+EXPLODE_BATCH_LINES_SQL = f"""WITH d AS (SELECT * FROM batch_documents WHERE {_OK_OBJECT}),
+l AS (SELECT response_id, run_id, order_id, body,
+        unnest(range(CAST(coalesce(json_array_length(body, '$.BatchLines'), 0) AS BIGINT))) AS i FROM d)
+SELECT response_id, run_id, order_id, CAST(i AS INTEGER) AS line_no,
+  json_extract_string(body, '$.BatchLines[' || i || '].Sku') AS sku,
+  abs(CAST(json_extract_string(body, '$.BatchLines[' || i || '].Quantity') AS BIGINT)) AS quantity,
+  CAST(json_extract_string(body, '$.BatchLines[' || i || '].Quantity') AS BIGINT) AS signed_quantity,
+  json_extract_string(body, '$.BatchLines[' || i || '].BatchContent.Title') AS batch_title,
+  json_extract_string(body, '$.BatchLines[' || i || '].BatchContent.BestBefore') AS best_before
+FROM l"""
+
+BATCH_TRACE_SQL = f"""WITH o AS (SELECT *, row_number() OVER (PARTITION BY run_id, requested_id ORDER BY response_id) AS rk
+          FROM ({FLATTEN_ORDER_DOCUMENTS_SQL})),
+b AS (SELECT response_id, row_number() OVER (PARTITION BY run_id, order_id ORDER BY response_id) AS rk
+      FROM batch_documents WHERE {_OK_OBJECT}),
+l AS (SELECT e.*, b.rk FROM ({EXPLODE_BATCH_LINES_SQL}) e JOIN b USING (response_id))
+SELECT o.order_id, {', '.join('o.' + name for name, _ in tr.ADDRESS)}, o.received AS ordered, o.shipped,
+  l.sku, l.quantity, l.batch_title, l.best_before AS batch_bestbeforedate, c.product_name
+FROM l JOIN o ON o.run_id = l.run_id AND o.requested_id = l.order_id AND o.rk = l.rk
+JOIN catalog c ON c.sku = l.sku"""
+
+RECALL_EXPOSURE_BY_BATCH_SQL = f"""SELECT batch_title, sku, any_value(product_name) AS product_name,
+  CAST(sum(quantity) AS BIGINT) AS units, count(*) AS lines, count(DISTINCT order_id) AS orders,
+  count(DISTINCT lower(trim(email, ' \t\n\r'))) AS recipients, count(DISTINCT country) AS countries,
+  min(ordered) AS first_ordered, max(ordered) AS last_ordered
+FROM ({BATCH_TRACE_SQL}) WHERE batch_title IS NOT NULL GROUP BY batch_title, sku"""
+
+CUSTOMER_BATCH_HISTORY_SQL = f"""SELECT lower(trim(email, ' \t\n\r')) AS recipient, sku, batch_title,
+  CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT order_id) AS orders, max(ordered) AS last_ordered
+FROM ({BATCH_TRACE_SQL}) WHERE email IS NOT NULL GROUP BY ALL"""
+
+RECALL_RECIPIENTS_SQL = f"""WITH t AS ({BATCH_TRACE_SQL}),
+top AS (SELECT batch_title FROM t WHERE batch_title IS NOT NULL GROUP BY batch_title
+        ORDER BY count(*) DESC, batch_title LIMIT 1),
+r AS (SELECT t.* FROM t JOIN top USING (batch_title)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY order_id, email, street, house_number,
+             house_number_addition, postal_code, city, country
+             ORDER BY shipped DESC NULLS LAST, first_name NULLS FIRST, last_name NULLS FIRST) AS rn FROM r)
+SELECT order_id, email, street, house_number, house_number_addition, postal_code, city, country,
+  max(CASE WHEN rn = 1 THEN first_name END) AS first_name, max(CASE WHEN rn = 1 THEN last_name END) AS last_name,
+  CAST(sum(quantity) AS BIGINT) AS units, count(*) AS lines, min(shipped) AS first_shipped
+FROM ranked GROUP BY order_id, email, street, house_number, house_number_addition, postal_code, city, country"""
