@@ -384,3 +384,148 @@ def batch_rollforward(spark: SparkSession, data_dir: str, marker: str = SELLABLE
     d = d.withColumn("expected", F.when(F.col("day") >= F.col("anchor_day"), F.col("anchor_qty") + moved))
     return d.select("sku", "batch", "day", "snapshot_quantity", "movement", "expected",
                     (F.col("snapshot_quantity") - F.col("expected")).alias("difference"))
+
+
+# Reference SQL (DuckDB over the landed tables).
+from lotbook.plans.sql_fragments import DISTINCT_ORDER_ROWS, LATEST_STATE, serial, utc_day, week_monday  # noqa: E402
+from lotbook.plans.stock_jobs import DAILY_CLOSING_STOCK_SQL  # noqa: E402
+
+
+def _routes_sql(kind: str) -> str:
+    return f"(SELECT DISTINCT product_group, match_on, match_value FROM routes WHERE report = '{kind}')"
+
+
+def _route_on(x: str) -> str:
+    return (f"((r.match_on = 'description' AND r.match_value = {x}.description) "
+            f"OR (r.match_on = 'sku' AND r.match_value = {x}.sku))")
+
+
+_NOT_CANCELLED = "status IS DISTINCT FROM 'Cancelled'"
+_SUM0 = "CAST(coalesce(sum({}), 0) AS BIGINT)"
+
+SALES_BY_WEEK_GROUP_SQL = f"""SELECT {week_monday('x.order_date')} AS week_start, r.product_group,
+  {_SUM0.format('x.quantity')} AS quantity, count(*) AS lines, count(DISTINCT x.order_id) AS orders
+FROM {LATEST_STATE} x JOIN {_routes_sql('sales')} r ON {_route_on('x')}
+WHERE x.order_date IS NOT NULL GROUP BY ALL"""
+
+SHIP_LEAD_TIME_BY_GROUP_SQL = f"""SELECT r.product_group, CAST(date_trunc('month', x.order_date) AS DATE) AS order_month,
+  count(*) AS lines, CAST(min(x.ship_date - x.order_date) AS INTEGER) AS min_days,
+  CAST(max(x.ship_date - x.order_date) AS INTEGER) AS max_days, avg(x.ship_date - x.order_date) AS avg_days
+FROM {LATEST_STATE} x JOIN {_routes_sql('sales')} r ON {_route_on('x')}
+WHERE x.order_date IS NOT NULL AND x.ship_date IS NOT NULL GROUP BY ALL"""
+
+UNROUTED_LINES_SQL = f"""WITH a AS (
+  SELECT 'sales' AS report, sku, description, quantity FROM {DISTINCT_ORDER_ROWS}
+  UNION ALL SELECT 'inbound', l.sku, coalesce(c.product_name, ''), l.qty FROM inbound_lines l
+    LEFT JOIN catalog c ON c.sku = l.sku
+  UNION ALL SELECT 'returns', sku, coalesce(description, ''), qty FROM return_lines)
+SELECT report, sku, description, count(*) AS rows, {_SUM0.format('quantity')} AS quantity FROM a x
+WHERE NOT EXISTS (SELECT 1 FROM routes r WHERE r.report = x.report AND {_route_on('x')})
+GROUP BY ALL"""
+
+DOUBLE_ROUTED_LINES_SQL = f"""WITH m AS (SELECT x.report_path, x.row_no, x.sku, x.description, x.quantity,
+    string_agg(r.product_group, ',' ORDER BY r.product_group) AS groups, count(*) AS n
+  FROM {DISTINCT_ORDER_ROWS} x JOIN {_routes_sql('sales')} r ON {_route_on('x')}
+  GROUP BY x.report_path, x.row_no, x.sku, x.description, x.quantity)
+SELECT sku, description, groups, count(*) AS rows, {_SUM0.format('quantity')} AS quantity
+FROM m WHERE n >= 2 GROUP BY ALL"""
+
+UNKNOWN_SKU_VOLUME_SQL = f"""WITH a AS (
+  SELECT sku, quantity AS o, NULL::BIGINT AS i, NULL::BIGINT AS r FROM {DISTINCT_ORDER_ROWS}
+  UNION ALL SELECT sku, NULL, qty, NULL FROM inbound_lines
+  UNION ALL SELECT sku, NULL, NULL, qty FROM return_lines)
+SELECT sku, {_SUM0.format('o')} AS ordered, {_SUM0.format('i')} AS received, {_SUM0.format('r')} AS returned
+FROM a WHERE NOT EXISTS (SELECT 1 FROM catalog c WHERE c.sku = a.sku) GROUP BY sku"""
+
+RETURN_RATE_BY_BATCH_SQL = f"""WITH o AS (SELECT sku, batch, {_SUM0.format('quantity')} AS ordered FROM {LATEST_STATE}
+    WHERE batch IS NOT NULL AND {_NOT_CANCELLED} GROUP BY ALL),
+r AS (SELECT sku, lot_nr AS batch, {_SUM0.format('qty')} AS returned,
+        CAST(coalesce(sum(qty) FILTER (WHERE contains(sellable, '{SELLABLE_MARKER}')), 0) AS BIGINT) AS sellable_returned
+      FROM return_lines WHERE lot_nr IS NOT NULL GROUP BY ALL)
+SELECT o.sku, o.batch, o.ordered, coalesce(r.returned, 0) AS returned,
+  coalesce(r.sellable_returned, 0) AS sellable_returned, coalesce(r.returned, 0) / o.ordered::DOUBLE AS return_rate
+FROM o LEFT JOIN r ON r.sku = o.sku AND r.batch = o.batch WHERE o.ordered > 0"""
+
+RETURNS_WITHOUT_ORDER_SQL = """SELECT report_path, webshop_order_id, sku, lot_nr, qty, sellable,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM order_report_lines o WHERE o.order_number = x.webshop_order_id)
+       THEN 'unknown_order' ELSE 'sku_not_in_order' END AS problem
+FROM return_lines x WHERE webshop_order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM order_report_lines o WHERE o.order_number = x.webshop_order_id AND o.sku = x.sku)"""
+
+BATCH_MOVEMENTS_WEEKLY_SQL = f"""WITH a AS (
+  SELECT batch, {serial('inbound_serial')} AS d, qty AS rc, NULL::BIGINT AS od, NULL::BIGINT AS rt FROM inbound_lines
+  UNION ALL SELECT batch, order_date, NULL, quantity, NULL FROM {LATEST_STATE} WHERE {_NOT_CANCELLED}
+  UNION ALL SELECT lot_nr, {serial('return_serial')}, NULL, NULL, qty FROM return_lines
+    WHERE contains(sellable, '{SELLABLE_MARKER}'))
+SELECT batch, {week_monday('d')} AS week_start, {_SUM0.format('rc')} AS received, {_SUM0.format('od')} AS ordered,
+  {_SUM0.format('rt')} AS sellable_returned
+FROM a WHERE batch IS NOT NULL AND d IS NOT NULL AND coalesce(rc, od, rt) IS NOT NULL GROUP BY ALL"""
+
+
+def _closing_on(day: str) -> str:
+    return f"(SELECT * FROM ({DAILY_CLOSING_STOCK_SQL}) WHERE stock_date = DATE '{day}')"
+
+
+BATCH_MASS_BALANCE_SQL = f"""WITH s AS (
+  SELECT c.sku, k.batch, CASE WHEN k.stock_date = DATE '{BALANCE_START}' THEN k.quantity END AS op,
+         CASE WHEN k.stock_date = DATE '{BALANCE_END}' THEN k.quantity END AS cl
+  FROM ({DAILY_CLOSING_STOCK_SQL}) k JOIN catalog c ON c.product_name = k.product
+  WHERE k.batch IS NOT NULL AND k.stock_date IN (DATE '{BALANCE_START}', DATE '{BALANCE_END}')),
+a AS (
+  SELECT sku, batch, op, NULL::BIGINT AS rc, NULL::BIGINT AS rt, NULL::BIGINT AS sd, cl FROM s
+  UNION ALL SELECT sku, batch, NULL, qty, NULL, NULL, NULL FROM inbound_lines
+    WHERE {serial('inbound_serial')} > DATE '{BALANCE_START}' AND {serial('inbound_serial')} <= DATE '{BALANCE_END}'
+  UNION ALL SELECT sku, lot_nr, NULL, NULL, qty, NULL, NULL FROM return_lines
+    WHERE {serial('return_serial')} > DATE '{BALANCE_START}' AND {serial('return_serial')} <= DATE '{BALANCE_END}'
+      AND contains(sellable, '{SELLABLE_MARKER}')
+  UNION ALL SELECT sku, batch, NULL, NULL, NULL, quantity, NULL FROM {LATEST_STATE}
+    WHERE ship_date > DATE '{BALANCE_START}' AND ship_date <= DATE '{BALANCE_END}'),
+g AS (SELECT sku, batch, {_SUM0.format('op')} AS opening, {_SUM0.format('rc')} AS received,
+        {_SUM0.format('rt')} AS returned, {_SUM0.format('sd')} AS sold, {_SUM0.format('cl')} AS closing
+      FROM a WHERE batch IS NOT NULL GROUP BY ALL)
+SELECT *, closing - (opening + received + returned - sold) AS gap FROM g
+WHERE opening <> 0 OR received <> 0 OR returned <> 0 OR sold <> 0 OR closing <> 0"""
+
+DAYS_OF_COVER_SQL = f"""WITH s AS (SELECT product, {_SUM0.format('quantity')} AS stock FROM {_closing_on(DEFAULT_DAY)} GROUP BY product),
+d AS (SELECT c.product_name AS product, sum(x.quantity) AS units FROM {LATEST_STATE} x JOIN catalog c ON c.sku = x.sku
+      WHERE {_NOT_CANCELLED} AND x.order_date > DATE '{DEFAULT_DAY}' - 28 AND x.order_date <= DATE '{DEFAULT_DAY}'
+      GROUP BY c.product_name)
+SELECT s.product, s.stock, coalesce(d.units, 0) / 28.0 AS daily_demand,
+  CASE WHEN coalesce(d.units, 0) <> 0 THEN s.stock / (d.units / 28.0) END AS days_of_cover
+FROM s LEFT JOIN d USING (product)"""
+
+EXPIRY_EXPOSURE_SQL = f"""WITH bb AS (SELECT batch, min({serial('best_before_serial')}) AS best_before FROM inbound_lines
+    WHERE batch IS NOT NULL GROUP BY batch)
+SELECT k.product, CAST(date_trunc('month', bb.best_before) AS DATE) AS best_before_month,
+  count(DISTINCT k.batch) AS batches, CAST(sum(k.quantity) AS BIGINT) AS units
+FROM {_closing_on(DEFAULT_DAY)} k LEFT JOIN bb USING (batch)
+WHERE k.batch IS NOT NULL AND k.quantity IS NOT NULL GROUP BY ALL"""
+
+SLOW_MOVING_BATCHES_SQL = f"""WITH o AS (SELECT batch, max({serial('order_serial')}) AS last_order_date FROM order_report_lines
+    WHERE batch IS NOT NULL AND {serial('order_serial')} <= DATE '{DEFAULT_DAY}' GROUP BY batch)
+SELECT k.product, k.batch, k.quantity, o.last_order_date FROM {_closing_on(DEFAULT_DAY)} k LEFT JOIN o USING (batch)
+WHERE k.batch IS NOT NULL AND k.quantity > 0
+  AND (o.last_order_date IS NULL OR o.last_order_date <= DATE '{DEFAULT_DAY}' - 30)"""
+
+TOP_BATCHES_PER_PRODUCT_SQL = f"""WITH u AS (SELECT sku, batch, CAST(sum(quantity) AS BIGINT) AS units FROM {LATEST_STATE}
+    WHERE batch IS NOT NULL AND {_NOT_CANCELLED} GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY units DESC NULLS LAST, batch) AS rank FROM u)
+SELECT sku, CAST(rank AS INTEGER) AS rank, batch, units FROM r WHERE rank <= 5"""
+
+SOLD_PAST_BEST_BEFORE_SQL = f"""SELECT order_id, sku, batch, best_before, ship_date, quantity,
+  CAST(ship_date - best_before AS INTEGER) AS days_over
+FROM {LATEST_STATE} WHERE ship_date IS NOT NULL AND best_before IS NOT NULL AND ship_date > best_before"""
+
+BATCH_LIFECYCLE_SQL = f"""WITH t AS (SELECT json_extract_string(body, '$.BatchLines[' || i || '].BatchContent.Title') AS batch
+    FROM (SELECT body, unnest(range(CAST(coalesce(json_array_length(body, '$.BatchLines'), 0) AS BIGINT))) AS i
+          FROM batch_documents WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT')),
+a AS (
+  SELECT batch, {serial('inbound_serial')} AS rcv, NULL::DATE AS ord, NULL::DATE AS snap,
+         {serial('best_before_serial')} AS bb, 0 AS traced FROM inbound_lines
+  UNION ALL SELECT batch, NULL, {serial('order_serial')}, NULL, {serial('best_before_serial')}, 0 FROM order_report_lines
+  UNION ALL SELECT batch, NULL, NULL, {utc_day('snapshot_ts')}, NULL, 0 FROM stock_snapshots
+  UNION ALL SELECT batch, NULL, NULL, NULL, NULL, 1 FROM t)
+SELECT batch, min(rcv) AS first_received, max(rcv) AS last_received, min(ord) AS first_ordered,
+  max(ord) AS last_ordered, min(snap) AS first_snapshot, max(snap) AS last_snapshot, min(bb) AS best_before,
+  CAST(sum(traced) AS BIGINT) AS traced_lines
+FROM a WHERE batch IS NOT NULL GROUP BY batch"""
