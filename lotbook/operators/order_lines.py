@@ -107,12 +107,18 @@ def split_duplicates(lines: DataFrame) -> DataFrame:
 
 
 def exact_repeats(raw: DataFrame) -> DataFrame:
-    """File lines landed more than once, and whether all copies are identical."""
+    """File lines landed more than once, and whether all copies are identical.
+
+    Copies are counted on the two key columns alone (a hash aggregate over all
+    rows); only the few repeated lines are then compared in full.
+    """
     others = [c for c in raw.columns if c not in ("report_path", "row_no")]
-    return (raw.groupBy("report_path", "row_no")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.countDistinct(F.struct(*others)).alias("_variants"))
-            .where(F.col("copies") > 1)
+    copies = (raw.groupBy("report_path", "row_no").agg(F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") > 1))
+    repeated = raw.join(copies.select("report_path", "row_no"), ["report_path", "row_no"], "left_semi")
+    variants = repeated.groupBy("report_path", "row_no").agg(
+        F.countDistinct(F.struct(*others)).alias("_variants"))
+    return (copies.join(variants, ["report_path", "row_no"])
             .select("report_path", "row_no", "copies", (F.col("_variants") == 1).alias("identical")))
 
 

@@ -109,6 +109,11 @@ def order_lines_reload(spark: SparkSession, data_dir: str, report_day=DEFAULT_RE
     content = reload_lines(spark, data_dir, report_day)
     if table_root is None:
         return content
+    day = report_day if isinstance(report_day, dt.date) else dt.date.fromisoformat(str(report_day))
+    from lotbook.functions.dates import report_date
+    bad = ol.quarantine(raw_order_rows(spark, data_dir)).where(report_date("report_path") == F.lit(day))
+    if not bad.isEmpty():
+        raise ValueError(f"malformed rows in the reports of {day}; nothing was written")
     table = VersionedTable(spark, table_root)
     table.commit(content)
     return table.read()
@@ -140,6 +145,64 @@ def order_lines_upsert_null_safe(spark: SparkSession, data_dir: str, table_root:
     return _upsert(spark, data_dir, True, table_root, log_root)
 
 
+APPLIED_LOG = "report_path STRING, report_date DATE"
+REJECTED_LOG = "report_path STRING, report_date DATE, reason STRING"
+
+
+def apply_new_reports(spark: SparkSession, data_dir: str, table_root: str, null_safe: bool = False) -> DataFrame:
+    """Bring the committed order-line table up to date with the landed reports.
+
+    Reports already decided are skipped: applied ones are logged inside the
+    table version that applied them, rejected ones in ``<table_root>/_rejected``.
+    Pending dated reports that sort after every decided one are merged one at a
+    time; each merge writes a new version holding the table and its applied
+    log and becomes current with one pointer, so a failed merge leaves the
+    table intact and a restart continues with the first report not applied.
+    An ambiguous report is rejected whole and logged with its reason. A report
+    dated before one already decided (it landed late) makes the job rebuild
+    the table from all reports in date order, in one commit. Only report-level
+    metadata (paths, dates, decisions) is brought to the driver.
+    """
+    table = VersionedTable(spark, table_root)
+    rejected = VersionedTable(spark, f"{table_root}/_rejected")
+    collapsed = collapsed_with_dates(spark, data_dir).where(F.col("report_date").isNotNull())
+    collapsed = collapsed.persist()
+    reports = [(r["report_date"], r["report_path"]) for r in
+               collapsed.select("report_date", "report_path").distinct().collect()]
+    applied = [(r["report_date"], r["report_path"]) for r in table.read_side("_log", APPLIED_LOG).collect()]
+    refused = [(r["report_date"], r["report_path"]) for r in rejected.read(REJECTED_LOG).collect()]
+    decided = set(applied) | set(refused)
+    pending = sorted(set(reports) - decided)
+    if not pending:
+        return table.read()
+    if decided and pending[0] < max(decided):
+        result, decisions = up.upsert_history(collapsed, null_safe)
+        log = decisions.where("applied").select("report_path", "report_date")
+        table.commit(result, extra={"_log": log})
+        rejected.commit_parts(decisions.where("not applied").select("report_path", "report_date", "reason"),
+                              "report_path")
+        return table.read()
+    empty = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _LINE_TYPES))
+    for day, path in pending:  # one staged merge and commit per report, in date order
+        target = table.read() if table.exists() else empty
+        source = collapsed.where(F.col("report_path") == path).select(*ol.LINE_COLUMNS)
+        try:
+            merged = up.merge_report(target, source, null_safe)
+        except up.AmbiguousMergeError as err:
+            rejected.commit(spark.createDataFrame([(path, day, str(err))], REJECTED_LOG), part=path)
+            continue
+        log = spark.createDataFrame(applied + [(day, path)], "report_date DATE, report_path STRING")
+        table.commit(merged, extra={"_log": log.select("report_path", "report_date")})
+        applied.append((day, path))
+    collapsed.unpersist()
+    return table.read()
+
+
+_LINE_TYPES = [("order_id", "STRING"), ("order_date", "DATE"), ("ship_date", "DATE"), ("sku", "STRING"),
+               ("description", "STRING"), ("quantity", "BIGINT"), ("batch", "STRING"), ("best_before", "DATE"),
+               ("status", "STRING")]
+
+
 def upsert_decisions(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     """Per dated report: applied or rejected, and why."""
     return up.upsert_history(collapsed_with_dates(spark, data_dir), null_safe)[1]

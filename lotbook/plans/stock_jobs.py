@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators import stock as ops
 from lotbook.plans.sql_fragments import utc_day, week_monday
+from lotbook.sinks.tables import VersionedTable
 from lotbook.sources.tables import read_table
 
 # The week the stock jobs report on unless told otherwise (Monday to Sunday).
@@ -33,6 +34,15 @@ def stock_statement(spark: SparkSession, data_dir: str, start_day=DEFAULT_START,
     return ops.stock_statement(snapshots(spark, data_dir), start_day, end_day)
 
 
+def write_stock_statement(spark: SparkSession, data_dir: str, root: str, start_day=DEFAULT_START,
+                          end_day=DEFAULT_END) -> DataFrame:
+    """Commit the statement of a day pair to the statement table, replacing any
+    earlier statement of the same pair; returns the committed rows."""
+    table = VersionedTable(spark, root)
+    table.commit(stock_statement(spark, data_dir, start_day, end_day), part=f"{start_day}_{end_day}")
+    return table.read()
+
+
 def weekly_stock_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock change of every Monday-to-Sunday week, tagged with its Monday."""
     return ops.weekly_stock_change(snapshots(spark, data_dir))

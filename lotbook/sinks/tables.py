@@ -86,14 +86,23 @@ class VersionedTable:
     def _pointer_dir(self, part) -> str:
         return f"{self.root}/_pointers/{_part_name(part)}"
 
-    def commit(self, df: DataFrame, part=None, partition_by=None) -> str:
-        """Write ``df`` as the new content of the table (or of ``part``)."""
+    def commit(self, df: DataFrame, part=None, partition_by=None, extra: dict | None = None) -> str:
+        """Write ``df`` as the new content of the table (or of ``part``).
+
+        ``extra`` maps names starting with ``_`` to small DataFrames stored in
+        the same version (hidden from readers of the data) and made current by
+        the same pointer, for example the log of what the version contains.
+        """
         version = new_version_id()
         path = f"{self.root}/data/{_part_name(part)}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        for name, side in (extra or {}).items():
+            if not name.startswith("_"):
+                raise ValueError("side tables of a version must start with '_'")
+            side.write.mode("errorifexists").parquet(f"{path}/{name}")
         make_dirs(self.spark, self._pointer_dir(part))
         write_text(self.spark, f"{self._pointer_dir(part)}/{version}", path)
         return path
@@ -128,6 +137,13 @@ class VersionedTable:
                 paths.append(read_text(self.spark, f"{self.root}/_pointers/{part}/{versions[-1]}"))
         return paths
 
+    def read_side(self, name: str, schema) -> DataFrame:
+        """A side table of the current (whole-table) version; empty if none."""
+        paths = self.current_paths()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{paths[0]}/{name}")
+
     def exists(self) -> bool:
         return bool(self.current_paths())
 

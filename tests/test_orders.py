@@ -111,3 +111,25 @@ def test_matches_reference_sql(spark, data_root, name):
 
 def test_reload_matches_reference_sql(spark, sf001):
     assert diff(order_jobs.order_lines_reload(spark, sf001), order_jobs.ORDER_LINES_RELOAD_SQL, sf001) == ""
+
+
+def test_incremental_upsert_resumes_and_rebuilds(spark, data_root, workdir):
+    """Stepwise merges in date order, a stop and restart, and a late report all end at the batch upsert."""
+    import os
+    d = f"{data_root}/sf0.01"
+    raw = spark.read.parquet(f"{d}/order_report_lines.parquet")
+    paths = sorted(r[0] for r in raw.select("report_path").distinct().collect())
+    early, late, rest = paths[:3], paths[3], paths[4:8]
+    land = f"{workdir}/land"
+    os.makedirs(land)
+
+    def landed(selection):
+        raw.where(raw.report_path.isin(selection)).write.mode("overwrite").parquet(f"{land}/order_report_lines.parquet")
+        return land
+    root = f"{workdir}/table"
+    order_jobs.apply_new_reports(spark, landed(early), root)
+    order_jobs.apply_new_reports(spark, landed(early + rest), root)        # later reports: stepwise
+    got = order_jobs.apply_new_reports(spark, landed(early + rest + [late]), root)  # late report: rebuild
+    assert rows_of_spark(got) == rows_of_spark(order_jobs.order_lines_upsert(spark, land))
+    again = order_jobs.apply_new_reports(spark, land, root)
+    assert rows_of_spark(again) == rows_of_spark(got)
