@@ -88,7 +88,8 @@ def harvest_stop_reasons(pages: DataFrame, page_size: int = PAGE_SIZE,
         F.max("page").alias("max_page"))
     return (totals.join(ends, "run_id", "left")
             .select("run_id",
-                    F.coalesce(F.col("e.last_page"), F.col("max_page")).cast("int").alias("last_page"),
+                    F.when(F.col("e").isNull(), F.col("max_page")).otherwise(F.col("e.last_page"))
+                    .cast("int").alias("last_page"),
                     F.coalesce(F.col("e.reason"), F.lit("exhausted")).alias("reason"),
                     "ids_found",
                     F.least(F.col("ids_found"), F.lit(max_orders)).cast("bigint").alias("ids_kept"),

@@ -269,6 +269,7 @@ def days_of_cover(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, window_da
     per_sku = demand_rows.groupBy("sku").agg(sum_or_zero("quantity").alias("units"))
     demand = (_catalog(spark, data_dir).join(per_sku, "sku")
               .groupBy(F.col("product_name").alias("product")).agg(F.sum("units").alias("units")))
+    # demand has at most one row per catalog product (the catalog is size-checked).
     j = stock.join(F.broadcast(demand), "product", "left")
     daily = (F.coalesce(F.col("units"), F.lit(0)) / F.lit(window_days)).cast("double")
     return j.select("product", "stock", daily.alias("daily_demand"),

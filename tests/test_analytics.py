@@ -142,3 +142,37 @@ def test_households_match_union_find(spark, data_root):
             expected[m] = (min(members), len(members), len(addrs))
     got = {r.recipient: (r.household, r.size, r.addresses) for r in trace_jobs.recipient_households(spark, d).collect()}
     assert got == expected
+
+
+def test_stop_reasons_match_paging_loop(spark, data_root):
+    for sf in ("sf0.01", "sf0.1", "odd"):
+        d = f"{data_root}/{sf}"
+        runs = defaultdict(dict)
+        for p in spark.read.parquet(f"{d}/order_pages.parquet").collect():
+            runs[p.run_id][p.page] = p
+        expected = {}
+        for run, by_page in runs.items():
+            page, found, end = 0, 0, None
+            while page in by_page:
+                p = by_page[page]
+                try:
+                    items = json.loads(p.body) if p.status_code == 200 and p.body else None
+                except ValueError:
+                    items = None
+                if not isinstance(items, list):
+                    end = (page, "failed")
+                    break
+                if not items:
+                    end = (page, "empty")
+                    break
+                found += sum(1 for e in items if isinstance(e, dict) and e.get("WebshopOrderId") is not None)
+                if len(items) < 30:
+                    end = (page, "short")
+                    break
+                page += 1
+            if end is None:
+                end = ((page - 1 if page > 0 else None), "gap") if page <= max(by_page) else (max(by_page), "exhausted")
+            expected[run] = (end[0], end[1], found, min(found, 10_000), found > 10_000)
+        got = {r.run_id: (r.last_page, r.reason, r.ids_found, r.ids_kept, r.capped)
+               for r in trace_jobs.harvest_stop_reasons(spark, d).collect()}
+        assert got == expected

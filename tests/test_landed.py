@@ -18,7 +18,7 @@ def test_paging_rules(spark):
     rows = [("a", 0, 200, ids(1, 2)), ("a", 1, 200, ids(3)), ("a", 2, 200, ids(4, 5)),
             ("b", 0, 200, ids(1, 2)), ("b", 1, 500, None), ("b", 2, 200, ids(4, 5)),
             ("c", 0, 200, ids(1, 2)), ("c", 1, 200, ids(2, 3)), ("c", 2, 200, ids(4, 5)),
-            ("d", 0, 200, ids(1, 2)), ("d", 2, 200, ids(4, 5)),
+            ("d", 0, 200, ids(1, 2)), ("d", 2, 200, ids(4, 5)), ("g", 1, 200, ids(1, 2)),
             ("e", 0, 200, "[{\"WebshopOrderId\": \"1\"}, 7, {\"Other\": 1}]")]
     pages = spark.createDataFrame(rows, PAGE)
     got = {}
@@ -32,6 +32,7 @@ def test_paging_rules(spark):
     assert reasons["b"] == (1, "failed", 2, 2, False)
     assert reasons["c"] == (2, "exhausted", 6, 5, True)
     assert reasons["d"] == (0, "gap", 2, 2, False)
+    assert reasons["g"] == (None, "gap", 0, 0, False)
 
 
 DOC = "response_id BIGINT, run_id STRING, order_id STRING, status_code INT, body STRING"
@@ -117,3 +118,57 @@ def test_trace_append_replaces_rerun(spark, sf001, workdir):
     trace_jobs.append_trace(spark, sf001, root)
     from lotbook.sinks.tables import VersionedTable
     assert VersionedTable(spark, root).read().count() == trace_jobs.batch_trace(spark, sf001).count()
+
+
+def _python_csv_ingest(files):
+    """The CSV ingest rules restated with the standard csv module."""
+    import csv
+    import datetime as dt
+    import math
+    import re
+    names = {"ordernumber": "order_id", "orderdate": "order_date", "shipdate": "ship_date", "sku": "sku",
+             "description": "description", "quantity": "quantity", "batch": "batch", "bestbefore": "best_before",
+             "orderstatus": "status"}
+    number = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
+    out = []
+    for f in files:
+        if f.status_code != 200 or f.content is None:
+            continue
+        lines = bytes(f.content).decode("utf-8").lstrip("﻿").split("\n")
+        lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
+        header = [re.sub(r"\s", "", h).lower() for h in next(csv.reader([lines[0]]))]
+        if any(n not in header for n in names):
+            continue
+        pos = {names[n]: header.index(n) for n in names}
+        for no, line in enumerate(lines[1:], start=2):
+            if not line.strip():
+                continue
+            fields = next(csv.reader([line]))
+            if len(fields) != len(header):
+                continue
+            v = {k: (None if fields[i] in ("", "NA") else fields[i]) for k, i in pos.items()}
+            ok = True
+            row = dict(v)
+            for k in ("order_date", "ship_date", "best_before"):
+                if v[k] is not None:
+                    if not number.match(v[k]):
+                        ok = False
+                        break
+                    row[k] = dt.date(1899, 12, 30) + dt.timedelta(days=math.floor(float(v[k])))
+            if ok and v["quantity"] is not None:
+                q = float(v["quantity"]) if number.match(v["quantity"]) else None
+                ok = q is not None and q == int(q)
+                row["quantity"] = int(q) if ok else None
+            if ok:
+                out.append((f.report_id, no, row["order_id"], row["order_date"], row["ship_date"], row["sku"],
+                            row["description"], row["quantity"], row["batch"], row["best_before"], row["status"]))
+    return out
+
+
+@pytest.mark.parametrize("sf", ["sf0.1", "odd"])
+def test_csv_ingest_matches_python_csv(spark, data_root, sf):
+    from collections import Counter
+    d = f"{data_root}/{sf}"
+    files = spark.read.parquet(f"{d}/report_files.parquet").collect()
+    got = Counter(tuple(r) for r in feed_jobs.report_csv_ingest(spark, d).collect())
+    assert got == Counter(_python_csv_ingest(files))
