@@ -34,8 +34,14 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Copies are removed from the raw rows, before any derived column is
     computed, so unused derivations are pruned and the rest run once per line.
+    The rows are clustered once by (order number, SKU, batch): every later step
+    of the order-line jobs (copy removal, the collapse and line-history
+    aggregates, the per-line windows) groups on a superset of those columns, so
+    the whole chain runs on this one shuffle. An order line holds only a
+    handful of rows, so the clustering key cannot concentrate the data.
     """
-    return ol.normalize(ol.distinct_file_lines(raw_order_rows(spark, data_dir)))
+    raw = raw_order_rows(spark, data_dir).repartition("order_number", "sku", "batch")
+    return ol.normalize(ol.distinct_file_lines(raw))
 
 
 def normalize_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
