@@ -169,29 +169,42 @@ def apply_new_reports(spark: SparkSession, data_dir: str, table_root: str, null_
     the table from all reports in date order, in one commit. Only report-level
     metadata (paths, dates, decisions) is brought to the driver.
     """
+    collapsed = collapsed_with_dates(spark, data_dir).where(F.col("report_date").isNotNull())
+    return apply_collapsed_reports(spark, collapsed, table_root, null_safe, history=lambda: collapsed)
+
+
+def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_root: str,
+                            null_safe: bool = False, history=None) -> DataFrame:
+    """Apply the not-yet-decided reports among ``candidates`` to the committed table.
+
+    ``candidates`` holds collapsed rows with report_path and report_date;
+    ``history`` returns the collapsed rows of every report landed so far and is
+    only called when a late report forces a rebuild.
+    """
     table = VersionedTable(spark, table_root)
     rejected = VersionedTable(spark, f"{table_root}/_rejected")
-    collapsed = collapsed_with_dates(spark, data_dir).where(F.col("report_date").isNotNull())
-    collapsed = collapsed.persist()
+    candidates = candidates.where(F.col("report_date").isNotNull()).persist()
     reports = [(r["report_date"], r["report_path"]) for r in
-               collapsed.select("report_date", "report_path").distinct().collect()]
+               candidates.select("report_date", "report_path").distinct().collect()]
     applied = [(r["report_date"], r["report_path"]) for r in table.read_side("_log", APPLIED_LOG).collect()]
     refused = [(r["report_date"], r["report_path"]) for r in rejected.read(REJECTED_LOG).collect()]
     decided = set(applied) | set(refused)
     pending = sorted(set(reports) - decided)
     if not pending:
-        return table.read()
+        candidates.unpersist()
+        return table.read() if table.exists() else _empty_lines(spark)
     if decided and pending[0] < max(decided):
-        result, decisions = up.upsert_history(collapsed, null_safe)
+        every = (history or (lambda: candidates))().where(F.col("report_date").isNotNull())
+        result, decisions = up.upsert_history(every, null_safe)
         log = decisions.where("applied").select("report_path", "report_date")
         table.commit(result, extra={"_log": log})
         rejected.commit_parts(decisions.where("not applied").select("report_path", "report_date", "reason"),
                               "report_path")
+        candidates.unpersist()
         return table.read()
-    empty = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _LINE_TYPES))
     for day, path in pending:  # one staged merge and commit per report, in date order
-        target = table.read() if table.exists() else empty
-        source = collapsed.where(F.col("report_path") == path).select(*ol.LINE_COLUMNS)
+        target = table.read() if table.exists() else _empty_lines(spark)
+        source = candidates.where(F.col("report_path") == path).select(*ol.LINE_COLUMNS)
         try:
             merged = up.merge_report(target, source, null_safe)
         except up.AmbiguousMergeError as err:
@@ -200,10 +213,14 @@ def apply_new_reports(spark: SparkSession, data_dir: str, table_root: str, null_
         log = spark.createDataFrame(applied + [(day, path)], "report_date DATE, report_path STRING")
         table.commit(merged, extra={"_log": log.select("report_path", "report_date")})
         applied.append((day, path))
-    collapsed.unpersist()
+    candidates.unpersist()
     return table.read()
 
 
+def _empty_lines(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _LINE_TYPES))
+
+
 _LINE_TYPES = [("order_id", "STRING"), ("order_date", "DATE"), ("ship_date", "DATE"), ("sku", "STRING"),
                ("description", "STRING"), ("quantity", "BIGINT"), ("batch", "STRING"), ("best_before", "DATE"),
                ("status", "STRING")]

@@ -147,29 +147,33 @@ def order_report_stream_upsert(spark: SparkSession, data_dir: str, state_root: s
                                null_safe: bool = False) -> DataFrame:
     """The order-line table kept current as weekly report files land.
 
-    Each micro-batch's rows are staged under their epoch; the table is then
-    rebuilt from all staged reports in (report date, path) order with the same
-    matching, update, insert and rejection rules as the batch upsert, and
-    committed in one step. A report landing after a later-dated one is thus
-    still applied in its date position. Rejected reports are logged.
+    Each micro-batch holds whole report files. Its rows are staged under the
+    epoch, collapsed per file, and its reports are merged one at a time in
+    date order into the committed table, each with its own commit that also
+    records the report as applied (the incremental upsert of the batch jobs).
+    A report dated before one already decided is applied in its date position
+    by rebuilding the table from all staged reports in one commit. A replayed
+    micro-batch finds its reports already decided and changes nothing.
     """
     state_root = _state(spark, state_root, "order_report_stream_upsert")
+    from lotbook.plans.order_jobs import apply_collapsed_reports
+
     source = source or table_path(data_dir, "order_report_lines")
     staged = VersionedTable(spark, f"{state_root}/staged")
-    table = VersionedTable(spark, f"{state_root}/order_lines")
-    log = VersionedTable(spark, f"{state_root}/decisions")
+    table_root = f"{state_root}/order_lines"
     schema = schema_of(spark, source)
 
+    def collapsed(raw: DataFrame) -> DataFrame:
+        lines = ol.normalize(ol.distinct_file_lines(raw.select(*ol.RAW_COLUMNS)))
+        return ol.collapse_duplicates(lines).withColumn("report_date", report_date("report_path"))
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         staged.commit(batch.select(*ol.RAW_COLUMNS), part=_epoch(epoch_id))
-        lines = ol.distinct_file_lines(ol.normalize(staged.read()))
-        collapsed = ol.collapse_duplicates(lines).withColumn("report_date", report_date("report_path"))
-        result, decisions = up.upsert_history(collapsed, null_safe)
-        table.commit(result)
-        log.commit(decisions)
+        apply_collapsed_reports(spark, collapsed(batch), table_root, null_safe,
+                                history=lambda: collapsed(staged.read()))
 
     run_until_caught_up(table_stream(spark, source, schema, max_files), handle, f"{state_root}/checkpoint")
-    return table.read()
+    return VersionedTable(spark, table_root).read()
 
 
 # ---------------------------------------------------------------- trace lines

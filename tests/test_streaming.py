@@ -60,10 +60,13 @@ def test_stock_stream_latest_out_of_order(spark, sf001, workdir):
 
 def test_order_report_stream_matches_batch_upsert(spark, sf001, workdir):
     src = spark.read.parquet(f"{sf001}/order_report_lines.parquet")
-    # reports land newest first, so earlier-dated reports arrive late
-    ranked = src.withColumn("_k", -F.dense_rank().over(
-        Window.orderBy("report_path")))
-    paths = land_in_parts(ranked, f"{workdir}/parts", "_k", 4)
+    # whole reports per file, newest first, so earlier-dated reports arrive late
+    reports = sorted((r[0] for r in src.select("report_path").distinct().collect()), reverse=True)
+    paths = []
+    for i, chunk in enumerate([reports[:6], reports[6:8], reports[8:30], reports[30:]]):
+        p = f"{workdir}/parts/part-{i:03d}"
+        src.where(F.col("report_path").isin(chunk)).coalesce(1).write.parquet(p)
+        paths.append(p)
     landing, state = f"{workdir}/landing", f"{workdir}/state"
     feed_files(landing, paths, 2)
     streams.order_report_stream_upsert(spark, sf001, state, source=landing, max_files=1)
