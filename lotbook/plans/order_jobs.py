@@ -126,12 +126,14 @@ def order_lines_reload(spark: SparkSession, data_dir: str, report_day=DEFAULT_RE
 
 
 def _upsert(spark, data_dir, null_safe, table_root, log_root):
-    table, decisions = up.upsert_history(collapsed_with_dates(spark, data_dir), null_safe)
+    collapsed = collapsed_with_dates(spark, data_dir)
+    table, decisions = up.upsert_history(collapsed, null_safe)
     if table_root is None:
         return table
     VersionedTable(spark, table_root).commit(table)
     if log_root is not None:
         VersionedTable(spark, log_root).commit(decisions)
+    up.release(collapsed)
     return VersionedTable(spark, table_root).read()
 
 
@@ -200,6 +202,7 @@ def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_ro
         table.commit(result, extra={"_log": log})
         rejected.commit_parts(decisions.where("not applied").select("report_path", "report_date", "reason"),
                               "report_path")
+        up.release(every)
         candidates.unpersist()
         return table.read()
     for day, path in pending:  # one staged merge and commit per report, in date order
