@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotbook.functions.dates import utc_date, utc_day_range, week_start
+from lotbook.functions.dates import utc_date, utc_day_range
 from lotbook.operators.keys import distinct_with_null, null_safe_on
 
 KEY = ["product", "batch"]
@@ -168,4 +168,4 @@ def closing_stock_on(snapshots: DataFrame, day) -> DataFrame:
 
 __all__ = ["stock_change", "stock_statement", "weekly_stock_change", "stock_change_by_product",
            "batches_new_and_gone", "daily_closing_stock", "duplicate_snapshot_keys", "snapshot_gaps",
-           "stock_jumps", "snapshots_on_day", "closing_stock_on", "week_start"]
+           "stock_jumps", "snapshots_on_day", "closing_stock_on"]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.text import recipient_key
-from lotbook.operators.keys import distinct_with_null
 from lotbook.sources.responses import BATCH_DOCUMENT_SCHEMA, ORDER_DOCUMENT_SCHEMA, ok_objects
 from lotbook.sources.tables import bounded_broadcast
 
@@ -83,7 +82,7 @@ def skipped_responses(order_documents: DataFrame, batch_documents: DataFrame) ->
         ok = (F.col("status_code") == 200) & F.coalesce(
             F.col("body").rlike(r"^\s*\{") & F.try_parse_json("body").isNotNull(), F.lit(False))
         return df.groupBy("run_id").agg(F.sum(F.when(ok, 0).otherwise(1)).cast("bigint").alias("skipped")) \
-            .withColumn("endpoint", F.lit(endpoint))
+            .select(F.lit(endpoint).alias("endpoint"), "run_id", "skipped")
     return count(order_documents, "order_documents").unionByName(count(batch_documents, "batch_documents"))
 
 
@@ -146,4 +145,4 @@ def approx_recipients(trace: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 __all__ = ["flatten_orders", "explode_batch_lines", "batch_trace", "recall_exposure",
-           "recall_recipients", "customer_batch_history", "approx_recipients", "distinct_with_null"]
+           "recall_recipients", "customer_batch_history", "approx_recipients"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators import stock as ops
-from lotbook.plans.sql_fragments import utc_day, week_monday
+from lotbook.plans.sql_fragments import utc_day
 from lotbook.sinks.tables import VersionedTable
 from lotbook.sources.tables import read_table
 

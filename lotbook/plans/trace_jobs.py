@@ -73,6 +73,11 @@ def append_trace(spark: SparkSession, data_dir: str, table_root: str) -> DataFra
     return tr.skipped_responses(od, bd)
 
 
+def trace_skipped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per harvest run and endpoint: order and batch responses that did not count."""
+    return tr.skipped_responses(order_documents(spark, data_dir), batch_documents(spark, data_dir))
+
+
 def recall_exposure_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and SKU: units, orders, recipients and countries reached."""
     return tr.recall_exposure(batch_trace(spark, data_dir))

@@ -18,7 +18,7 @@ from lotbook.operators import feeds as fd
 from lotbook.operators import order_lines as ol
 from lotbook.operators import trace as tr
 from lotbook.operators import upsert as up
-from lotbook.operators.keys import null_safe_on, sum_or_zero
+from lotbook.operators.keys import sum_or_zero
 from lotbook.operators.routing import route, routes_for
 from lotbook.session import shared_dir
 from lotbook.sinks.tables import VersionedTable, new_version_id
@@ -289,4 +289,4 @@ def report_file_stream_ingest(spark: SparkSession, data_dir: str, state_root: st
 
 
 __all__ = ["inbound_feed_stream", "stock_stream_latest", "daily_sales_stream", "order_report_stream_upsert",
-           "trace_stream_append", "report_file_stream_ingest", "null_safe_on"]
+           "trace_stream_append", "report_file_stream_ingest"]
