@@ -71,21 +71,25 @@ def distinct_file_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
-def collapse_duplicates(lines: DataFrame) -> DataFrame:
+def collapse_duplicates(lines: DataFrame, null_keys: str = "drop") -> DataFrame:
     """Sum lines repeated on all eight non-quantity columns within each report.
 
     A single line passes unchanged (a NULL quantity stays NULL). A repeated line
     gives one row with the summed quantity (0 if all NULL), but only when none
     of its key columns other than best_before is NULL; otherwise it is dropped,
     as the order table loader does. Applying it twice changes nothing.
+    With ``null_keys='keep'`` such groups are summed too, so quantity is
+    conserved.
     """
+    if null_keys not in ("drop", "keep"):
+        raise ValueError("null_keys must be 'drop' or 'keep'")
     strict = [c for c in COLLAPSE_KEY if c != "best_before"]
     complete = F.lit(True)
     for c in strict:
         complete = complete & F.col(c).isNotNull()
     g = lines.groupBy("report_path", *COLLAPSE_KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_q"))
-    keep = (F.col("_n") == 1) | complete
+    keep = (F.col("_n") == 1) | complete if null_keys == "drop" else F.lit(True)
     qty = F.when(F.col("_n") == 1, F.col("_q")).otherwise(F.coalesce(F.col("_q"), F.lit(0)))
     return g.where(keep).select("report_path", "order_id", "order_date", "ship_date", "sku",
                                 "description", qty.cast("bigint").alias("quantity"), "batch",

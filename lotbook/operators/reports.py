@@ -26,17 +26,25 @@ INBOUND_SORT = ["sku", "batch"]
 RETURNS_SORT = ["sku", "description", "batch", "disposition"]
 
 
-def sales_totals(order_rows: DataFrame) -> DataFrame:
-    """Units per report, SKU, description and batch; rows missing any of those are dropped."""
-    rows = order_rows.where(F.col("sku").isNotNull() & F.col("description").isNotNull()
-                            & F.col("batch").isNotNull())
+def sales_totals(order_rows: DataFrame, null_keys: str = "drop") -> DataFrame:
+    """Units per report, SKU, description and batch.
+
+    Rows missing any of those are dropped, as the sales report does; with
+    ``null_keys='keep'`` they form groups of their own instead.
+    """
+    rows = order_rows
+    if null_keys == "drop":
+        rows = rows.where(F.col("sku").isNotNull() & F.col("description").isNotNull()
+                          & F.col("batch").isNotNull())
+    elif null_keys != "keep":
+        raise ValueError("null_keys must be 'drop' or 'keep'")
     return rows.groupBy("report_path", "sku", "description", "batch").agg(
         sum_or_zero("quantity").alias("quantity"))
 
 
-def sales_report(order_rows: DataFrame, routes_sales: DataFrame) -> DataFrame:
+def sales_report(order_rows: DataFrame, routes_sales: DataFrame, null_keys: str = "drop") -> DataFrame:
     """Sales totals landed in every matching product group."""
-    return route(sales_totals(order_rows), routes_sales).select(*SALES_COLUMNS)
+    return route(sales_totals(order_rows, null_keys), routes_sales).select(*SALES_COLUMNS)
 
 
 def catalog_names(df: DataFrame, catalog: DataFrame, sku: str = "sku",

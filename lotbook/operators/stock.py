@@ -42,15 +42,27 @@ def _pair_sides(opening: DataFrame, closing: DataFrame, keys) -> DataFrame:
         qs.alias("quantity_start"), qe.alias("quantity_end"), (qe - qs).alias("change"))
 
 
-def stock_change(snapshots: DataFrame, start_day, end_day) -> DataFrame:
+class DuplicateSnapshotError(ValueError):
+    """A product-batch key has more than one snapshot row on a compared day."""
+
+
+def stock_change(snapshots: DataFrame, start_day, end_day, duplicates: str = "pair") -> DataFrame:
     """Opening stock, closing stock and change per product and batch.
 
     Only the two snapshot days are read. A key present on one day only gets a
     stand-in 0 on the other; m opening and n closing rows give m x n rows; a
-    stored NULL quantity gives a NULL change.
+    stored NULL quantity gives a NULL change. With ``duplicates='error'`` a key
+    repeated on either day raises instead of multiplying rows.
     """
-    return _pair_sides(snapshots_on_day(snapshots, start_day),
-                       snapshots_on_day(snapshots, end_day), KEY)
+    opening = snapshots_on_day(snapshots, start_day)
+    closing = snapshots_on_day(snapshots, end_day)
+    if duplicates == "error":
+        for side in (opening, closing):
+            if not side.groupBy(*KEY).count().where(F.col("count") > 1).isEmpty():
+                raise DuplicateSnapshotError("a product-batch key has several snapshots on one day")
+    elif duplicates != "pair":
+        raise ValueError("duplicates must be 'pair' or 'error'")
+    return _pair_sides(opening, closing, KEY)
 
 
 def stock_statement(snapshots: DataFrame, start_day, end_day) -> DataFrame:
