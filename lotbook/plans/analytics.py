@@ -387,7 +387,7 @@ def batch_rollforward(spark: SparkSession, data_dir: str, marker: str = SELLABLE
                     (F.col("snapshot_quantity") - F.col("expected")).alias("difference"))
 
 
-# Reference SQL (DuckDB over the landed tables).
+# The jobs restated in plain SQL (DuckDB over the landed tables); the tests compare them.
 from lotbook.plans.sql_fragments import DISTINCT_ORDER_ROWS, LATEST_STATE, serial, utc_day, week_monday  # noqa: E402
 from lotbook.plans.stock_jobs import DAILY_CLOSING_STOCK_SQL  # noqa: E402
 

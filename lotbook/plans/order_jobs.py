@@ -234,7 +234,7 @@ def upsert_decisions(spark: SparkSession, data_dir: str, null_safe: bool = False
     return up.upsert_history(collapsed_with_dates(spark, data_dir), null_safe)[1]
 
 
-# Reference SQL for the jobs above (DuckDB over the landed tables).
+# The jobs above restated in plain SQL (DuckDB over the landed tables); the tests compare them.
 from lotbook.plans.sql_fragments import (  # noqa: E402
     COLLAPSED, DISTINCT_ORDER_ROWS, LATEST_STATE, NORMALIZED, path_date, serial)
 

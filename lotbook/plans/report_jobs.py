@@ -76,7 +76,7 @@ def export_report(spark: SparkSession, data_dir: str, kind: str, root: str) -> D
     return manifest
 
 
-# Reference SQL for the reports (DuckDB over the landed tables).
+# The reports restated in plain SQL (DuckDB over the landed tables); the tests compare them.
 from lotbook.plans.sql_fragments import DISTINCT_ORDER_ROWS  # noqa: E402
 
 

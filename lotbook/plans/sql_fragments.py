@@ -1,6 +1,6 @@
-"""Reusable SQL text for the reference queries (DuckDB dialect).
+"""Reusable SQL text for the plain-SQL statements of the jobs (DuckDB dialect).
 
-The reference queries restate what a job computes in plain SQL over the
+The statements restate what a job computes in plain SQL over the
 landed tables, registered as views under their table names. Tests run them
 in DuckDB and compare the results with the Spark jobs as multisets.
 """

@@ -99,18 +99,18 @@ WHERE NOT EXISTS (SELECT 1 FROM {o} o WHERE {cond})"""
 
 _KEY_COND = "o.product = c.product AND o.batch IS NOT DISTINCT FROM c.batch"
 
-# Reference SQL: opening, closing and change for the default week.
+# Plain-SQL statement: opening, closing and change for the default week.
 STOCK_CHANGE_SQL = (f"WITH op AS ({_day_rows(DEFAULT_START)}), cl AS ({_day_rows(DEFAULT_END)})"
                     + _pairs("op", "cl", "K.product, K.batch", _KEY_COND))
 
-# Reference SQL: every Monday-to-Sunday week.
+# Plain-SQL statement: every Monday-to-Sunday week.
 WEEKLY_STOCK_CHANGE_SQL = f"""WITH d AS (SELECT product, batch, quantity, {utc_day('snapshot_ts')} AS day
   FROM stock_snapshots),
 op AS (SELECT day AS week_start, product, batch, quantity FROM d WHERE isodow(day) = 1),
 cl AS (SELECT day - 6 AS week_start, product, batch, quantity FROM d WHERE isodow(day) = 7)
 """ + _pairs("op", "cl", "K.week_start, K.product, K.batch", "o.week_start = c.week_start AND " + _KEY_COND)
 
-# Reference SQL: the statement sections for the default week.
+# Plain-SQL statement: the statement sections for the default week.
 STOCK_STATEMENT_SQL = f"""WITH op AS ({_day_rows(DEFAULT_START)}), cl AS ({_day_rows(DEFAULT_END)}),
 ch AS ({_pairs("op", "cl", "K.product, K.batch", _KEY_COND)})
 SELECT 'opening' AS section, product, batch, quantity FROM op
@@ -121,20 +121,20 @@ UNION ALL SELECT DISTINCT 'closing', product, batch, 0 FROM op o
   WHERE NOT EXISTS (SELECT 1 FROM cl c WHERE {_KEY_COND})
 UNION ALL SELECT 'change', product, batch, change FROM ch"""
 
-# Reference SQL: product roll-up of the default week.
+# Plain-SQL statement: product roll-up of the default week.
 STOCK_CHANGE_BY_PRODUCT_SQL = f"""WITH ch AS ({STOCK_CHANGE_SQL})
 SELECT product, count(DISTINCT batch) + max(CASE WHEN batch IS NULL THEN 1 ELSE 0 END) AS batches,
   CAST(sum(quantity_start) AS BIGINT) AS quantity_start, CAST(sum(quantity_end) AS BIGINT) AS quantity_end,
   CAST(sum(change) AS BIGINT) AS change FROM ch GROUP BY product"""
 
-# Reference SQL: new and vanished batches of the default week.
+# Plain-SQL statement: new and vanished batches of the default week.
 BATCHES_NEW_AND_GONE_SQL = f"""WITH s AS (SELECT DISTINCT product, batch FROM ({_day_rows(DEFAULT_START)})),
 e AS (SELECT DISTINCT product, batch FROM ({_day_rows(DEFAULT_END)}))
 SELECT product, batch, 'new' AS kind FROM e c WHERE NOT EXISTS (SELECT 1 FROM s o WHERE {_KEY_COND})
 UNION ALL
 SELECT product, batch, 'gone' FROM s o WHERE NOT EXISTS (SELECT 1 FROM e c WHERE {_KEY_COND})"""
 
-# Reference SQL: end-of-day stock.
+# Plain-SQL statement: end-of-day stock.
 DAILY_CLOSING_STOCK_SQL = f"""WITH d AS (SELECT *, {utc_day('snapshot_ts')} AS stock_date FROM stock_snapshots),
 l AS (SELECT stock_date, product, batch, max(snapshot_ts) AS last_ts, count(*) AS snapshots FROM d GROUP BY ALL)
 SELECT l.stock_date, l.product, l.batch,
@@ -142,13 +142,13 @@ SELECT l.stock_date, l.product, l.batch,
      AND d.batch IS NOT DISTINCT FROM l.batch AND d.snapshot_ts = l.last_ts) AS quantity,
   l.snapshots, l.last_ts FROM l"""
 
-# Reference SQL: repeated snapshot keys.
+# Plain-SQL statement: repeated snapshot keys.
 DUPLICATE_SNAPSHOT_KEYS_SQL = f"""SELECT {utc_day('snapshot_ts')} AS stock_date, product, batch, count(*) AS rows,
   count(DISTINCT (quantity, snapshot_ts)) AS distinct_rows, min(quantity) AS min_quantity,
   max(quantity) AS max_quantity
 FROM stock_snapshots GROUP BY ALL HAVING count(*) > 1"""
 
-# Reference SQL: missing snapshot days.
+# Plain-SQL statement: missing snapshot days.
 SNAPSHOT_GAPS_SQL = f"""WITH d AS (SELECT DISTINCT product, batch, {utc_day('snapshot_ts')} AS day FROM stock_snapshots),
 r AS (SELECT product, batch, min(day) AS lo, max(day) AS hi FROM d GROUP BY ALL),
 c AS (SELECT product, batch, CAST(unnest(generate_series(lo + 1, hi - 1, INTERVAL 1 DAY)) AS DATE) AS missing_date
@@ -157,7 +157,7 @@ SELECT product, batch, missing_date FROM c
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.product = c.product AND d.batch IS NOT DISTINCT FROM c.batch
                   AND d.day = c.missing_date)"""
 
-# Reference SQL: day-over-day rises of end-of-day stock.
+# Plain-SQL statement: day-over-day rises of end-of-day stock.
 STOCK_JUMPS_SQL = f"""WITH c AS (SELECT * FROM ({DAILY_CLOSING_STOCK_SQL}) WHERE batch IS NOT NULL AND quantity IS NOT NULL),
 p AS (SELECT product, batch, lag(stock_date) OVER w AS prev_date, stock_date,
         lag(quantity) OVER w AS prev_quantity, quantity FROM c

@@ -110,7 +110,7 @@ def recipient_households(spark: SparkSession, data_dir: str) -> DataFrame:
     return households(pairs)
 
 
-# Reference SQL (DuckDB over the landed tables).
+# The jobs restated in plain SQL (DuckDB over the landed tables); the tests compare them.
 def _text(path: str) -> str:
     return f"json_extract_string(body, '$.{path}')"
 

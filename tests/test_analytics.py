@@ -22,7 +22,7 @@ CASES = [(m, n) for m, names in SQL_CHECKED.items() for n in names]
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, data_root, module, name):
+def test_matches_sql_statement(spark, data_root, module, name):
     for sf in ("sf0.01", "odd"):
         d = f"{data_root}/{sf}"
         assert diff(getattr(module, name)(spark, d), getattr(module, name.upper() + "_SQL"), d) == ""

@@ -103,13 +103,13 @@ def test_committed_reload_replaces_table(spark, sf001, workdir):
 @pytest.mark.parametrize("name", ["normalize_order_lines", "collapse_duplicates", "split_duplicates",
                                   "order_lines_exact_repeats", "latest_order_line_state",
                                   "ambiguous_upsert_check", "order_status_transitions", "open_order_backlog"])
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_sql_statement(spark, data_root, name):
     for sf in ("sf0.01", "odd"):
         d = f"{data_root}/{sf}"
         assert diff(getattr(order_jobs, name)(spark, d), getattr(order_jobs, name.upper() + "_SQL"), d) == ""
 
 
-def test_reload_matches_reference_sql(spark, sf001):
+def test_reload_matches_sql_statement(spark, sf001):
     assert diff(order_jobs.order_lines_reload(spark, sf001), order_jobs.ORDER_LINES_RELOAD_SQL, sf001) == ""
 
 

@@ -50,7 +50,7 @@ def test_returns_marker_and_null_disposition(spark, routes):
 
 
 @pytest.mark.parametrize("name", ["sales_report", "inbound_report", "returns_report", "group_export_manifest"])
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_sql_statement(spark, data_root, name):
     for sf in ("sf0.01", "odd"):
         d = f"{data_root}/{sf}"
         assert diff(getattr(report_jobs, name)(spark, d), getattr(report_jobs, name.upper() + "_SQL"), d) == ""

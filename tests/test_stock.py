@@ -72,7 +72,7 @@ def test_daily_closing_prefers_largest_at_latest_time(spark):
 @pytest.mark.parametrize("name", ["stock_change", "weekly_stock_change", "stock_statement",
                                   "stock_change_by_product", "batches_new_and_gone", "daily_closing_stock",
                                   "duplicate_snapshot_keys", "snapshot_gaps", "stock_jumps"])
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_sql_statement(spark, data_root, name):
     for sf in ("sf0.01", "odd"):
         d = f"{data_root}/{sf}"
         sql = getattr(stock_jobs, name.upper() + "_SQL")
