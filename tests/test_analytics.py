@@ -176,3 +176,25 @@ def test_stop_reasons_match_paging_loop(spark, data_root):
         got = {r.run_id: (r.last_page, r.reason, r.ids_found, r.ids_kept, r.capped)
                for r in trace_jobs.harvest_stop_reasons(spark, d).collect()}
         assert got == expected
+
+
+def test_rollforward_laws(spark, sf001):
+    rows = analytics.batch_rollforward(spark, sf001).collect()
+    by = defaultdict(list)
+    for r in rows:
+        by[(r.sku, r.batch)].append(r)
+    checked = 0
+    for key, days in by.items():
+        days.sort(key=lambda r: r.day)
+        prev = None
+        for r in days:
+            if r.expected is None:
+                assert prev is None or prev.expected is None
+                continue
+            if prev is None or prev.expected is None:
+                assert r.expected == r.snapshot_quantity and r.difference == 0   # anchor day
+            else:
+                assert r.expected - prev.expected == r.movement
+                checked += 1
+            prev = r
+    assert checked > 0

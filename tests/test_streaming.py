@@ -104,3 +104,33 @@ def test_daily_sales_stream_counts_copies_once(spark, sf001, workdir):
     want = route(rows, routes_for(spark.read.parquet(f"{sf001}/routes.parquet"), "sales")).groupBy(
         "order_date", "product_group").agg(sum_or_zero("quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_report_file_stream_applies_each_file_once(spark, sf001, workdir):
+    from lotbook.operators import order_lines as ol
+    from lotbook.operators import upsert as up
+    from lotbook.sources import csv_reports
+    src = spark.read.parquet(f"{sf001}/report_files.parquet")
+    ids = sorted(r[0] for r in src.select("report_id").collect())
+    parts = []
+    for i, chunk in enumerate([ids[: len(ids) // 2], ids[len(ids) // 2:]]):
+        p = f"{workdir}/parts/part-{i:03d}"
+        src.where(F.col("report_id").isin(chunk)).coalesce(1).write.parquet(p)
+        parts.append(p)
+    landing, state = f"{workdir}/landing", f"{workdir}/state"
+    feed_files(landing, parts, 1)
+    streams.report_file_stream_ingest(spark, sf001, state, source=landing, max_files=1)
+    feed_files(landing, parts, 2)
+    got = streams.report_file_stream_ingest(spark, sf001, state, source=landing, max_files=1)
+    again = streams.report_file_stream_ingest(spark, sf001, state, source=landing, max_files=1)
+    rows = csv_reports.parse_lines(src)[0].withColumnRenamed("report_id", "report_path")
+    collapsed = ol.collapse_duplicates(rows.drop("line_no"))
+    table = None
+    for rid in sorted(r[0] for r in collapsed.select("report_path").distinct().collect()):
+        source = collapsed.where(F.col("report_path") == rid).select(*ol.LINE_COLUMNS)
+        target = table if table is not None else source.limit(0)
+        try:
+            table = up.merge_report(target, source).checkpoint()
+        except up.AmbiguousMergeError:
+            pass
+    assert rows_of_spark(got) == rows_of_spark(table) == rows_of_spark(again)
