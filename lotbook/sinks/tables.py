@@ -129,9 +129,13 @@ class VersionedTable:
             write_text(self.spark, f"{self._pointer_dir(part)}/{version}", folder)
         return path
 
-    def current_paths(self) -> list[str]:
+    def current_paths(self, parts=None) -> list[str]:
+        """Paths of the current version of every part (or of the parts whose
+        name ``parts`` accepts)."""
         paths = []
         for part in list_names(self.spark, f"{self.root}/_pointers"):
+            if parts is not None and not parts(part.replace("%2F", "/")):
+                continue
             versions = list_names(self.spark, f"{self.root}/_pointers/{part}")
             if versions:
                 paths.append(read_text(self.spark, f"{self.root}/_pointers/{part}/{versions[-1]}"))
@@ -147,9 +151,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self.current_paths())
 
-    def read(self, schema=None) -> DataFrame:
-        """Current content; an empty table with ``schema`` if nothing is committed."""
-        paths = self.current_paths()
+    def read(self, schema=None, parts=None) -> DataFrame:
+        """Current content (of the parts ``parts`` accepts, if given); an empty
+        table with ``schema`` if nothing is committed."""
+        paths = self.current_paths(parts)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"no committed version under {self.root}")

@@ -189,7 +189,8 @@ def trace_stream_append(spark: SparkSession, data_dir: str, state_root: str | No
                         max_files: int | None = None) -> DataFrame:
     """Traceability lines appended exactly once as order and batch responses land.
 
-    Successful responses are staged per epoch. A pair (n-th order response,
+    Successful responses are staged per run and epoch; an epoch reads back only
+    the staged responses of the runs it touches. A pair (n-th order response,
     n-th batch response of a run and order id) is complete in the epoch that
     lands its second side; only pairs with a side in the current epoch are
     traced, and the epoch's lines are committed as that epoch's part of the
@@ -209,10 +210,14 @@ def trace_stream_append(spark: SparkSession, data_dir: str, state_root: str | No
         F.lit("batch").alias("endpoint"), *cols)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        ok = tr.ok_objects(batch)
-        stage.commit(ok, part=_epoch(epoch_id))
+        ok = tr.ok_objects(batch).persist()
+        # Staged per run and epoch, so an epoch reads back only the runs it touches.
+        runs = sorted(r["run_id"] for r in ok.select("run_id").distinct().collect())
+        for run in runs:
+            stage.commit(ok.where(F.col("run_id") == run), part=f"{run}|{_epoch(epoch_id)}")
         keys = ok.select("run_id", "order_id").distinct()
-        staged = stage.read(RESPONSE).join(keys, ["run_id", "order_id"], "left_semi")
+        staged = (stage.read(RESPONSE, parts=lambda name: name.rsplit("|", 1)[0] in runs)
+                  .join(keys, ["run_id", "order_id"], "left_semi"))
         current = ok.select(F.col("response_id").alias("_cur"), F.col("endpoint").alias("_ep"))
         w = Window.partitionBy("endpoint", "run_id", "order_id").orderBy("response_id")
         ranked = staged.withColumn("_rank", F.row_number().over(w))
@@ -231,6 +236,7 @@ def trace_stream_append(spark: SparkSession, data_dir: str, state_root: str | No
                                b_docs.where(F.col("endpoint") == "batch").drop("endpoint", "_rank", "_new"),
                                catalog)
         trace.commit(lines, part=_epoch(epoch_id))
+        ok.unpersist()
 
     run_until_caught_up(orders.unionByName(batches), handle, f"{state_root}/checkpoint")
     schema = T.StructType([T.StructField(c, T.LongType() if c == "quantity" else T.StringType())
