@@ -21,6 +21,8 @@ from lotbook.operators.keys import sum_or_zero
 from lotbook.operators.reports import SELLABLE_MARKER
 from lotbook.operators.routing import route, routes_for, unrouted
 from lotbook.plans.order_jobs import distinct_lines
+from lotbook.plans.sql_fragments import DISTINCT_ORDER_ROWS, LATEST_STATE, serial, utc_day, week_monday
+from lotbook.plans.stock_jobs import DAILY_CLOSING_STOCK_SQL
 from lotbook.sources.tables import bounded_broadcast, read_table
 
 # Day and period the stock analytics report on unless told otherwise.
@@ -388,8 +390,6 @@ def batch_rollforward(spark: SparkSession, data_dir: str, marker: str = SELLABLE
 
 
 # The jobs restated in plain SQL (DuckDB over the landed tables); the tests compare them.
-from lotbook.plans.sql_fragments import DISTINCT_ORDER_ROWS, LATEST_STATE, serial, utc_day, week_monday  # noqa: E402
-from lotbook.plans.stock_jobs import DAILY_CLOSING_STOCK_SQL  # noqa: E402
 
 
 def _routes_sql(kind: str) -> str:

@@ -11,8 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotbook.functions.dates import report_date
 from lotbook.operators import order_lines as ol
 from lotbook.operators import upsert as up
+from lotbook.plans.sql_fragments import (COLLAPSED, DISTINCT_ORDER_ROWS, LATEST_STATE, NORMALIZED, path_date,
+                                         serial)
 from lotbook.sinks.tables import VersionedTable
 from lotbook.sources.tables import read_table
 
@@ -92,7 +95,6 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapsed_with_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapsed lines of every report, with the report date of the file."""
-    from lotbook.functions.dates import report_date
     return ol.collapse_duplicates(distinct_lines(spark, data_dir)).withColumn(
         "report_date", report_date("report_path"))
 
@@ -116,7 +118,6 @@ def order_lines_reload(spark: SparkSession, data_dir: str, report_day=DEFAULT_RE
     if table_root is None:
         return content
     day = report_day if isinstance(report_day, dt.date) else dt.date.fromisoformat(str(report_day))
-    from lotbook.functions.dates import report_date
     bad = ol.quarantine(raw_order_rows(spark, data_dir)).where(report_date("report_path") == F.lit(day))
     if not bad.isEmpty():
         raise ValueError(f"malformed rows in the reports of {day}; nothing was written")
@@ -235,8 +236,6 @@ def upsert_decisions(spark: SparkSession, data_dir: str, null_safe: bool = False
 
 
 # The jobs above restated in plain SQL (DuckDB over the landed tables); the tests compare them.
-from lotbook.plans.sql_fragments import (  # noqa: E402
-    COLLAPSED, DISTINCT_ORDER_ROWS, LATEST_STATE, NORMALIZED, path_date, serial)
 
 NORMALIZE_ORDER_LINES_SQL = f"""SELECT report_path, row_no, {path_date('report_path')} AS report_date,
   order_number AS order_id, {serial('order_serial')} AS order_date, {serial('ship_serial')} AS ship_date,

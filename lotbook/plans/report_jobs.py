@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotbook.operators import reports as rp
 from lotbook.operators.order_lines import distinct_file_lines
 from lotbook.operators.routing import group_names, routes_for
+from lotbook.plans.sql_fragments import DISTINCT_ORDER_ROWS
 from lotbook.sinks.exports import export_groups, group_manifest
 from lotbook.sources.tables import read_table
 
@@ -77,7 +78,6 @@ def export_report(spark: SparkSession, data_dir: str, kind: str, root: str) -> D
 
 
 # The reports restated in plain SQL (DuckDB over the landed tables); the tests compare them.
-from lotbook.plans.sql_fragments import DISTINCT_ORDER_ROWS  # noqa: E402
 
 
 def _routes(kind: str) -> str:

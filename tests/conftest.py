@@ -1,13 +1,9 @@
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from lotbook.session import build_session  # noqa: E402
+from lotbook.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,12 @@ LINE_SCHEMA = ("report_path STRING, row_no BIGINT, order_id STRING, order_date D
                "description STRING, quantity BIGINT, batch STRING, best_before DATE, status STRING")
 D1, D2 = dt.date(2024, 6, 3), dt.date(2024, 6, 9)
 
-maybe = lambda s: st.one_of(st.none(), s)
+
+
+def maybe(strategy):
+    return st.one_of(st.none(), strategy)
+
+
 line = st.tuples(st.sampled_from(["r1", "r2"]), st.sampled_from(["O1", "O2"]), maybe(st.just(D1)),
                  maybe(st.just(D2)), st.sampled_from(["S1", "S2"]), st.just("d"),
                  maybe(st.integers(0, 5)), maybe(st.sampled_from(["B1", "B2"])), maybe(st.just(D2)),
