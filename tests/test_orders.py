@@ -133,3 +133,18 @@ def test_incremental_upsert_resumes_and_rebuilds(spark, data_root, workdir):
     assert rows_of_spark(got) == rows_of_spark(order_jobs.order_lines_upsert(spark, land))
     again = order_jobs.apply_new_reports(spark, land, root)
     assert rows_of_spark(again) == rows_of_spark(got)
+
+
+def test_incremental_upsert_stepwise_equals_batch(spark, data_root, workdir):
+    """Reports arriving in date order are merged one by one and end at the batch upsert."""
+    import os
+    d = f"{data_root}/sf0.01"
+    raw = spark.read.parquet(f"{d}/order_report_lines.parquet")
+    paths = sorted(r[0] for r in raw.select("report_path").distinct().collect())[:10]
+    land, root = f"{workdir}/land", f"{workdir}/table"
+    os.makedirs(land)
+    for upto in (4, 10):
+        raw.where(raw.report_path.isin(paths[:upto])).write.mode("overwrite").parquet(
+            f"{land}/order_report_lines.parquet")
+        got = order_jobs.apply_new_reports(spark, land, root)
+    assert rows_of_spark(got) == rows_of_spark(order_jobs.order_lines_upsert(spark, land))
