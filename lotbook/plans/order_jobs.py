@@ -177,12 +177,15 @@ def apply_new_reports(spark: SparkSession, data_dir: str, table_root: str, null_
 
 
 def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_root: str,
-                            null_safe: bool = False, history=None) -> DataFrame:
+                            null_safe: bool = False, history=None, one_commit: bool = False) -> DataFrame:
     """Apply the not-yet-decided reports among ``candidates`` to the committed table.
 
     ``candidates`` holds collapsed rows with report_path and report_date;
     ``history`` returns the collapsed rows of every report landed so far and is
-    only called when a late report forces a rebuild.
+    only called when a late report forces a rebuild. With ``one_commit`` all
+    pending reports are applied in one set-based pass and one commit: the
+    current table enters the history as a first report, which is always
+    applied, holds its keys against later repeats and keeps its rows.
     """
     table = VersionedTable(spark, table_root)
     rejected = VersionedTable(spark, f"{table_root}/_rejected")
@@ -206,6 +209,21 @@ def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_ro
         up.release(every)
         candidates.unpersist()
         return table.read()
+    if one_commit:
+        base = (table.read() if table.exists() else _empty_lines(spark)).select(
+            F.lit(_BASE_REPORT).alias("report_path"), *ol.LINE_COLUMNS, F.lit(_BASE_DATE).cast("date").alias("report_date"))
+        todo = candidates.join(spark.createDataFrame([(p,) for _, p in pending], "report_path STRING"),
+                               "report_path", "left_semi")
+        result, decisions = up.upsert_history(base.unionByName(todo.select(*base.columns)), null_safe)
+        decisions = decisions.where(F.col("report_path") != _BASE_REPORT).cache()
+        done = [(r["report_date"], r["report_path"]) for r in decisions.where("applied").collect()]
+        log = spark.createDataFrame(applied + done, "report_date DATE, report_path STRING")
+        table.commit(result, extra={"_log": log.select("report_path", "report_date")})
+        for r in decisions.where("not applied").collect():
+            rejected.commit(spark.createDataFrame([(r["report_path"], r["report_date"], r["reason"])],
+                                                  REJECTED_LOG), part=r["report_path"])
+        candidates.unpersist()
+        return table.read()
     for day, path in pending:  # one staged merge and commit per report, in date order
         target = table.read() if table.exists() else _empty_lines(spark)
         source = candidates.where(F.col("report_path") == path).select(*ol.LINE_COLUMNS)
@@ -221,6 +239,11 @@ def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_ro
     return table.read()
 
 
+# The committed table, entered into a set-based history ahead of every real report.
+_BASE_REPORT = "\u0000committed table"
+_BASE_DATE = "0001-01-01"
+
+
 def _empty_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _LINE_TYPES))
 

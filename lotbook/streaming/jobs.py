@@ -149,9 +149,9 @@ def order_report_stream_upsert(spark: SparkSession, data_dir: str, state_root: s
     """The order-line table kept current as weekly report files land.
 
     Each micro-batch holds whole report files. Its rows are staged under the
-    epoch, collapsed per file, and its reports are merged one at a time in
-    date order into the committed table, each with its own commit that also
-    records the report as applied (the incremental upsert of the batch jobs).
+    epoch, collapsed per file, and its reports are applied in date order to the
+    committed table in one set-based pass and one commit that also records
+    them as applied (rejected reports are logged with their reason).
     A report dated before one already decided is applied in its date position
     by rebuilding the table from all staged reports in one commit. A replayed
     micro-batch finds its reports already decided and changes nothing.
@@ -169,7 +169,7 @@ def order_report_stream_upsert(spark: SparkSession, data_dir: str, state_root: s
     def handle(batch: DataFrame, epoch_id: int) -> None:
         staged.commit(batch.select(*ol.RAW_COLUMNS), part=_epoch(epoch_id))
         apply_collapsed_reports(spark, collapsed(batch), table_root, null_safe,
-                                history=lambda: collapsed(staged.read()))
+                                history=lambda: collapsed(staged.read()), one_commit=True)
 
     run_until_caught_up(table_stream(spark, source, schema, max_files), handle, f"{state_root}/checkpoint")
     return VersionedTable(spark, table_root).read()

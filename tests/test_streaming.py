@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -134,3 +136,19 @@ def test_report_file_stream_applies_each_file_once(spark, sf001, workdir):
         except up.AmbiguousMergeError:
             pass
     assert rows_of_spark(got) == rows_of_spark(table) == rows_of_spark(again)
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_order_report_stream_in_date_order(spark, sf001, workdir, null_safe):
+    src = spark.read.parquet(f"{sf001}/order_report_lines.parquet")
+    reports = sorted(r[0] for r in src.select("report_path").distinct().collect())
+    paths = []
+    for i, chunk in enumerate([reports[:20], reports[20:21], reports[21:40], reports[40:]]):
+        p = f"{workdir}/parts/part-{i:03d}"
+        src.where(F.col("report_path").isin(chunk)).coalesce(1).write.parquet(p)
+        paths.append(p)
+    landing, state = f"{workdir}/landing", f"{workdir}/state"
+    feed_files(landing, paths, 4)
+    got = streams.order_report_stream_upsert(spark, sf001, state, source=landing, max_files=1, null_safe=null_safe)
+    job = order_jobs.order_lines_upsert_null_safe if null_safe else order_jobs.order_lines_upsert
+    assert rows_of_spark(got) == rows_of_spark(job(spark, sf001))
