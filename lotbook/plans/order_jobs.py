@@ -303,3 +303,15 @@ FROM {DISTINCT_ORDER_ROWS} WHERE order_status IN ('Open', 'Backorder') GROUP BY
 
 ORDER_LINES_RELOAD_SQL = f"""SELECT order_id, order_date, ship_date, sku, description, quantity, batch, best_before, status
 FROM {COLLAPSED} WHERE {path_date('report_path')} = DATE '{DEFAULT_RELOAD_DAY}'"""
+
+ORDER_LINE_QUARANTINE_SQL = """SELECT report_path, row_no, coalesce(
+    CASE WHEN NOT isnan(order_serial) AND (order_serial < -693593 OR order_serial >= 2958466) THEN 'malformed order_serial' END,
+    CASE WHEN NOT isnan(ship_serial) AND (ship_serial < -693593 OR ship_serial >= 2958466) THEN 'malformed ship_serial' END,
+    CASE WHEN NOT isnan(best_before_serial) AND (best_before_serial < -693593 OR best_before_serial >= 2958466)
+         THEN 'malformed best_before_serial' END,
+    CASE WHEN quantity < 0 THEN 'negative quantity' END) AS reason
+FROM order_report_lines
+WHERE (NOT isnan(order_serial) AND (order_serial < -693593 OR order_serial >= 2958466))
+   OR (NOT isnan(ship_serial) AND (ship_serial < -693593 OR ship_serial >= 2958466))
+   OR (NOT isnan(best_before_serial) AND (best_before_serial < -693593 OR best_before_serial >= 2958466))
+   OR quantity < 0"""

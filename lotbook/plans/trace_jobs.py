@@ -166,3 +166,9 @@ SELECT order_id, email, street, house_number, house_number_addition, postal_code
   max(CASE WHEN rn = 1 THEN first_name END) AS first_name, max(CASE WHEN rn = 1 THEN last_name END) AS last_name,
   CAST(sum(quantity) AS BIGINT) AS units, count(*) AS lines, min(shipped) AS first_shipped
 FROM ranked GROUP BY order_id, email, street, house_number, house_number_addition, postal_code, city, country"""
+
+TRACE_SKIPPED_RESPONSES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS endpoint, run_id,
+  count(*) FILTER (WHERE NOT (status_code = 200 AND coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)))
+    AS skipped
+FROM {name} GROUP BY run_id""" for name in ("order_documents", "batch_documents"))

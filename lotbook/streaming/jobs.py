@@ -295,3 +295,20 @@ def report_file_stream_ingest(spark: SparkSession, data_dir: str, state_root: st
 
 __all__ = ["inbound_feed_stream", "stock_stream_latest", "daily_sales_stream", "order_report_stream_upsert",
            "trace_stream_append", "report_file_stream_ingest"]
+
+
+# Final tables of the streams restated in plain SQL (DuckDB over the landed tables); the tests compare them.
+STOCK_STREAM_LATEST_SQL = """WITH m AS (SELECT product, batch, max(snapshot_ts) AS ts FROM stock_snapshots GROUP BY ALL)
+SELECT m.product, m.batch,
+  (SELECT max(s.quantity) FROM stock_snapshots s WHERE s.product = m.product
+     AND s.batch IS NOT DISTINCT FROM m.batch AND s.snapshot_ts = m.ts) AS quantity, m.ts AS snapshot_ts
+FROM m"""
+
+DAILY_SALES_STREAM_SQL = """WITH x AS (SELECT DISTINCT ON (report_path, row_no) * FROM order_report_lines
+    WHERE order_serial IS NOT NULL AND NOT isnan(order_serial)),
+r AS (SELECT DISTINCT product_group, match_on, match_value FROM routes WHERE report = 'sales')
+SELECT DATE '1899-12-30' + CAST(floor(x.order_serial) AS INTEGER) AS order_date, r.product_group,
+  CAST(coalesce(sum(x.quantity), 0) AS BIGINT) AS units, count(*) AS lines
+FROM x JOIN r ON (r.match_on = 'description' AND r.match_value = x.description)
+  OR (r.match_on = 'sku' AND r.match_value = x.sku)
+GROUP BY ALL"""

@@ -16,8 +16,9 @@ SQL_CHECKED = {
     trace_jobs: ["flatten_order_documents", "explode_batch_lines", "batch_trace", "recall_exposure_by_batch",
                  "customer_batch_history", "recall_recipients"],
     feed_jobs: ["inbound_feed_records", "inbound_feed_reconciliation", "report_listing_items", "report_pickup",
-                "response_health"],
+                "response_health", "report_pickup_skips", "inbound_feed_next_cursor"],
 }
+SQL_CHECKED[trace_jobs].append("trace_skipped_responses")
 CASES = [(m, n) for m, names in SQL_CHECKED.items() for n in names]
 
 

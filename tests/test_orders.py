@@ -102,7 +102,8 @@ def test_committed_reload_replaces_table(spark, sf001, workdir):
 
 @pytest.mark.parametrize("name", ["normalize_order_lines", "collapse_duplicates", "split_duplicates",
                                   "order_lines_exact_repeats", "latest_order_line_state",
-                                  "ambiguous_upsert_check", "order_status_transitions", "open_order_backlog"])
+                                  "ambiguous_upsert_check", "order_status_transitions", "open_order_backlog",
+                                  "order_line_quarantine"])
 def test_matches_sql_statement(spark, data_root, name):
     for sf in ("sf0.01", "odd"):
         d = f"{data_root}/{sf}"

@@ -152,3 +152,12 @@ def test_order_report_stream_in_date_order(spark, sf001, workdir, null_safe):
     got = streams.order_report_stream_upsert(spark, sf001, state, source=landing, max_files=1, null_safe=null_safe)
     job = order_jobs.order_lines_upsert_null_safe if null_safe else order_jobs.order_lines_upsert
     assert rows_of_spark(got) == rows_of_spark(job(spark, sf001))
+
+
+@pytest.mark.parametrize("name", ["stock_stream_latest", "daily_sales_stream"])
+def test_stream_results_match_sql_statement(spark, data_root, workdir, name):
+    from oracle import diff
+    for sf in ("sf0.01", "odd"):
+        d = f"{data_root}/{sf}"
+        got = getattr(streams, name)(spark, d, f"{workdir}/{sf}")
+        assert diff(got, getattr(streams, name.upper() + "_SQL"), d) == ""
