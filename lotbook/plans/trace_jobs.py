@@ -172,3 +172,23 @@ TRACE_SKIPPED_RESPONSES_SQL = " UNION ALL ".join(
   count(*) FILTER (WHERE NOT (status_code = 200 AND coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)))
     AS skipped
 FROM {name} GROUP BY run_id""" for name in ("order_documents", "batch_documents"))
+
+
+def _strip(col: str) -> str:
+    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+
+
+RECIPIENT_HOUSEHOLDS_SQL = f"""WITH RECURSIVE p AS (
+    SELECT DISTINCT lower({_strip('email')}) AS recipient,
+      upper(regexp_replace(postal_code, '\\s', '', 'g')) || '|' || {_strip('house_number')} || '|'
+        || coalesce(lower({_strip('house_number_addition')}), '') AS address
+    FROM ({FLATTEN_ORDER_DOCUMENTS_SQL})
+    WHERE email IS NOT NULL AND postal_code IS NOT NULL AND house_number IS NOT NULL),
+e AS (SELECT a.recipient AS src, b.recipient AS dst FROM p a JOIN p b USING (address)),
+r(src, dst) AS (SELECT src, dst FROM e UNION SELECT r.src, e.dst FROM r JOIN e ON e.src = r.dst),
+h AS (SELECT src AS recipient, min(dst) AS household FROM r GROUP BY src)
+SELECT h.recipient, h.household,
+  (SELECT count(*) FROM h h2 WHERE h2.household = h.household) AS size,
+  (SELECT count(DISTINCT p.address) FROM p JOIN h h3 ON h3.recipient = p.recipient
+   WHERE h3.household = h.household) AS addresses
+FROM h"""

@@ -18,7 +18,7 @@ SQL_CHECKED = {
     feed_jobs: ["inbound_feed_records", "inbound_feed_reconciliation", "report_listing_items", "report_pickup",
                 "response_health", "report_pickup_skips", "inbound_feed_next_cursor"],
 }
-SQL_CHECKED[trace_jobs].append("trace_skipped_responses")
+SQL_CHECKED[trace_jobs] += ["trace_skipped_responses", "recipient_households"]
 CASES = [(m, n) for m, names in SQL_CHECKED.items() for n in names]
 
 
