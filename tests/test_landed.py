@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from lotbook.operators import feeds as fd
 from lotbook.operators import harvest as hv
@@ -172,3 +173,21 @@ def test_csv_ingest_matches_python_csv(spark, data_root, sf):
     files = spark.read.parquet(f"{d}/report_files.parquet").collect()
     got = Counter(tuple(r) for r in feed_jobs.report_csv_ingest(spark, d).collect())
     assert got == Counter(_python_csv_ingest(files))
+
+
+def test_picked_reports_land_for_ingest(spark, data_root, workdir):
+    from lotbook.sinks.tables import VersionedTable
+    d = f"{data_root}/sf0.1"
+    skips = feed_jobs.land_picked_reports(spark, d, f"{workdir}/landed")
+    landed = VersionedTable(spark, f"{workdir}/landed").read()
+    assert landed.count() == feed_jobs.report_pickup(spark, d).count()
+    assert skips.count() == spark.read.parquet(f"{d}/report_listings.parquet").select("run_id").distinct().count()
+    files = landed.select("report_id", F.lit(200).alias("status_code"), "content")
+    assert csv_reports.parse_lines(files)[0].count() > 0
+
+
+def test_inbound_records_and_cursor_are_stored(spark, sf001, workdir):
+    from lotbook.sinks.tables import VersionedTable
+    records = feed_jobs.store_inbound_records(spark, sf001, f"{workdir}/records", f"{workdir}/cursor")
+    cursor = VersionedTable(spark, f"{workdir}/cursor").read().collect()[0]["since_id"]
+    assert cursor == records.agg(F.max("inbound_id")).collect()[0][0]

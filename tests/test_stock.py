@@ -84,3 +84,13 @@ def test_weekly_equals_single_week(spark, sf001):
     single = stock_jobs.stock_change(spark, sf001, "2024-06-03", "2024-06-09")
     assert sorted(map(tuple, weekly.drop("week_start").collect()), key=str) == \
         sorted(map(tuple, single.collect()), key=str)
+
+
+def test_statement_commit_replaces_same_day_pair(spark, sf001, workdir):
+    root = f"{workdir}/statement"
+    stock_jobs.write_stock_statement(spark, sf001, root)
+    stock_jobs.write_stock_statement(spark, sf001, root, "2024-06-10", "2024-06-16")
+    again = stock_jobs.write_stock_statement(spark, sf001, root)
+    expected = (stock_jobs.stock_statement(spark, sf001).count()
+                + stock_jobs.stock_statement(spark, sf001, "2024-06-10", "2024-06-16").count())
+    assert again.count() == expected
