@@ -36,19 +36,23 @@ def flatten_orders(order_documents: DataFrame) -> DataFrame:
                     F.col("d.Received").alias("received"), F.col("d.Shipped").alias("shipped"))
 
 
-def explode_batch_lines(batch_documents: DataFrame) -> DataFrame:
-    """One row per batch line of every successful batch document (no SKU filter)."""
-    doc = F.from_json("body", BATCH_DOCUMENT_SCHEMA)
-    d = ok_objects(batch_documents).select("response_id", "run_id", "order_id", doc.alias("d"))
-    lines = d.select("response_id", "run_id", "order_id",
-                     F.posexplode("d.BatchLines").alias("line_no", "l"))
-    return lines.select("response_id", "run_id", "order_id", F.col("line_no").cast("int"),
+def _lines_of(docs: DataFrame) -> DataFrame:
+    """Explode parsed batch documents; every column but ``body`` is carried along."""
+    carried = [c for c in docs.columns if c != "body"]
+    lines = docs.select(*carried, F.posexplode(F.from_json("body", BATCH_DOCUMENT_SCHEMA)["BatchLines"])
+                        .alias("line_no", "l"))
+    return lines.select(*carried, F.col("line_no").cast("int"),
                         F.col("l.Sku").alias("sku"), F.abs("l.Quantity").alias("quantity"),
                         F.col("l.Quantity").alias("signed_quantity"),
                         F.col("l.BatchContent.Title").alias("batch_title"),
                         F.col("l.BatchContent.BestBefore").alias("best_before"))
 
 
+def explode_batch_lines(batch_documents: DataFrame) -> DataFrame:
+    """One row per batch line of every successful batch document (no SKU filter)."""
+    return _lines_of(ok_objects(batch_documents).select("response_id", "run_id", "order_id", "body"))
+
+
 def _ranked(df: DataFrame) -> DataFrame:
     w = Window.partitionBy("run_id", "requested_id").orderBy("response_id")
     return df.withColumn("pair_rank", F.row_number().over(w))
@@ -61,10 +65,10 @@ def batch_trace(order_documents: DataFrame, batch_documents: DataFrame, catalog:
     With ``keep_run`` the harvest run id is kept as a leading column.
     """
     orders = _ranked(flatten_orders(order_documents))
-    lines = explode_batch_lines(batch_documents)
-    batch_ranks = _ranked(ok_objects(batch_documents)
-                          .select("response_id", "run_id", F.col("order_id").alias("requested_id")))
-    lines = lines.join(batch_ranks, ["response_id", "run_id"]).drop("order_id")
+    # Rank the documents, then explode them: the lines keep their pair rank
+    # without a join back, and both sides stay partitioned by run and order id.
+    lines = _lines_of(_ranked(ok_objects(batch_documents).select(
+        "response_id", "run_id", F.col("order_id").alias("requested_id"), "body")))
     cat = bounded_broadcast(catalog.select(F.col("sku").alias("_c_sku"), "product_name"))
     known = lines.join(cat, F.col("sku") == F.col("_c_sku"), "inner")
     paired = known.drop("response_id").join(orders.drop("response_id"),
