@@ -23,6 +23,8 @@ LINE_COLUMNS = ["order_id", "order_date", "ship_date", "sku", "description", "qu
 COLLAPSE_KEY = ["order_id", "order_date", "ship_date", "sku", "description", "batch", "best_before",
                 "status"]
 LINE_KEY = ["order_id", "sku", "batch", "best_before"]
+LINE_SCHEMA_DDL = ("order_id STRING, order_date DATE, ship_date DATE, sku STRING, description STRING, "
+                   "quantity BIGINT, batch STRING, best_before DATE, status STRING")
 _SERIALS = {"order_date": "order_serial", "ship_date": "ship_serial",
             "best_before": "best_before_serial"}
 

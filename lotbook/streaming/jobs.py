@@ -17,7 +17,6 @@ from lotbook.functions.dates import report_date, serial_to_date
 from lotbook.operators import feeds as fd
 from lotbook.operators import order_lines as ol
 from lotbook.operators import trace as tr
-from lotbook.operators import upsert as up
 from lotbook.operators.keys import sum_or_zero
 from lotbook.operators.routing import route, routes_for
 from lotbook.plans.order_jobs import apply_collapsed_reports
@@ -246,51 +245,51 @@ def trace_stream_append(spark: SparkSession, data_dir: str, state_root: str | No
 # ---------------------------------------------------------------- report files
 
 def report_file_stream_ingest(spark: SparkSession, data_dir: str, state_root: str | None = None,
-                              source: str | None = None, max_files: int | None = None) -> DataFrame:
+                              source: str | None = None, max_files: int | None = None,
+                              null_safe: bool = False) -> DataFrame:
     """Parse report files as they are downloaded and merge them into the order table.
 
     Each micro-batch's files are parsed (header names bound, malformed lines
-    quarantined), collapsed per file and merged into the order-line table one
-    file at a time in report-id order, each merge a single commit; an ambiguous
-    file is rejected whole and logged. Quarantined lines are kept per epoch.
+    quarantined per epoch) and collapsed per file. A file's place in the merge
+    order is the creation time its report listing announced (files never
+    announced have no date and are not applied, like undated order reports).
+    The micro-batch's files are applied to the order-line table in that order
+    in one set-based pass and one commit; a file created before one already
+    decided is applied in its place by rebuilding from all staged files. The
+    end state does not depend on arrival order, stops or restarts.
     """
     state_root = _state(spark, state_root, "report_file_stream_ingest")
     source = source or table_path(data_dir, "report_files")
-    table = VersionedTable(spark, f"{state_root}/order_lines")
+    staged = VersionedTable(spark, f"{state_root}/staged")
     quarantine = VersionedTable(spark, f"{state_root}/quarantine")
-    rejected = VersionedTable(spark, f"{state_root}/rejected")
-    applied = VersionedTable(spark, f"{state_root}/applied")
-    empty = T.StructType([T.StructField(c, t) for c, t in [
-        ("order_id", T.StringType()), ("order_date", T.DateType()), ("ship_date", T.DateType()),
-        ("sku", T.StringType()), ("description", T.StringType()), ("quantity", T.LongType()),
-        ("batch", T.StringType()), ("best_before", T.DateType()), ("status", T.StringType())]])
+    table_root = f"{state_root}/order_lines"
+    listed = (fd.listing_items(read_table(spark, data_dir, "report_listings",
+                                          ["response_id", "run_id", "created_after", "status_code", "body"]))
+              .where(F.col("report_id").isNotNull())
+              .groupBy("report_id").agg(F.min(F.try_to_timestamp("created_at")).alias("created")))
+
+    def collapsed(rows: DataFrame) -> DataFrame:
+        lines = rows.withColumnRenamed("report_id", "report_path").withColumnRenamed("line_no", "row_no")
+        c = ol.collapse_duplicates(lines)
+        c = c.join(listed.withColumnRenamed("report_id", "report_path"), "report_path", "left")
+        order_key = F.concat_ws(" ", F.date_format("created", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), "report_path")
+        return c.select(order_key.alias("report_path"), *ol.LINE_COLUMNS,
+                        F.to_date("created").alias("report_date"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows, bad, failed = csv_reports.parse_lines(batch)
+        batch = batch.persist()   # parsed once for the quarantine, the stage and the merge
+        rows, bad, _ = csv_reports.parse_lines(batch)
         quarantine.commit(bad, part=_epoch(epoch_id))
-        done = {r["report_id"] for r in applied.read(T.StructType([T.StructField("report_id", T.StringType())]))
-                .collect()}
-        lines = rows.withColumnRenamed("report_id", "report_path").withColumn("row_no", F.col("line_no"))
-        collapsed = ol.collapse_duplicates(lines.drop("line_no")).cache()
-        ids = sorted(r["report_path"] for r in collapsed.select("report_path").distinct().collect())
-        for rid in ids:  # one merge per landed file, in report-id order
-            if rid in done:
-                continue
-            target = table.read(empty)
-            source_rows = collapsed.where(F.col("report_path") == rid)
-            try:
-                new = up.merge_report(target, source_rows).checkpoint()
-            except up.AmbiguousMergeError as err:
-                rejected.commit(spark.createDataFrame([(rid, str(err))], "report_id STRING, reason STRING"),
-                                part=rid)
-            else:
-                table.commit(new)
-            applied.commit(spark.createDataFrame([(rid,)], "report_id STRING"), part=rid)
-        collapsed.unpersist()
+        staged.commit(rows, part=_epoch(epoch_id))
+        new_rows = staged.read(parts=lambda name: name == _epoch(epoch_id))
+        apply_collapsed_reports(spark, collapsed(new_rows), table_root, null_safe,
+                                history=lambda: collapsed(staged.read()), one_commit=True)
+        batch.unpersist()
 
     run_until_caught_up(table_stream(spark, source, schema_of(spark, source), max_files), handle,
                         f"{state_root}/checkpoint")
-    return table.read(empty)
+    table = VersionedTable(spark, table_root)
+    return table.read() if table.exists() else spark.createDataFrame([], ol.LINE_SCHEMA_DDL)
 
 
 __all__ = ["inbound_feed_stream", "stock_stream_latest", "daily_sales_stream", "order_report_stream_upsert",

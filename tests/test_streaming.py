@@ -108,14 +108,16 @@ def test_daily_sales_stream_counts_copies_once(spark, sf001, workdir):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_report_file_stream_applies_each_file_once(spark, sf001, workdir):
+def test_report_file_stream_applies_each_file_once(spark, data_root, workdir):
+    from lotbook.operators import feeds as fd
     from lotbook.operators import order_lines as ol
     from lotbook.operators import upsert as up
     from lotbook.sources import csv_reports
+    sf001 = f"{data_root}/sf0.1"   # ten report files
     src = spark.read.parquet(f"{sf001}/report_files.parquet")
     ids = sorted(r[0] for r in src.select("report_id").collect())
     parts = []
-    for i, chunk in enumerate([ids[: len(ids) // 2], ids[len(ids) // 2:]]):
+    for i, chunk in enumerate([ids[len(ids) // 2:], ids[: len(ids) // 2]]):
         p = f"{workdir}/parts/part-{i:03d}"
         src.where(F.col("report_id").isin(chunk)).coalesce(1).write.parquet(p)
         parts.append(p)
@@ -125,14 +127,19 @@ def test_report_file_stream_applies_each_file_once(spark, sf001, workdir):
     feed_files(landing, parts, 2)
     got = streams.report_file_stream_ingest(spark, sf001, state, source=landing, max_files=1)
     again = streams.report_file_stream_ingest(spark, sf001, state, source=landing, max_files=1)
+    # expected: each announced file merged in creation order, one at a time
+    created = {}
+    for r in fd.listing_items(spark.read.parquet(f"{sf001}/report_listings.parquet")).collect():
+        if r.report_id is not None and r.created_at is not None:
+            created[r.report_id] = min(created.get(r.report_id, r.created_at), r.created_at)
     rows = csv_reports.parse_lines(src)[0].withColumnRenamed("report_id", "report_path")
-    collapsed = ol.collapse_duplicates(rows.drop("line_no"))
-    table = None
-    for rid in sorted(r[0] for r in collapsed.select("report_path").distinct().collect()):
+    collapsed = ol.collapse_duplicates(rows.withColumnRenamed("line_no", "row_no")).cache()
+    table = collapsed.select(*ol.LINE_COLUMNS).limit(0)
+    present = {r[0] for r in collapsed.select("report_path").distinct().collect()}
+    for rid in sorted((r for r in present if r in created), key=lambda r: (created[r], r)):
         source = collapsed.where(F.col("report_path") == rid).select(*ol.LINE_COLUMNS)
-        target = table if table is not None else source.limit(0)
         try:
-            table = up.merge_report(target, source).checkpoint()
+            table = up.merge_report(table, source).checkpoint()
         except up.AmbiguousMergeError:
             pass
     assert rows_of_spark(got) == rows_of_spark(table) == rows_of_spark(again)
