@@ -219,6 +219,39 @@ def batch_movements_weekly(spark: SparkSession, data_dir: str, marker: str = SEL
         sum_or_zero("rt").alias("sellable_returned"))
 
 
+def group_movements_weekly(spark: SparkSession, data_dir: str, marker: str = SELLABLE_MARKER) -> DataFrame:
+    """Per product group and week: units received, ordered and returned to sellable stock.
+
+    Each movement is routed with the routes of its own report kind, as the
+    three per-group reports do: receipts by their catalog name or SKU
+    (inbound routes), order lines at their latest report and not cancelled
+    (sales routes), sellable returns by description or SKU (returns routes).
+    Weeks start on Monday; rows without a date are dropped.
+    """
+    z = F.lit(None).cast("bigint")
+    routes = read_table(spark, data_dir, "routes")
+    cat = bounded_broadcast(_catalog(spark, data_dir).select(F.col("sku").alias("_c"), "product_name"))
+    inbound = (read_table(spark, data_dir, "inbound_lines", ["sku", "qty", "inbound_serial"])
+               .join(cat, F.col("sku") == F.col("_c"), "left")
+               .select("sku", F.coalesce("product_name", F.lit("")).alias("description"),
+                       serial_to_date("inbound_serial").alias("d"), F.col("qty").alias("rc"), z.alias("od"),
+                       z.alias("rt")))
+    ordered = _latest(spark, data_dir).where(_not_cancelled()).select(
+        "sku", "description", F.col("order_date").alias("d"), z.alias("rc"), F.col("quantity").alias("od"),
+        z.alias("rt"))
+    rets = read_table(spark, data_dir, "return_lines", ["sku", "description", "qty", "return_serial", "sellable"]).where(
+        F.col("sellable").contains(marker)).select(
+        "sku", F.coalesce("description", F.lit("")).alias("description"), serial_to_date("return_serial").alias("d"),
+        z.alias("rc"), z.alias("od"), F.col("qty").alias("rt"))
+    rows = (route(inbound, routes_for(routes, "inbound"))
+            .unionByName(route(ordered, routes_for(routes, "sales")))
+            .unionByName(route(rets, routes_for(routes, "returns")))
+            .where(F.col("d").isNotNull()))
+    return rows.groupBy("product_group", week_start("d").alias("week_start")).agg(
+        sum_or_zero("rc").alias("received"), sum_or_zero("od").alias("ordered"),
+        sum_or_zero("rt").alias("sellable_returned"))
+
+
 def _product_skus(spark, data_dir):
     """Catalog name -> sku, for mapping snapshot products (a small broadcast side)."""
     return bounded_broadcast(_catalog(spark, data_dir).select(F.col("product_name").alias("product"),
@@ -530,3 +563,17 @@ SELECT batch, min(rcv) AS first_received, max(rcv) AS last_received, min(ord) AS
   max(ord) AS last_ordered, min(snap) AS first_snapshot, max(snap) AS last_snapshot, min(bb) AS best_before,
   CAST(sum(traced) AS BIGINT) AS traced_lines
 FROM a WHERE batch IS NOT NULL GROUP BY batch"""
+
+GROUP_MOVEMENTS_WEEKLY_SQL = f"""WITH a AS (
+  SELECT 'inbound' AS kind, l.sku, coalesce(c.product_name, '') AS description, {serial('l.inbound_serial')} AS d,
+         l.qty AS rc, NULL::BIGINT AS od, NULL::BIGINT AS rt
+  FROM inbound_lines l LEFT JOIN catalog c ON c.sku = l.sku
+  UNION ALL SELECT 'sales', sku, description, order_date, NULL, quantity, NULL FROM {LATEST_STATE}
+    WHERE {_NOT_CANCELLED}
+  UNION ALL SELECT 'returns', sku, coalesce(description, ''), {serial('return_serial')}, NULL, NULL, qty
+    FROM return_lines WHERE contains(sellable, '{SELLABLE_MARKER}'))
+SELECT r.product_group, {week_monday('a.d')} AS week_start, {_SUM0.format('a.rc')} AS received,
+  {_SUM0.format('a.od')} AS ordered, {_SUM0.format('a.rt')} AS sellable_returned
+FROM a JOIN (SELECT DISTINCT report, product_group, match_on, match_value FROM routes) r
+  ON r.report = a.kind AND {_route_on('a')}
+WHERE a.d IS NOT NULL GROUP BY ALL"""
