@@ -67,3 +67,19 @@ def test_export_writes_every_group(spark, sf001, workdir):
     assert len([f for f in folders if f.startswith("report_path=")]) == manifest.select("report_path").distinct().count()
     assert sum(r.rows for r in rows) == report_jobs.sales_report(spark, sf001).count()
     assert empty is not None
+
+
+@pytest.mark.parametrize("kind", ["sales", "inbound", "returns"])
+def test_reexport_replaces_every_group(spark, sf001, workdir, kind):
+    from lotbook.sinks.tables import VersionedTable
+    root = f"{workdir}/{kind}"
+    report_jobs.export_report(spark, sf001, kind, root)
+    manifest = report_jobs.export_report(spark, sf001, kind, root).collect()
+    current = VersionedTable(spark, root).current_paths()
+    assert len(current) == 1
+    folders = {(r, g) for r in os.listdir(current[0]) if r.startswith("report_path=")
+               for g in os.listdir(f"{current[0]}/{r}") if g.startswith("product_group=")}
+    reports = {r.report_path for r in manifest}
+    assert len(folders) == len(manifest) == len(reports) * 14
+    rows = VersionedTable(spark, root).read()
+    assert rows.count() == sum(r.rows for r in manifest)
