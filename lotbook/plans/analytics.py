@@ -189,13 +189,14 @@ def returns_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
     rets = read_table(spark, data_dir, "return_lines",
                       ["report_path", "webshop_order_id", "sku", "lot_nr", "qty", "sellable"]).where(
         F.col("webshop_order_id").isNotNull())
+    # One pass over the order rows: the distinct (order, SKU) pairs, grouped per order, answer
+    # both checks (is the order known, and did it hold the SKU) with one join on the order id.
     raw = read_table(spark, data_dir, "order_report_lines", ["order_number", "sku"])
-    known_orders = raw.select(F.col("order_number").alias("_o")).distinct()
-    order_skus = raw.select(F.col("order_number").alias("_o2"), F.col("sku").alias("_s2")).distinct()
-    j = (rets.join(known_orders, F.col("webshop_order_id") == F.col("_o"), "left")
-         .join(order_skus, (F.col("webshop_order_id") == F.col("_o2")) & (F.col("sku") == F.col("_s2")), "left"))
+    skus_of = (raw.groupBy("order_number", "sku").agg(F.lit(1).alias("_one"))
+               .groupBy(F.col("order_number").alias("_o")).agg(F.collect_set("sku").alias("_skus")))
+    j = rets.join(skus_of, F.col("webshop_order_id") == F.col("_o"), "left")
     problem = (F.when(F.col("_o").isNull(), F.lit("unknown_order"))
-               .when(F.col("_o2").isNull(), F.lit("sku_not_in_order")))
+               .when(~F.array_contains(F.col("_skus"), F.col("sku")), F.lit("sku_not_in_order")))
     return (j.withColumn("problem", problem).where(F.col("problem").isNotNull())
             .select("report_path", "webshop_order_id", "sku", "lot_nr", "qty", "sellable", "problem"))
 
