@@ -39,3 +39,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
                if line.startswith("ReadSchema: struct<report_path")]
     assert schemas and {f.split(":")[0] for f in schemas[0].split(",")} == {
         "report_path", "row_no", "sku", "description", "batch", "quantity"}
+
+
+def test_upsert_plan_has_no_nested_loops(spark, sf001):
+    text = plan(spark, order_jobs.order_lines_upsert(spark, sf001))
+    assert not [f for f in FORBIDDEN if f in text]
+    assert "Window" in text and "BroadcastHashJoin" in text
