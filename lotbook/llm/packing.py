@@ -43,20 +43,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id:
     def cut(batches):
         encoder = Vocabulary(vocabulary)
         for batch in text_slices(batches):
-            ids, lengths = encoder.encode_texts(batch.column("text"))
-            ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4")
-            lengths = lengths + 1
-            pieces = -(-lengths // capacity)
-            row = np.repeat(np.arange(len(lengths)), pieces)
-            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            start = piece * capacity
-            length = np.minimum(lengths[row] - start, capacity)
-            ends = np.concatenate([[0], np.cumsum(length * 4)])
-            binary = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(row), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                 pa.array(length, pa.int64()), binary.cast(pa.binary())], names=["doc_id", "piece", "start", "length", "ids"])
+            for first, ids, lengths in encoder.encode_texts(batch.column("text")):
+                ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4")
+                lengths = lengths + 1
+                pieces = -(-lengths // capacity)
+                row = np.repeat(np.arange(len(lengths)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = piece * capacity
+                length = np.minimum(lengths[row] - start, capacity)
+                ends = np.concatenate([[0], np.cumsum(length * 4)]).astype(np.int32)
+                binary = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row + first)), pa.array(piece, pa.int32()),
+                     pa.array(start, pa.int64()), pa.array(length, pa.int64()), binary],
+                    names=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
 

@@ -10,16 +10,19 @@ from __future__ import annotations
 import os
 import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lotbook.llm.batches import ragged_take, split_words
+from lotbook.llm.batches import ragged_take, split_words, sum_per_text
 
 #: Words joined into one call of the library.
 WORDS_PER_CALL = 256
+#: Parts whose token ids are laid out at once.
+PARTS_AT_ONCE = 500_000
 
 
 class Vocabulary:
@@ -63,7 +66,7 @@ class Vocabulary:
             low, cut = pc.if_else(special, words, low), pc.and_not(cut, special)
         heads = pc.if_else(cut, stems, low).dictionary_encode()
         parts, tails = heads.dictionary.to_pylist(), {"": 0}
-        pairs = np.zeros((len(words), 2), np.int64)
+        pairs = np.zeros((len(words), 2), np.int32)
         pairs[:, 0] = heads.indices.to_numpy()
         pairs[cut.to_numpy(zero_copy_only=False), 1] = [
             tails.setdefault(word[len(stem):], len(tails))
@@ -96,12 +99,17 @@ class Vocabulary:
         lengths = np.array([len(f) for f in found], np.int64)
         return np.concatenate([np.array(f, np.int32) for f in found]), lengths
 
-    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in a row, and how many each text has."""
+    def encode_texts(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Groups of consecutive texts: the first one's number, their token ids in a row, how many each has."""
         parts, order, counts = self.distinct_parts(texts)
         ids, lengths = self.encode_parts(parts)
         starts = np.cumsum(lengths) - lengths
-        taken = lengths[order]
         ends = np.cumsum(counts)
-        running = np.concatenate([[0], np.cumsum(taken)])
-        return ids[ragged_take(starts[order], taken)], running[ends] - running[ends - counts]
+        first = 0
+        while first < len(counts):
+            used = ends[first - 1] if first else 0
+            stop = max(first + 1, int(np.searchsorted(ends, used + PARTS_AT_ONCE, side="right")))
+            own = order[used:ends[stop - 1]]
+            taken = lengths[own]
+            yield first, ids[ragged_take(starts[own], taken)], sum_per_text(taken, counts[first:stop])
+            first = stop
