@@ -1,16 +1,82 @@
 """From raw documents to training sequences, one stage after the other.
 
 Each stage takes ``(spark, docs, data_dir)``; what it returns is written as
-Parquet and read again as the next stage's documents.
+Parquet and read again as the next stage's documents. All but the last return
+the columns of their input. Stages that drop documents leave all others as
+they are; an empty table passes through every stage.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotbook.llm import decontamination, languages, packing, secrets, simhash
+from lotbook.llm.samples import held_out
 from lotbook.sinks.scratch import materialize
 
-STAGES: list = []
+ROW = "_row_key"
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents named by their id and text, so that rows repeating an id are judged apart."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    rejected = rejected.select(F.col("doc_id").alias(ROW)).distinct()
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text")).join(rejected, ROW, "left_anti").select(*docs.columns)
+
+
+def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents in no language: those without a text or a letter in it."""
+    vocabulary = _vocabulary("piece_bpe_32k.model")
+    found = languages.identify(_keyed(docs), vocabulary, *languages.learn(docs.where(~held_out()), vocabulary))
+    return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN))
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows that repeat an id are one document, and one of them stays. Rows
+    without an id can't be told apart and stay.
+    """
+    found = simhash.near_duplicates(docs)
+    kept = docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+
+
+def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return _without(docs, decontamination.find_leaks(_keyed(docs), benchmark))
+
+
+def no_live_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace credentials that look live; every document stays."""
+    return secrets.redact(docs, secrets.find_secrets(docs))
+
+
+def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of all documents, each piece with its sequence and offset there."""
+    return packing.pack(packing.token_pieces(docs, _vocabulary("word_bpe_49k.json")))
+
+
+STAGES = [
+    ("known_language", known_language),
+    ("one_of_each_group", one_of_each_group),
+    ("no_benchmark_items", no_benchmark_items),
+    ("no_live_secrets", no_live_secrets),
+    ("training_sequences", training_sequences),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; a single longer text is handled alone.
-TEXT_BYTES = 12 << 20
+TEXT_BYTES = 18 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
