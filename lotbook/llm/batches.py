@@ -7,9 +7,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 #: Text bytes handled at once; a single longer text is handled alone.
 TEXT_BYTES = 18 << 20
+#: Multiplier that spreads bits when hashes are combined.
+ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -50,3 +53,19 @@ def sum_per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     ends = np.cumsum(counts)
     running = np.concatenate([[0], np.cumsum(values)])
     return running[ends] - running[ends - counts]
+
+
+def word_hashes(words: pa.DictionaryArray) -> np.ndarray:
+    """64-bit hash of every word."""
+    return np.array([xxh64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)[words.indices.to_numpy()]
+
+
+def run_hashes(of_word: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of every ``length`` consecutive words of one text, all texts in a row."""
+    n = max(len(of_word) - length + 1, 0)
+    hashes = np.zeros(n, np.uint64)
+    for i in range(length):
+        hashes = (hashes ^ of_word[i:i + n]) * ODD
+        hashes ^= hashes >> np.uint64(32)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return hashes[owner[:n] == owner[length - 1:]] if n else hashes

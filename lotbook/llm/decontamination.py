@@ -20,9 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from lotbook.llm.batches import split_words, text_slices
+from lotbook.llm.batches import run_hashes, split_words, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 LEAKED_FROM = 0.8
@@ -30,7 +29,6 @@ LEAKED_FROM = 0.8
 SHORT = 32
 #: Benchmark items held by a task at once; more are searched for in several passes.
 ITEMS_AT_ONCE = 20_000
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(2**64 - 1)
 SCHEMA = "doc_id long, item_id long, shared int, containment double"
 
@@ -42,16 +40,8 @@ def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _shingle_hashes(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' shingles in a row, and how many each text has."""
-    coded = words.dictionary_encode()
-    of_word = np.array([xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)[coded.indices.to_numpy()]
-    n = max(len(of_word) - SHINGLE_WORDS + 1, 0)
-    hashes = np.zeros(n, np.uint64)
-    for i in range(SHINGLE_WORDS):
-        hashes = (hashes ^ of_word[i:i + n]) * _ODD
-        hashes ^= hashes >> np.uint64(32)
-    owner = np.repeat(np.arange(len(counts)), counts)
-    inside = owner[:n] == owner[SHINGLE_WORDS - 1:]
-    return hashes[inside], np.maximum(counts - SHINGLE_WORDS + 1, 0)
+    hashes = run_hashes(word_hashes(words.dictionary_encode()), counts, SHINGLE_WORDS)
+    return hashes, np.maximum(counts - SHINGLE_WORDS + 1, 0)
 
 
 def window_signatures(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
