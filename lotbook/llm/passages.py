@@ -5,8 +5,8 @@ bounded size. First, blocks exchange one short hash for each stretch of a text
 (the least among a phrase's shorter runs, which equal phrases share), so only
 phrases that may recur are looked at again. Those are then confirmed: each is
 traced to the smallest document that has it. At last every block compiles its
-recurring phrases into Aho-Corasick automata and streams all its documents
-through them to find every occurrence.
+recurring phrases, joined to passages, into Aho-Corasick automata and streams
+all its documents through them to find every occurrence.
 
 What blocks exchange is summed up per block, so a passage in very many
 documents is no larger a group than there are blocks.
@@ -21,14 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotbook.llm.batches import run_hashes, split_words, word_hashes
+from lotbook.llm.batches import ragged_take, run_hashes, split_words, word_hashes
 
 PHRASE_WORDS = 13
 #: Words of the shorter runs of which the one with the least hash stands for a phrase.
 ANCHOR_WORDS = 5
 BLOCK_BYTES = 8 << 20
-#: Phrases in one automaton; a block with more has several.
-PHRASES_EACH = 50_000
+#: Passages in one automaton; a block with more has several.
+PASSAGES_EACH = 20_000
 #: Stands for a missing doc_id: no document comes later.
 NO_ID = 2**63 - 1
 
@@ -89,38 +89,65 @@ def _as_text(codes: np.ndarray) -> str:
     return (codes + np.where(codes >= 0xD800, 0x800, 0)).astype("<u4").tobytes().decode("utf-32-le")
 
 
-def find_phrases(codes: np.ndarray, counts: np.ndarray, places: np.ndarray, first: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Which words are covered by a phrase that a smaller document has.
+def join_phrases(phrases: np.ndarray, owner: np.ndarray, known: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Passages of a block: where one occurs, its words, and the smallest document that has it.
 
-    The phrases start at ``places`` of ``codes``; ``first`` is the smallest
-    document with each.
+    ``phrases`` are those of all documents (``owner``) in a row; ``known`` are
+    the recurring ones, in ascending order, with ``first`` the smallest document
+    of each. Phrases that follow each other wherever they occur in the block
+    make one passage, so that passages are few and cover the same words.
+    """
+    distinct, at, group, uses = np.unique(phrases, return_index=True, return_inverse=True, return_counts=True)
+    own = np.searchsorted(distinct, known)
+    recurring, source = np.zeros(len(distinct), bool), np.zeros(len(distinct), np.int64)
+    recurring[own], source[own] = True, first
+    after = np.where(np.append(owner[1:] == owner[:-1], False), np.append(group[1:], -1), -1)
+    least, most = np.full(len(distinct), len(distinct)), np.full(len(distinct), -1)
+    np.minimum.at(least, group, after)
+    np.maximum.at(most, group, after)
+    joined = recurring & (least == most) & (least >= 0)
+    joined &= recurring[least] & (uses[least] == uses) & (source[least] == source)
+    begins = recurring.copy()
+    begins[least[joined]] = False
+    order = own[np.argsort(at[own])]  # phrases of a passage first occur one after the other
+    begin = np.flatnonzero(begins[order])
+    lengths = np.diff(begin, append=len(order)) + PHRASE_WORDS - 1
+    return at[order[begin]], lengths, source[order[begin]]
+
+
+def find_passages(codes: np.ndarray, counts: np.ndarray, places: np.ndarray, lengths: np.ndarray, first: np.ndarray,
+                  doc_ids: np.ndarray) -> np.ndarray:
+    """Which words are covered by a passage that a smaller document has.
+
+    The passages start at ``places`` of ``codes`` and have ``lengths`` words;
+    ``first`` is the smallest document with each.
     """
     changes = np.zeros(len(codes) + 1, np.int64)
     ends = np.cumsum(counts)
-    for part in range(0, len(places), PHRASES_EACH):
-        patterns = codes[places[part:part + PHRASES_EACH, None] + np.arange(PHRASE_WORDS)]
+    for part in range(0, len(places), PASSAGES_EACH):
+        sizes = lengths[part:part + PASSAGES_EACH]
+        patterns = codes[ragged_take(places[part:part + PASSAGES_EACH], sizes)]
         known, numbered = np.unique(patterns, return_inverse=True)
-        letters = np.zeros(int(codes.max()) + 1, np.int64)  # 0: in no phrase
+        letters = np.zeros(int(codes.max()) + 1, np.int64)  # 0: in no passage
         letters[known] = np.arange(1, len(known) + 1)
-        automaton = ahocorasick.Automaton()
-        keys = _as_text(numbered.ravel() + 1)
-        for i, document in enumerate(first[part:part + PHRASES_EACH].tolist()):
-            automaton.add_word(keys[i * PHRASE_WORDS:(i + 1) * PHRASE_WORDS], document)
+        automaton, keys, at = ahocorasick.Automaton(), _as_text(numbered + 1), 0
+        for size, document in zip(sizes.tolist(), first[part:part + PASSAGES_EACH].tolist()):
+            automaton.add_word(keys[at:at + size], (size, document))
+            at += size
         automaton.make_automaton()
         text = _as_text(letters[codes])
         for start, end, doc_id in zip((ends - counts).tolist(), ends.tolist(), doc_ids.tolist()):
-            found = [at for at, document in automaton.iter(text, start, end) if document < doc_id]
-            np.add.at(changes, np.array(found, np.int64) - PHRASE_WORDS + 1, 1)
-            np.subtract.at(changes, np.array(found, np.int64) + 1, 1)
+            for last, (size, document) in automaton.iter(text[start:end]):
+                if document < doc_id:
+                    changes[start + last + 1 - size] += 1
+                    changes[start + last + 1] -= 1
     return np.cumsum(changes[:-1]) > 0
 
 
 def _cut(table: pa.Table, confirmed: pa.Table) -> pa.Table:
-    block = _Block(table)
-    phrases, at = np.unique(block.phrases(), return_index=True)
-    wanted = confirmed["phrase"].to_numpy()
-    places = block.place[at[np.searchsorted(phrases, wanted)]] if len(wanted) else np.zeros(0, np.int64)
-    removed = find_phrases(block.codes, block.counts, places, confirmed["first"].to_numpy(), block.doc_ids)
+    block, confirmed = _Block(table), confirmed.sort_by("phrase")
+    starts, lengths, first = join_phrases(block.phrases(), block.owner, confirmed["phrase"].to_numpy(), confirmed["first"].to_numpy())
+    removed = find_passages(block.codes, block.counts, block.place[starts], lengths, first, block.doc_ids)
     running = np.concatenate([[0], np.cumsum(removed)])
     ends = np.cumsum(block.counts)
     kept = block.words.take(pa.array(block.codes[~removed])).to_pylist()

@@ -55,7 +55,7 @@ def test_several_automata_find_the_same(monkeypatch):
     rng = np.random.default_rng(1)
     codes, counts, doc_ids = rng.integers(0, 3, 4000), np.array([1500, 0, 2500]), np.array([7, 8, 9])
     places = np.unique(rng.integers(0, 1400, 300))
-    first = rng.integers(5, 10, len(places))
-    whole = passages.find_phrases(codes, counts, places, first, doc_ids)
-    monkeypatch.setattr(passages, "PHRASES_EACH", 40)
-    assert whole.any() and (passages.find_phrases(codes, counts, places, first, doc_ids) == whole).all()
+    lengths, first = rng.integers(13, 30, len(places)), rng.integers(5, 10, len(places))
+    whole = passages.find_passages(codes, counts, places, lengths, first, doc_ids)
+    monkeypatch.setattr(passages, "PASSAGES_EACH", 40)
+    assert whole.any() and (passages.find_passages(codes, counts, places, lengths, first, doc_ids) == whole).all()
