@@ -37,8 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Links ``(a, b)`` -> ``(node, component)``, component = smallest node reachable.
 
     Links may repeat, point either way or join a node to itself; links with a
-    NULL end are ignored. Nodes without a link to another node, and an empty
-    input, give no rows: such a node is its own component.
+    NULL end are ignored. A component's smallest node has no row, nor has a node
+    without a link to another: each is its own component.
     """
     a, b = links.columns
     links = materialize(links.where(F.col(a) != F.col(b))

@@ -1,13 +1,7 @@
 """Recipient households: emails linked through shared delivery addresses.
 
 Two recipients are linked when they share an address; households are the
-connected components of that bipartite graph. Components are found by
-min-label propagation on DataFrames: every address takes the smallest label of
-its recipients and every recipient the smallest label of its addresses, until
-nothing changes. Each round is two partial aggregates and two joins; the
-lineage is cut with ``checkpoint()`` every few rounds so a lost executor does
-not replay the whole iteration. The number of rounds grows with the longest
-chain, not with the data volume.
+connected components under that link, however long the chain.
 """
 
 from __future__ import annotations
@@ -15,35 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
-
-
-def connected_labels(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
-    """``edges`` (node, hub) -> (node, label): label = smallest node of its component."""
-    edges = edges.select("node", "hub").distinct().cache()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).cache()
-    for i in range(max_rounds):
-        hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hl"))
-        proposed = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hl").alias("nl"))
-        new = (labels.join(proposed, "node", "left")
-               .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            edges.unpersist()
-            return labels
-    raise RuntimeError("household labels did not converge")
+from lotbook.operators.components import connected_components
 
 
 def households(recipient_addresses: DataFrame) -> DataFrame:
     """``(recipient, address)`` pairs -> one row per recipient with its household,
     the number of recipients and of distinct addresses in it."""
     pairs = recipient_addresses.select("recipient", "address").distinct()
-    labels = connected_labels(pairs.select(F.col("recipient").alias("node"),
-                                           F.col("address").alias("hub")))
+    # Linking everyone to the smallest recipient at an address joins them without a row per pair.
+    links = pairs.join(pairs.groupBy("address").agg(F.min("recipient").alias("least")), "address").select("recipient", "least")
+    linked = connected_components(links)
+    nodes = pairs.select(F.col("recipient").alias("node")).distinct()
+    labels = nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     labelled = pairs.join(labels.withColumnRenamed("node", "recipient"), "recipient")
     sizes = labelled.groupBy("label").agg(F.countDistinct("recipient").alias("size"),
                                           F.countDistinct("address").alias("addresses"))

@@ -24,11 +24,8 @@ def routes_for(routes: DataFrame, report: str) -> DataFrame:
 
 
 def group_names(routes_kind: DataFrame) -> list[str]:
-    """Product group names of one kind (a fixed handful, checked before use)."""
-    names = routes_kind.select("product_group").distinct().limit(10_001).collect()
-    if len(names) > 10_000:
-        raise ValueError("more product groups than an export can list")
-    return sorted(r["product_group"] for r in names)
+    """Product group names of one kind."""
+    return sorted(r["product_group"] for r in routes_kind.select("product_group").distinct().collect())
 
 
 def route(df: DataFrame, routes_kind: DataFrame, description: str = "description",
@@ -49,8 +46,7 @@ def route(df: DataFrame, routes_kind: DataFrame, description: str = "description
 def unrouted(df: DataFrame, routes_kind: DataFrame, description: str = "description",
              sku: str = "sku") -> DataFrame:
     """Rows that match no route of the kind (broadcast anti joins)."""
-    r = bounded_broadcast(routes_kind.select("match_on", "match_value"))
-    by_desc = r.where(F.col("match_on") == "description").select(F.col("match_value").alias("_d"))
-    by_sku = r.where(F.col("match_on") == "sku").select(F.col("match_value").alias("_s"))
-    out = df.join(F.broadcast(by_desc), F.col(description) == F.col("_d"), "left_anti")
-    return out.join(F.broadcast(by_sku), F.col(sku) == F.col("_s"), "left_anti")
+    by_desc = routes_kind.where(F.col("match_on") == "description").select(F.col("match_value").alias("_d"))
+    by_sku = routes_kind.where(F.col("match_on") == "sku").select(F.col("match_value").alias("_s"))
+    out = df.join(bounded_broadcast(by_desc), F.col(description) == F.col("_d"), "left_anti")
+    return out.join(bounded_broadcast(by_sku), F.col(sku) == F.col("_s"), "left_anti")

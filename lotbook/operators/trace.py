@@ -27,10 +27,11 @@ TRACE_COLUMNS = ["order_id"] + [a for a, _ in ADDRESS] + [
 def flatten_orders(order_documents: DataFrame) -> DataFrame:
     """One flat row per successful order document; values stay text as given."""
     doc = F.from_json("body", ORDER_DOCUMENT_SCHEMA)
-    d = ok_objects(order_documents).select("response_id", "run_id",
+    carried = [c for c in order_documents.columns if c == "pair_rank"]
+    d = ok_objects(order_documents).select("response_id", "run_id", *carried,
                                            F.col("order_id").alias("requested_id"), doc.alias("d"))
     addr = "d.ConsumerDetails.DeliveryAddress"
-    return d.select("response_id", "run_id", "requested_id",
+    return d.select("response_id", "run_id", "requested_id", *carried,
                     F.col("d.WebshopOrderId").alias("order_id"),
                     *[F.col(f"{addr}.{src}").alias(name) for name, src in ADDRESS],
                     F.col("d.Received").alias("received"), F.col("d.Shipped").alias("shipped"))
@@ -54,7 +55,8 @@ def explode_batch_lines(batch_documents: DataFrame) -> DataFrame:
 
 
 def _ranked(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("run_id", "requested_id").orderBy("response_id")
+    """Number the responses to each request, failed ones included."""
+    w = Window.partitionBy("run_id", "order_id").orderBy("response_id")
     return df.withColumn("pair_rank", F.row_number().over(w))
 
 
@@ -62,13 +64,16 @@ def batch_trace(order_documents: DataFrame, batch_documents: DataFrame, catalog:
                 keep_run: bool = False) -> DataFrame:
     """Trace lines (17 columns) for catalog SKUs, from paired order and batch documents.
 
-    With ``keep_run`` the harvest run id is kept as a leading column.
+    The n-th order response and the n-th batch response to a request belong
+    together, so a failed one takes its partner with it. Bodies without a field
+    give nothing. With ``keep_run`` the harvest run id is kept as a leading column.
     """
-    orders = _ranked(flatten_orders(order_documents))
+    filled = ~F.col("body").rlike(r"^\s*\{\s*\}\s*$")
+    orders = flatten_orders(_ranked(order_documents).where(filled))
     # Rank the documents, then explode them: the lines keep their pair rank
     # without a join back, and both sides stay partitioned by run and order id.
-    lines = _lines_of(_ranked(ok_objects(batch_documents).select(
-        "response_id", "run_id", F.col("order_id").alias("requested_id"), "body")))
+    lines = _lines_of(ok_objects(_ranked(batch_documents)).select(
+        "response_id", "run_id", F.col("order_id").alias("requested_id"), "pair_rank", "body"))
     cat = bounded_broadcast(catalog.select(F.col("sku").alias("_c_sku"), "product_name"))
     known = lines.join(cat, F.col("sku") == F.col("_c_sku"), "inner")
     paired = known.drop("response_id").join(orders.drop("response_id"),

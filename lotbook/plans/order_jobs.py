@@ -16,6 +16,7 @@ from lotbook.operators import order_lines as ol
 from lotbook.operators import upsert as up
 from lotbook.plans.sql_fragments import (COLLAPSED, DISTINCT_ORDER_ROWS, LATEST_STATE, NORMALIZED, path_date,
                                          serial)
+from lotbook.sinks.scratch import materialize
 from lotbook.sinks.tables import VersionedTable
 from lotbook.sources.tables import read_table
 
@@ -130,6 +131,8 @@ def _upsert(spark, data_dir, null_safe, table_root, log_root):
     collapsed = collapsed_with_dates(spark, data_dir)
     table, decisions = up.upsert_history(collapsed, null_safe)
     if table_root is None:
+        table = materialize(table, "order-lines")
+        up.release(collapsed)
         return table
     VersionedTable(spark, table_root).commit(table)
     if log_root is not None:
@@ -204,8 +207,9 @@ def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_ro
         result, decisions = up.upsert_history(every, null_safe)
         log = decisions.where("applied").select("report_path", "report_date")
         table.commit(result, extra={"_log": log})
+        # Every decided report is named, so one that is applied now leaves the log of rejected ones.
         rejected.commit_parts(decisions.where("not applied").select("report_path", "report_date", "reason"),
-                              "report_path")
+                              "report_path", parts=decisions.select("report_path"))
         up.release(every)
         candidates.unpersist()
         return table.read()
@@ -214,7 +218,8 @@ def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_ro
             F.lit(_BASE_REPORT).alias("report_path"), *ol.LINE_COLUMNS, F.lit(_BASE_DATE).cast("date").alias("report_date"))
         todo = candidates.join(spark.createDataFrame([(p,) for _, p in pending], "report_path STRING"),
                                "report_path", "left_semi")
-        result, decisions = up.upsert_history(base.unionByName(todo.select(*base.columns)), null_safe)
+        history = base.unionByName(todo.select(*base.columns))
+        result, decisions = up.upsert_history(history, null_safe)
         decisions = decisions.where(F.col("report_path") != _BASE_REPORT).cache()
         done = [(r["report_date"], r["report_path"]) for r in decisions.where("applied").collect()]
         log = spark.createDataFrame(applied + done, "report_date DATE, report_path STRING")
@@ -222,6 +227,8 @@ def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_ro
         for r in decisions.where("not applied").collect():
             rejected.commit(spark.createDataFrame([(r["report_path"], r["report_date"], r["reason"])],
                                                   REJECTED_LOG), part=r["report_path"])
+        decisions.unpersist()
+        up.release(history)
         candidates.unpersist()
         return table.read()
     for day, path in pending:  # one staged merge and commit per report, in date order
@@ -255,7 +262,10 @@ _LINE_TYPES = [("order_id", "STRING"), ("order_date", "DATE"), ("ship_date", "DA
 
 def upsert_decisions(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     """Per dated report: applied or rejected, and why."""
-    return up.upsert_history(collapsed_with_dates(spark, data_dir), null_safe)[1]
+    collapsed = collapsed_with_dates(spark, data_dir)
+    decisions = materialize(up.upsert_history(collapsed, null_safe)[1], "upsert-decisions")
+    up.release(collapsed)
+    return decisions
 
 
 # The jobs above restated in plain SQL (DuckDB over the landed tables); the tests compare them.

@@ -135,10 +135,11 @@ SELECT response_id, run_id, order_id, CAST(i AS INTEGER) AS line_no,
   json_extract_string(body, '$.BatchLines[' || i || '].BatchContent.BestBefore') AS best_before
 FROM l"""
 
-BATCH_TRACE_SQL = f"""WITH o AS (SELECT *, row_number() OVER (PARTITION BY run_id, requested_id ORDER BY response_id) AS rk
-          FROM ({FLATTEN_ORDER_DOCUMENTS_SQL})),
+BATCH_TRACE_SQL = f"""WITH o AS (SELECT f.*, r.rk FROM ({FLATTEN_ORDER_DOCUMENTS_SQL}) f
+  JOIN (SELECT response_id, body, row_number() OVER (PARTITION BY run_id, order_id ORDER BY response_id) AS rk
+        FROM order_documents) r ON r.response_id = f.response_id AND NOT regexp_full_match(r.body, '\\s*\\{{\\s*\\}}\\s*')),
 b AS (SELECT response_id, row_number() OVER (PARTITION BY run_id, order_id ORDER BY response_id) AS rk
-      FROM batch_documents WHERE {_OK_OBJECT}),
+      FROM batch_documents),
 l AS (SELECT e.*, b.rk FROM ({EXPLODE_BATCH_LINES_SQL}) e JOIN b USING (response_id))
 SELECT o.order_id, {', '.join('o.' + name for name, _ in tr.ADDRESS)}, o.received AS ordered, o.shipped,
   l.sku, l.quantity, l.batch_title, l.best_before AS batch_bestbeforedate, c.product_name

@@ -41,12 +41,13 @@ def export_groups(rows: DataFrame, manifest: DataFrame, root: str, sort_keys) ->
     table = VersionedTable(spark, root)
     ordered = (rows.repartition("report_path", "product_group")
                .sortWithinPartitions("report_path", "product_group", *sort_keys))
-    path = table.commit(ordered, partition_by=["report_path", "product_group"])
-    manifest.write.mode("errorifexists").parquet(f"{path}/_manifest")
-    empty = manifest.where(F.col("rows") == 0).select("report_path", "product_group")
-    # Metadata only: one small marker per empty group (groups x report files).
-    for r in empty.toLocalIterator():
-        folder = f"{path}/report_path={_escape(r['report_path'])}/product_group={_escape(r['product_group'])}"
-        make_dirs(spark, folder)
-        write_text(spark, f"{folder}/_EMPTY", "")
-    return path
+
+    def mark_empty_groups(path: str) -> None:
+        # Metadata only: one small marker per empty group (groups x report files).
+        for r in manifest.where(F.col("rows") == 0).select("report_path", "product_group").toLocalIterator():
+            folder = f"{path}/report_path={_escape(r['report_path'])}/product_group={_escape(r['product_group'])}"
+            make_dirs(spark, folder)
+            write_text(spark, f"{folder}/_EMPTY", "")
+
+    return table.commit(ordered, partition_by=["report_path", "product_group"], extra={"_manifest": manifest},
+                        finish=mark_empty_groups)

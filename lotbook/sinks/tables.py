@@ -1,7 +1,7 @@
 """Table sinks with atomic replacement.
 
 A table lives in a root folder. Each write goes to a fresh version folder and
-becomes visible only when a small pointer file naming it is created, so a
+becomes visible only when a small pointer file naming it is renamed into place, so a
 failed job leaves the previous version in place and readers never see half a
 write. Nothing is deleted: superseded versions stay until a retention job
 removes them. A table may also be split into parts (for example one per
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create ``folder/name`` in one step: written under a hidden name, then renamed."""
+    hidden = f"{folder}/_{uuid.uuid4().hex}"
+    write_text(spark, hidden, text)
+    source, fs = _fs(spark, hidden)
+    if not fs.rename(source, _fs(spark, f"{folder}/{name}")[0]):
+        raise OSError(f"could not publish {folder}/{name}")
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     p, fs = _fs(spark, path)
     fs.mkdirs(p)
@@ -73,7 +83,7 @@ def new_version_id() -> str:
 
 
 def _part_name(part) -> str:
-    return WHOLE if part is None else str(part).replace("/", "%2F")
+    return WHOLE if part is None else _escape(part)
 
 
 class VersionedTable:
@@ -86,12 +96,13 @@ class VersionedTable:
     def _pointer_dir(self, part) -> str:
         return f"{self.root}/_pointers/{_part_name(part)}"
 
-    def commit(self, df: DataFrame, part=None, partition_by=None, extra: dict | None = None) -> str:
+    def commit(self, df: DataFrame, part=None, partition_by=None, extra: dict | None = None, finish=None) -> str:
         """Write ``df`` as the new content of the table (or of ``part``).
 
         ``extra`` maps names starting with ``_`` to small DataFrames stored in
         the same version (hidden from readers of the data) and made current by
         the same pointer, for example the log of what the version contains.
+        ``finish(path)`` may add to the version before it becomes current.
         """
         version = new_version_id()
         path = f"{self.root}/data/{_part_name(part)}/{version}"
@@ -103,8 +114,10 @@ class VersionedTable:
             if not name.startswith("_"):
                 raise ValueError("side tables of a version must start with '_'")
             side.write.mode("errorifexists").parquet(f"{path}/{name}")
+        if finish:
+            finish(path)
         make_dirs(self.spark, self._pointer_dir(part))
-        write_text(self.spark, f"{self._pointer_dir(part)}/{version}", path)
+        publish_text(self.spark, self._pointer_dir(part), version, path)
         return path
 
     def commit_parts(self, df: DataFrame, part_col: str, parts: DataFrame | None = None) -> str:
@@ -126,7 +139,7 @@ class VersionedTable:
             if not fs.exists(p):
                 self.spark.createDataFrame([], df.schema).write.parquet(folder)
             make_dirs(self.spark, self._pointer_dir(part))
-            write_text(self.spark, f"{self._pointer_dir(part)}/{version}", folder)
+            publish_text(self.spark, self._pointer_dir(part), version, folder)
         return path
 
     def current_paths(self, parts=None) -> list[str]:
@@ -134,9 +147,9 @@ class VersionedTable:
         name ``parts`` accepts)."""
         paths = []
         for part in list_names(self.spark, f"{self.root}/_pointers"):
-            if parts is not None and not parts(part.replace("%2F", "/")):
+            if parts is not None and not parts(unquote(part)):
                 continue
-            versions = list_names(self.spark, f"{self.root}/_pointers/{part}")
+            versions = [v for v in list_names(self.spark, f"{self.root}/_pointers/{part}") if not v.startswith("_")]
             if versions:
                 paths.append(read_text(self.spark, f"{self.root}/_pointers/{part}/{versions[-1]}"))
         return paths

@@ -14,11 +14,11 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -81,34 +81,42 @@ def sheet_rows(content: bytes):
                 el.clear()
 
 
-def _decoder(columns):
-    def decode(batches):
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                header = None
-                for row_no, cells in sheet_rows(bytes(content)):
-                    if header is None:
-                        header = {name: i for i, name in cells.items() if name is not None}
-                        positions = [header.get(c) for c in columns]
-                        continue
-                    values = [cells.get(i) if i is not None else None for i in positions]
-                    if all(v is None for v in values):
-                        continue
-                    out.append([path, row_no, None in positions] + values)
-            yield pd.DataFrame(out, columns=["path", "row_no", "_missing_column"] + list(columns))
-    return decode
-
-
-def read_workbooks(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Rows of the first sheet of every workbook under ``path`` (a folder or glob).
-
-    Output: ``path``, ``row_no`` (sheet row, header is row 1) and one text
-    column per requested header name; a file lacking one of them is reported
-    by ``_missing_column`` on each of its rows.
+ROWS_AT_ONCE = 5000
+CELLS = "array<struct<header:string,value:string>>"
+
+
+def workbook_rows(workbooks: DataFrame) -> DataFrame:
+    """Rows of each workbook's first sheet, every filled cell named by its column header.
+
+    ``workbooks`` has ``path`` and ``content``; ``row_no`` is the sheet's own
+    row number (header 1). Blank rows and cells without a header are left out.
+    A workbook without readable content gives one row with ``row_no`` NULL and
+    the reason in ``unreadable``.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("row_no", T.LongType()),
-                           T.StructField("_missing_column", T.BooleanType())]
-                          + [T.StructField(c, T.StringType()) for c in columns])
-    return files.mapInPandas(_decoder(list(columns)), schema)
+    def decode(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows, header, reason = [], {}, None
+                try:
+                    if content is None:
+                        raise ValueError("no content")
+                    for position, (number, cells) in enumerate(sheet_rows(bytes(content)), 1):
+                        number = number or position
+                        if number == 1:
+                            header = {i: name for i, name in cells.items() if name}
+                            continue
+                        named = [{"header": header[i], "value": cells[i]} for i in sorted(cells) if header.get(i) and cells[i]]
+                        if named:
+                            rows.append((path, number, named, None))
+                except (ValueError, KeyError, IndexError, AttributeError, EOFError, zlib.error, zipfile.BadZipFile,
+                        ElementTree.ParseError) as error:
+                    rows = [(path, None, None, f"{type(error).__name__}: {error}")]
+                for start in range(0, len(rows), ROWS_AT_ONCE):
+                    yield pd.DataFrame(rows[start:start + ROWS_AT_ONCE], columns=["path", "row_no", "cells", "unreadable"]).astype({"row_no": "Int64"})
+
+    return workbooks.select("path", "content").mapInPandas(decode, f"path string, row_no long, cells {CELLS}, unreadable string")
+
+
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """``workbook_rows`` of every file below ``path`` (a folder or glob)."""
+    return workbook_rows(spark.read.format("binaryFile").load(path))

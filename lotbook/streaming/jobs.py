@@ -187,7 +187,7 @@ def trace_stream_append(spark: SparkSession, data_dir: str, state_root: str | No
                         max_files: int | None = None) -> DataFrame:
     """Traceability lines appended exactly once as order and batch responses land.
 
-    Successful responses are staged per run and epoch; an epoch reads back only
+    Responses are staged per run and epoch; an epoch reads back only
     the staged responses of the runs it touches. A pair (n-th order response,
     n-th batch response of a run and order id) is complete in the epoch that
     lands its second side; only pairs with a side in the current epoch are
@@ -208,15 +208,14 @@ def trace_stream_append(spark: SparkSession, data_dir: str, state_root: str | No
         F.lit("batch").alias("endpoint"), *cols)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        ok = tr.ok_objects(batch).persist()
+        landed = batch.persist()
         # Staged per run and epoch, so an epoch reads back only the runs it touches.
-        runs = sorted(r["run_id"] for r in ok.select("run_id").distinct().collect())
-        for run in runs:
-            stage.commit(ok.where(F.col("run_id") == run), part=f"{run}|{_epoch(epoch_id)}")
-        keys = ok.select("run_id", "order_id").distinct()
+        runs = {r["run_id"] for r in landed.select("run_id").distinct().collect()}
+        stage.commit_parts(landed.withColumn("_stage", F.concat("run_id", F.lit(f"|{_epoch(epoch_id)}"))), "_stage")
+        keys = landed.select("run_id", "order_id").distinct()
         staged = (stage.read(RESPONSE, parts=lambda name: name.rsplit("|", 1)[0] in runs)
                   .join(keys, ["run_id", "order_id"], "left_semi"))
-        current = ok.select(F.col("response_id").alias("_cur"), F.col("endpoint").alias("_ep"))
+        current = landed.select(F.col("response_id").alias("_cur"), F.col("endpoint").alias("_ep"))
         w = Window.partitionBy("endpoint", "run_id", "order_id").orderBy("response_id")
         ranked = staged.withColumn("_rank", F.row_number().over(w))
         fresh = ranked.join(current, (F.col("response_id") == F.col("_cur")) & (F.col("endpoint") == F.col("_ep")),
@@ -234,7 +233,7 @@ def trace_stream_append(spark: SparkSession, data_dir: str, state_root: str | No
                                b_docs.where(F.col("endpoint") == "batch").drop("endpoint", "_rank", "_new"),
                                catalog)
         trace.commit(lines, part=_epoch(epoch_id))
-        ok.unpersist()
+        landed.unpersist()
 
     run_until_caught_up(orders.unionByName(batches), handle, f"{state_root}/checkpoint")
     schema = T.StructType([T.StructField(c, T.LongType() if c == "quantity" else T.StringType())
@@ -244,6 +243,9 @@ def trace_stream_append(spark: SparkSession, data_dir: str, state_root: str | No
 
 # ---------------------------------------------------------------- report files
 
+# The date of a report file that names no order date.
+FIRST_DAY = "1899-12-30"
+
 def report_file_stream_ingest(spark: SparkSession, data_dir: str, state_root: str | None = None,
                               source: str | None = None, max_files: int | None = None,
                               null_safe: bool = False) -> DataFrame:
@@ -251,10 +253,10 @@ def report_file_stream_ingest(spark: SparkSession, data_dir: str, state_root: st
 
     Each micro-batch's files are parsed (header names bound, malformed lines
     quarantined per epoch) and collapsed per file. A file's place in the merge
-    order is the creation time its report listing announced (files never
-    announced have no date and are not applied, like undated order reports).
+    order is its latest order date, then its id, so it needs no listing; a file
+    without any order date comes before all others.
     The micro-batch's files are applied to the order-line table in that order
-    in one set-based pass and one commit; a file created before one already
+    in one set-based pass and one commit; a file that belongs before one already
     decided is applied in its place by rebuilding from all staged files. The
     end state does not depend on arrival order, stops or restarts.
     """
@@ -263,18 +265,12 @@ def report_file_stream_ingest(spark: SparkSession, data_dir: str, state_root: st
     staged = VersionedTable(spark, f"{state_root}/staged")
     quarantine = VersionedTable(spark, f"{state_root}/quarantine")
     table_root = f"{state_root}/order_lines"
-    listed = (fd.listing_items(read_table(spark, data_dir, "report_listings",
-                                          ["response_id", "run_id", "created_after", "status_code", "body"]))
-              .where(F.col("report_id").isNotNull())
-              .groupBy("report_id").agg(F.min(F.try_to_timestamp("created_at")).alias("created")))
 
     def collapsed(rows: DataFrame) -> DataFrame:
         lines = rows.withColumnRenamed("report_id", "report_path").withColumnRenamed("line_no", "row_no")
         c = ol.collapse_duplicates(lines)
-        c = c.join(listed.withColumnRenamed("report_id", "report_path"), "report_path", "left")
-        order_key = F.concat_ws(" ", F.date_format("created", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), "report_path")
-        return c.select(order_key.alias("report_path"), *ol.LINE_COLUMNS,
-                        F.to_date("created").alias("report_date"))
+        dated = c.groupBy("report_path").agg(F.coalesce(F.max("order_date"), F.lit(FIRST_DAY).cast("date")).alias("report_date"))
+        return c.join(dated, "report_path").select("report_path", *ol.LINE_COLUMNS, "report_date")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()   # parsed once for the quarantine, the stage and the merge

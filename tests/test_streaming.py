@@ -109,7 +109,6 @@ def test_daily_sales_stream_counts_copies_once(spark, sf001, workdir):
 
 
 def test_report_file_stream_applies_each_file_once(spark, data_root, workdir):
-    from lotbook.operators import feeds as fd
     from lotbook.operators import order_lines as ol
     from lotbook.operators import upsert as up
     from lotbook.sources import csv_reports
@@ -127,16 +126,13 @@ def test_report_file_stream_applies_each_file_once(spark, data_root, workdir):
     feed_files(landing, parts, 2)
     got = streams.report_file_stream_ingest(spark, sf001, state, source=landing, max_files=1)
     again = streams.report_file_stream_ingest(spark, sf001, state, source=landing, max_files=1)
-    # expected: each announced file merged in creation order, one at a time
-    created = {}
-    for r in fd.listing_items(spark.read.parquet(f"{sf001}/report_listings.parquet")).collect():
-        if r.report_id is not None and r.created_at is not None:
-            created[r.report_id] = min(created.get(r.report_id, r.created_at), r.created_at)
+    # expected: every file merged in order of its latest order date, one at a time
     rows = csv_reports.parse_lines(src)[0].withColumnRenamed("report_id", "report_path")
     collapsed = ol.collapse_duplicates(rows.withColumnRenamed("line_no", "row_no")).cache()
     table = collapsed.select(*ol.LINE_COLUMNS).limit(0)
-    present = {r[0] for r in collapsed.select("report_path").distinct().collect()}
-    for rid in sorted((r for r in present if r in created), key=lambda r: (created[r], r)):
+    latest = {r[0]: r[1] for r in collapsed.groupBy("report_path").agg(F.max("order_date")).collect()}
+    assert len(latest) == 10
+    for rid in sorted(latest, key=lambda r: (str(latest[r] or ""), r)):
         source = collapsed.where(F.col("report_path") == rid).select(*ol.LINE_COLUMNS)
         try:
             table = up.merge_report(table, source).checkpoint()
