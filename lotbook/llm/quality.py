@@ -138,7 +138,9 @@ def learn(docs: DataFrame, labels: DataFrame, metadata: list[str], sample_texts:
     labelled rows the machine scores every text about 0.5.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("_label"))
-    sample = bounded_sample(_inputs(docs, metadata, "doc_id").join(known, "doc_id"), "_label", sample_texts)
+    # Drawn from the labels alone, the sample is small enough to send to wherever the texts are.
+    chosen = F.broadcast(bounded_sample(known, "_label", sample_texts))
+    sample = _inputs(docs, metadata, "doc_id").join(chosen, "doc_id")
 
     def extract(batches):
         for batch in text_slices(batches):
@@ -174,6 +176,7 @@ def score(docs: DataFrame, machine: Machine, metadata: list[str]) -> DataFrame:
 def document_quality(spark, data_dir: str) -> DataFrame:
     """The quality score of every document, learned from the labelled ones that are not held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    machine = learn(docs.where(~held_out()), spark.read.parquet(f"{data_dir}/labels.parquet"), ["n_chars"])
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    machine = learn(docs.where(~held_out()), labels.where(~held_out()), ["n_chars"])
     return score(docs, machine, ["n_chars"]).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
