@@ -19,12 +19,6 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys, right_keys=None) -> Co
                   [left[lk].eqNullSafe(right[rk]) for lk, rk in zip(keys, right_keys)])
 
 
-def strict_on(left: DataFrame, right: DataFrame, keys, right_keys=None) -> Column:
-    """``left.k = right.k`` for every key: NULL matches nothing."""
-    right_keys = right_keys or keys
-    return reduce(lambda a, b: a & b, [left[lk] == right[rk] for lk, rk in zip(keys, right_keys)])
-
-
 def distinct_with_null(c) -> Column:
     """Distinct count that counts NULL as one more value."""
     c = F.col(c) if isinstance(c, str) else c

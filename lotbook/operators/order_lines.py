@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.dates import report_date, serial_is_malformed, serial_to_date
-from lotbook.operators.keys import distinct_with_null, null_safe_on, sum_or_zero
+from lotbook.operators.keys import distinct_with_null, sum_or_zero
 from lotbook.sources.tables import require_columns
 
 RAW_COLUMNS = ["report_path", "row_no", "order_number", "order_serial", "ship_serial", "sku",
@@ -30,16 +30,15 @@ _SERIALS = {"order_date": "order_serial", "ship_date": "ship_serial",
 
 
 def _malformed(raw: DataFrame):
-    bad = [F.when(serial_is_malformed(c), F.lit(f"malformed {c}")) for c in _SERIALS.values()]
-    bad.append(F.when(F.col("quantity") < 0, F.lit("negative quantity")))
-    return F.coalesce(*bad)
+    return F.coalesce(*[F.when(serial_is_malformed(c), F.lit(f"malformed {c}")) for c in _SERIALS.values()])
 
 
 def normalize(raw: DataFrame) -> DataFrame:
     """Typed, canonically named lines; one row per valid input row, repeats kept.
 
-    Text columns are copied unchanged. Rows with an out-of-calendar serial or a
-    negative quantity go to ``quarantine`` instead.
+    Text columns and quantities are copied unchanged; a negative quantity is a
+    correction and counts. Rows with an out-of-calendar serial go to
+    ``quarantine`` instead.
     """
     require_columns(raw, RAW_COLUMNS, "order report rows")
     return (raw.where(_malformed(raw).isNull())
@@ -101,15 +100,12 @@ def collapse_duplicates(lines: DataFrame, null_keys: str = "drop") -> DataFrame:
 def split_duplicates(lines: DataFrame) -> DataFrame:
     """Per (report_path, row_no): how many rows share its collapse key in its report.
 
-    Group sizes come from a partial aggregate and are joined back on the
-    null-safe key; a very common key stays a single row on the build side.
+    Rows already clustered by some of the key columns are counted where they
+    are, without another shuffle.
     """
-    keys = ["report_path"] + COLLAPSE_KEY
-    sizes = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_rows"))
-    sized = sizes.select(*[F.col(k).alias(f"g_{k}") for k in keys], "group_rows")
-    joined = lines.join(sized, null_safe_on(lines, sized, keys, [f"g_{k}" for k in keys]), "inner")
-    return joined.select("report_path", "row_no", "group_rows",
-                         (F.col("group_rows") > 1).alias("repeated"))
+    group = Window.partitionBy("report_path", *COLLAPSE_KEY)
+    return (lines.withColumn("group_rows", F.count(F.lit(1)).over(group))
+            .select("report_path", "row_no", "group_rows", (F.col("group_rows") > 1).alias("repeated")))
 
 
 def exact_repeats(raw: DataFrame) -> DataFrame:

@@ -43,10 +43,14 @@ def route(df: DataFrame, routes_kind: DataFrame, description: str = "description
     return joined.drop("_probe", "_r_on", "_r_value")
 
 
-def unrouted(df: DataFrame, routes_kind: DataFrame, description: str = "description",
-             sku: str = "sku") -> DataFrame:
-    """Rows that match no route of the kind (broadcast anti joins)."""
-    by_desc = routes_kind.where(F.col("match_on") == "description").select(F.col("match_value").alias("_d"))
-    by_sku = routes_kind.where(F.col("match_on") == "sku").select(F.col("match_value").alias("_s"))
-    out = df.join(bounded_broadcast(by_desc), F.col(description) == F.col("_d"), "left_anti")
-    return out.join(bounded_broadcast(by_sku), F.col(sku) == F.col("_s"), "left_anti")
+def with_groups(df: DataFrame, routes_kind: DataFrame) -> DataFrame:
+    """Add ``product_groups``: the sorted names of every group a row matches, empty if none."""
+    names = routes_kind.groupBy("match_on", "match_value").agg(F.collect_set("product_group").alias("_groups"))
+    found = []
+    for column in ("description", "sku"):
+        side = bounded_broadcast(names.where(F.col("match_on") == column)
+                                 .select(F.col("match_value").alias(f"_{column}"), F.col("_groups").alias(f"_{column}_groups")))
+        df = df.join(side, F.col(column) == F.col(f"_{column}"), "left")
+        found.append(F.coalesce(f"_{column}_groups", F.array().cast("array<string>")))
+    return (df.withColumn("product_groups", F.array_sort(F.array_union(*found)))
+            .drop("_description", "_description_groups", "_sku", "_sku_groups"))

@@ -1,8 +1,8 @@
 """Traceability: which batch of which product went to which recipient.
 
 Order and batch documents are landed per requested order id. Within a
-(run_id, order_id), the n-th successful order response pairs with the n-th
-successful batch response (by response_id); an unpaired side gives nothing.
+(run_id, order_id), the n-th order response pairs with the n-th batch response
+(by response_id); a pair with a failed or missing side gives nothing.
 Each batch line of a catalog SKU becomes one trace line. Both pairing and the
 catalog filter are equi-joins (the catalog broadcast after a size check).
 """
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.text import recipient_key
-from lotbook.sources.responses import BATCH_DOCUMENT_SCHEMA, ORDER_DOCUMENT_SCHEMA, ok_objects
+from lotbook.operators.keys import sum_or_zero
+from lotbook.sources.responses import BATCH_DOCUMENT_SCHEMA, ORDER_DOCUMENT_SCHEMA, has_fields, ok_objects
 from lotbook.sources.tables import bounded_broadcast
 
 ADDRESS = [("first_name", "FirstName"), ("last_name", "LastName"), ("email", "EmailAddress"),
@@ -68,8 +69,7 @@ def batch_trace(order_documents: DataFrame, batch_documents: DataFrame, catalog:
     together, so a failed one takes its partner with it. Bodies without a field
     give nothing. With ``keep_run`` the harvest run id is kept as a leading column.
     """
-    filled = ~F.col("body").rlike(r"^\s*\{\s*\}\s*$")
-    orders = flatten_orders(_ranked(order_documents).where(filled))
+    orders = flatten_orders(_ranked(order_documents).where(has_fields("body")))
     # Rank the documents, then explode them: the lines keep their pair rank
     # without a join back, and both sides stay partitioned by run and order id.
     lines = _lines_of(ok_objects(_ranked(batch_documents)).select(
@@ -95,6 +95,43 @@ def skipped_responses(order_documents: DataFrame, batch_documents: DataFrame) ->
     return count(order_documents, "order_documents").unionByName(count(batch_documents, "batch_documents"))
 
 
+def refetch_list(harvested: DataFrame, order_documents: DataFrame, batch_documents: DataFrame) -> DataFrame:
+    """Harvested order ids whose run holds no usable order or no usable batch response.
+
+    Each side shows the status of the id's last response, NULL if none landed,
+    so that an order that doesn't exist can be told from a call to repeat.
+    """
+    ids = harvested.select("run_id", "order_id").distinct()
+    usable = F.coalesce((F.col("status_code") == 200) & has_fields("body"), F.lit(False))
+    for side, documents in (("order", order_documents), ("batch", batch_documents)):
+        calls = documents.groupBy(F.col("run_id").alias("_run"), F.col("order_id").alias("_id")).agg(
+            F.max(usable).alias(f"{side}_ok"), F.max_by("status_code", "response_id").alias(f"{side}_status"))
+        ids = ids.join(calls, F.col("run_id").eqNullSafe(F.col("_run")) & (F.col("order_id") == F.col("_id")),
+                       "left").drop("_run", "_id")
+    order_ok, batch_ok = (F.coalesce(f"{side}_ok", F.lit(False)) for side in ("order", "batch"))
+    missing = F.when(~order_ok & ~batch_ok, "both").when(~order_ok, "order").when(~batch_ok, "batch")
+    return (ids.withColumn("missing", missing).where(F.col("missing").isNotNull())
+            .select("run_id", "order_id", "missing", "order_status", "batch_status"))
+
+
+def reconcile(order_lines: DataFrame, batch_documents: DataFrame) -> DataFrame:
+    """Shipped units of traced orders against the units in their latest batch document.
+
+    ``order_lines`` holds the current state of the order lines. Both sides are
+    stacked and summed once, so neither is lost for want of a partner.
+    """
+    documents = ok_objects(batch_documents).groupBy("order_id").agg(F.max_by("body", "response_id").alias("body"))
+    traced = _lines_of(documents).select("order_id", "sku", F.col("batch_title").alias("batch"),
+                                         F.lit(None).cast("bigint").alias("shipped"), F.col("quantity").alias("traced"))
+    orders = ok_objects(batch_documents).select(F.col("order_id").alias("_id")).distinct()
+    shipped = (order_lines.where(F.col("ship_date").isNotNull())
+               .join(orders, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
+               .select("order_id", "sku", "batch", F.col("quantity").alias("shipped"), F.lit(None).cast("bigint").alias("traced")))
+    both = traced.unionByName(shipped).groupBy("order_id", "sku", "batch").agg(
+        sum_or_zero("shipped").alias("shipped"), sum_or_zero("traced").alias("traced"))
+    return both.withColumn("untraced", F.col("shipped") - F.col("traced"))
+
+
 def recall_exposure(trace: DataFrame) -> DataFrame:
     """Per (batch_title, sku): units, lines, orders, recipients, countries and order span."""
     rows = trace.where(F.col("batch_title").isNotNull())
@@ -151,7 +188,3 @@ def approx_recipients(trace: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("batch_title").agg(
         F.approx_count_distinct(recipient_key("email"), rsd).alias("recipients"),
         F.sum("quantity").cast("bigint").alias("units"))
-
-
-__all__ = ["flatten_orders", "explode_batch_lines", "batch_trace", "recall_exposure",
-           "recall_recipients", "customer_batch_history", "approx_recipients"]

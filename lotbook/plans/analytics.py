@@ -19,7 +19,7 @@ from lotbook.operators import stock as st
 from lotbook.operators import trace as tr
 from lotbook.operators.keys import sum_or_zero
 from lotbook.operators.reports import SELLABLE_MARKER
-from lotbook.operators.routing import route, routes_for, unrouted
+from lotbook.operators.routing import route, routes_for, with_groups
 from lotbook.plans.order_jobs import distinct_lines
 from lotbook.plans.sql_fragments import DISTINCT_ORDER_ROWS, LATEST_STATE, serial, utc_day, week_monday
 from lotbook.plans.stock_jobs import DAILY_CLOSING_STOCK_SQL
@@ -107,49 +107,51 @@ def audit_sample(spark: SparkSession, data_dir: str, fraction: float = AUDIT_FRA
     Each (stratum, row) is kept independently with probability ``fraction``,
     decided by a hash of the row's identity and the seed: the same rows are
     chosen on a rerun or a recomputed partition, whatever the partitioning.
+    Copies of a file line share that hash, so only the sample is de-duplicated.
     """
-    rows = _order_rows(spark, data_dir, ["report_path", "row_no", "order_number", "sku", "description",
-                                         "quantity"])
-    r = _routes(spark, data_dir, "sales")
-    routed = route(rows, r).withColumnRenamed("product_group", "stratum")
-    rest = unrouted(rows, r).withColumn("stratum", F.lit("unrouted"))
-    strata = routed.unionByName(rest)
+    rows = read_table(spark, data_dir, "order_report_lines",
+                      ["report_path", "row_no", "order_number", "sku", "description", "quantity"])
+    groups = F.col("product_groups")
+    strata = with_groups(rows, _routes(spark, data_dir, "sales")).withColumn(
+        "stratum", F.explode(F.when(F.size(groups) > 0, groups).otherwise(F.array(F.lit("unrouted")))))
     # 53 high bits of a 64-bit hash, as a uniform number in [0, 1).
     u = F.shiftrightunsigned(F.xxhash64("stratum", "report_path", "row_no", F.lit(seed)), 11) / F.lit(float(2 ** 53))
     return strata.where(u < F.lit(fraction)).select("stratum", "report_path", "row_no", "order_number",
-                                                    "sku", "quantity")
+                                                    "sku", "quantity").distinct()
+
+
+def _volume(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sku", "description").agg(F.count(F.lit(1)).alias("rows"),
+                                                  sum_or_zero("quantity").alias("quantity"))
+
+
+def _order_volume(spark, data_dir):
+    return _volume(_order_rows(spark, data_dir, ["report_path", "row_no", "sku", "description", "quantity"]))
 
 
 def unrouted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order, inbound and return rows that land in no product group, with volume."""
-    routes = read_table(spark, data_dir, "routes")
-    sales = _order_rows(spark, data_dir, ["report_path", "row_no", "sku", "description", "quantity"])
-    inbound = read_table(spark, data_dir, "inbound_lines", ["sku", "qty"])
+    """Order, inbound and return rows that land in no product group, with volume.
+
+    Rows are summed per SKU and description first; only those sums are routed.
+    """
     cat = bounded_broadcast(_catalog(spark, data_dir).select(F.col("sku").alias("_c"), "product_name"))
-    inbound = (inbound.join(cat, F.col("sku") == F.col("_c"), "left")
-               .select("sku", F.coalesce("product_name", F.lit("")).alias("description"),
-                       F.col("qty").alias("quantity")))
-    returns = read_table(spark, data_dir, "return_lines", ["sku", "description", "qty"]).select(
-        "sku", F.coalesce("description", F.lit("")).alias("description"), F.col("qty").alias("quantity"))
-    parts = [unrouted(sales.select("sku", "description", "quantity"), routes_for(routes, "sales"))
-             .withColumn("report", F.lit("sales")),
-             unrouted(inbound, routes_for(routes, "inbound")).withColumn("report", F.lit("inbound")),
-             unrouted(returns, routes_for(routes, "returns")).withColumn("report", F.lit("returns"))]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return rows.groupBy("report", "sku", "description").agg(
-        F.count(F.lit(1)).alias("rows"), sum_or_zero("quantity").alias("quantity"))
+    received = read_table(spark, data_dir, "inbound_lines", ["sku", "qty"]).groupBy("sku").agg(
+        F.count(F.lit(1)).alias("rows"), sum_or_zero("qty").alias("quantity"))
+    inbound = received.join(cat, F.col("sku") == F.col("_c"), "left").select(
+        "sku", F.coalesce("product_name", F.lit("")).alias("description"), "rows", "quantity")
+    returns = _volume(read_table(spark, data_dir, "return_lines", ["sku", "description", "qty"]).select(
+        "sku", F.coalesce("description", F.lit("")).alias("description"), F.col("qty").alias("quantity")))
+    parts = [with_groups(volume, _routes(spark, data_dir, kind)).where(F.size("product_groups") == 0)
+             .select(F.lit(kind).alias("report"), "sku", "description", "rows", "quantity")
+             for kind, volume in (("sales", _order_volume(spark, data_dir)), ("inbound", inbound), ("returns", returns))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def double_routed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order rows counted in two or more product groups at once."""
-    rows = _order_rows(spark, data_dir, ["report_path", "row_no", "sku", "description", "quantity"])
-    routed = route(rows, _routes(spark, data_dir, "sales"))
-    per_row = routed.groupBy("report_path", "row_no").agg(
-        F.first("sku").alias("sku"), F.first("description").alias("description"),
-        F.first("quantity").alias("quantity"), F.array_sort(F.collect_list("product_group")).alias("g"))
-    multi = per_row.where(F.size("g") >= 2).withColumn("groups", F.array_join("g", ","))
-    return multi.groupBy("sku", "description", "groups").agg(
-        F.count(F.lit(1)).alias("rows"), sum_or_zero("quantity").alias("quantity"))
+    routed = with_groups(_order_volume(spark, data_dir), _routes(spark, data_dir, "sales"))
+    return routed.where(F.size("product_groups") >= 2).select(
+        "sku", "description", F.array_join("product_groups", ",").alias("groups"), "rows", "quantity")
 
 
 def unknown_sku_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,6 +329,34 @@ def expiry_exposure(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> Data
         F.countDistinct("batch").alias("batches"), F.sum("quantity").cast("bigint").alias("units"))
 
 
+def shipped_before_older_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments from a batch while an older one of the same SKU was still in stock.
+
+    Older means a known best-before earlier than that of the shipped batch, but
+    not before the day of shipment; stock is that at the end of the day before.
+    Shipments and stock of a SKU and day are lined up by best-before, so each
+    shipment reads what lies before it from a running count, without pairing
+    shipments with batches.
+    """
+    best_before = _batch_best_before(spark, data_dir).where(F.col("best_before").isNotNull())
+    shipped = (_latest(spark, data_dir).drop("best_before")
+               .where(F.col("sku").isNotNull() & F.col("batch").isNotNull() & F.col("ship_date").isNotNull())
+               .groupBy("sku", "batch", "ship_date").agg(sum_or_zero("quantity").alias("units"))
+               .join(best_before, "batch").withColumn("stocked", F.lit(0)))
+    stock = (st.daily_closing_stock(_snapshots(spark, data_dir))
+             .where(F.col("batch").isNotNull() & (F.col("quantity") > 0))
+             .join(_product_skus(spark, data_dir), "product")
+             .select(F.col("map_sku").alias("sku"), "batch", F.date_add("stock_date", 1).alias("ship_date")).distinct()
+             .join(best_before, "batch").where(F.col("best_before") >= F.col("ship_date"))
+             .withColumn("units", F.lit(None).cast("bigint")).withColumn("stocked", F.lit(1)))
+    rows = shipped.unionByName(stock).withColumn("_day", F.unix_date("best_before"))
+    older = Window.partitionBy("sku", "ship_date").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("older_batches", F.sum("stocked").over(older))
+            .withColumn("oldest_best_before", F.min(F.when(F.col("stocked") == 1, F.col("best_before"))).over(older))
+            .where((F.col("stocked") == 0) & (F.col("older_batches") > 0))
+            .select("sku", "batch", "ship_date", "best_before", "units", "older_batches", "oldest_best_before"))
+
+
 def slow_moving_batches(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, window_days: int = 30) -> DataFrame:
     """Batches in stock on ``day`` that no order line used in the previous 30 days."""
     d = _date(day)
@@ -536,6 +566,18 @@ SELECT k.product, CAST(date_trunc('month', bb.best_before) AS DATE) AS best_befo
 FROM {_closing_on(DEFAULT_DAY)} k LEFT JOIN bb USING (batch)
 WHERE k.batch IS NOT NULL AND k.quantity IS NOT NULL GROUP BY ALL"""
 
+SHIPPED_BEFORE_OLDER_BATCH_SQL = f"""WITH bb AS (SELECT batch, min({serial('best_before_serial')}) AS best_before
+    FROM inbound_lines WHERE batch IS NOT NULL GROUP BY batch),
+s AS (SELECT sku, l.batch, ship_date, bb.best_before, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+      FROM {LATEST_STATE} l JOIN bb USING (batch) WHERE sku IS NOT NULL AND ship_date IS NOT NULL GROUP BY ALL),
+k AS (SELECT c.sku, d.stock_date, d.batch, bb.best_before FROM ({DAILY_CLOSING_STOCK_SQL}) d
+      JOIN catalog c ON c.product_name = d.product JOIN bb USING (batch) WHERE d.quantity > 0)
+SELECT s.sku, s.batch, s.ship_date, s.best_before, s.units, count(DISTINCT k.batch) AS older_batches,
+  min(k.best_before) AS oldest_best_before
+FROM s JOIN k ON k.sku = s.sku AND k.stock_date = s.ship_date - 1 AND k.best_before < s.best_before
+  AND k.best_before >= s.ship_date
+GROUP BY ALL"""
+
 SLOW_MOVING_BATCHES_SQL = f"""WITH o AS (SELECT batch, max({serial('order_serial')}) AS last_order_date FROM order_report_lines
     WHERE batch IS NOT NULL AND {serial('order_serial')} <= DATE '{DEFAULT_DAY}' GROUP BY batch)
 SELECT k.product, k.batch, k.quantity, o.last_order_date FROM {_closing_on(DEFAULT_DAY)} k LEFT JOIN o USING (batch)

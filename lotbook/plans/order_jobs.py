@@ -157,22 +157,21 @@ def order_lines_upsert_null_safe(spark: SparkSession, data_dir: str, table_root:
     return _upsert(spark, data_dir, True, table_root, log_root)
 
 
-APPLIED_LOG = "report_path STRING, report_date DATE"
-REJECTED_LOG = "report_path STRING, report_date DATE, reason STRING"
+# What became of each report; kept in the table version that the decisions led to.
+DECISION_LOG = "report_path STRING, report_date DATE, applied BOOLEAN, reason STRING, ambiguous_rows BIGINT"
+_LOG_COLUMNS = ["report_path", "report_date", "applied", "reason", "ambiguous_rows"]
 
 
 def apply_new_reports(spark: SparkSession, data_dir: str, table_root: str, null_safe: bool = False) -> DataFrame:
     """Bring the committed order-line table up to date with the landed reports.
 
-    Reports already decided are skipped: applied ones are logged inside the
-    table version that applied them, rejected ones in ``<table_root>/_rejected``.
-    Pending dated reports that sort after every decided one are merged one at a
-    time; each merge writes a new version holding the table and its applied
-    log and becomes current with one pointer, so a failed merge leaves the
-    table intact and a restart continues with the first report not applied.
-    An ambiguous report is rejected whole and logged with its reason. A report
-    dated before one already decided (it landed late) makes the job rebuild
-    the table from all reports in date order, in one commit. Only report-level
+    Every decision is logged inside the table version it led to, so table and
+    log can't disagree, and reports already decided are skipped. Pending dated
+    reports that sort after every decided one are merged one at a time, each in
+    one commit: a failed merge leaves the table intact and a restart continues
+    with the first report not decided. An ambiguous report is rejected whole. A
+    report dated before one already decided (it landed late) makes the job
+    decide all reports anew, in date order and one commit. Only report-level
     metadata (paths, dates, decisions) is brought to the driver.
     """
     collapsed = collapsed_with_dates(spark, data_dir).where(F.col("report_date").isNotNull())
@@ -191,59 +190,55 @@ def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_ro
     applied, holds its keys against later repeats and keeps its rows.
     """
     table = VersionedTable(spark, table_root)
-    rejected = VersionedTable(spark, f"{table_root}/_rejected")
     candidates = candidates.where(F.col("report_date").isNotNull()).persist()
-    reports = [(r["report_date"], r["report_path"]) for r in
-               candidates.select("report_date", "report_path").distinct().collect()]
-    applied = [(r["report_date"], r["report_path"]) for r in table.read_side("_log", APPLIED_LOG).collect()]
-    refused = [(r["report_date"], r["report_path"]) for r in rejected.read(REJECTED_LOG).collect()]
-    decided = set(applied) | set(refused)
-    pending = sorted(set(reports) - decided)
-    if not pending:
-        candidates.unpersist()
-        return table.read() if table.exists() else _empty_lines(spark)
-    if decided and pending[0] < max(decided):
-        every = (history or (lambda: candidates))().where(F.col("report_date").isNotNull())
-        result, decisions = up.upsert_history(every, null_safe)
-        log = decisions.where("applied").select("report_path", "report_date")
-        table.commit(result, extra={"_log": log})
-        # Every decided report is named, so one that is applied now leaves the log of rejected ones.
-        rejected.commit_parts(decisions.where("not applied").select("report_path", "report_date", "reason"),
-                              "report_path", parts=decisions.select("report_path"))
-        up.release(every)
-        candidates.unpersist()
-        return table.read()
-    if one_commit:
-        base = (table.read() if table.exists() else _empty_lines(spark)).select(
+    log = [tuple(r) for r in table.read_side("_log", DECISION_LOG).collect()]
+    decided = {(day, path) for path, day, *_ in log}
+    reports = {(r["report_date"], r["report_path"]) for r in
+               candidates.select("report_date", "report_path").distinct().collect()}
+    pending = sorted(reports - decided)
+    if pending and decided and pending[0] < max(decided):
+        _commit_history(table, (history or (lambda: candidates))().where(F.col("report_date").isNotNull()), null_safe)
+    elif pending and one_commit:
+        base = table.read(ol.LINE_SCHEMA_DDL).select(
             F.lit(_BASE_REPORT).alias("report_path"), *ol.LINE_COLUMNS, F.lit(_BASE_DATE).cast("date").alias("report_date"))
         todo = candidates.join(spark.createDataFrame([(p,) for _, p in pending], "report_path STRING"),
                                "report_path", "left_semi")
-        history = base.unionByName(todo.select(*base.columns))
-        result, decisions = up.upsert_history(history, null_safe)
-        decisions = decisions.where(F.col("report_path") != _BASE_REPORT).cache()
-        done = [(r["report_date"], r["report_path"]) for r in decisions.where("applied").collect()]
-        log = spark.createDataFrame(applied + done, "report_date DATE, report_path STRING")
-        table.commit(result, extra={"_log": log.select("report_path", "report_date")})
-        for r in decisions.where("not applied").collect():
-            rejected.commit(spark.createDataFrame([(r["report_path"], r["report_date"], r["reason"])],
-                                                  REJECTED_LOG), part=r["report_path"])
-        decisions.unpersist()
-        up.release(history)
-        candidates.unpersist()
-        return table.read()
-    for day, path in pending:  # one staged merge and commit per report, in date order
-        target = table.read() if table.exists() else _empty_lines(spark)
+        _commit_history(table, base.unionByName(todo.select(*base.columns)), null_safe, log)
+    else:
+        _merge_stepwise(table, candidates, pending, null_safe, log)
+    candidates.unpersist()
+    return table.read(ol.LINE_SCHEMA_DDL)
+
+
+def _commit_history(table: VersionedTable, history: DataFrame, null_safe: bool, log=()) -> None:
+    """Commit the table after all reports of ``history``, with their decisions added to ``log``."""
+    result, decisions = up.upsert_history(history, null_safe)
+    decisions = decisions.where(F.col("report_path") != _BASE_REPORT).select(*_LOG_COLUMNS)
+    table.commit(result, extra={"_log": table.spark.createDataFrame(list(log), DECISION_LOG).unionByName(decisions)})
+    up.release(history)
+
+
+def _merge_stepwise(table: VersionedTable, candidates: DataFrame, pending, null_safe: bool, log: list) -> None:
+    """Merge the pending reports in date order, one commit each; a rejection is
+    logged with the next merge, or on its own if none follows."""
+    for day, path in pending:
+        target = table.read(ol.LINE_SCHEMA_DDL)
         source = candidates.where(F.col("report_path") == path).select(*ol.LINE_COLUMNS)
         try:
             merged = up.merge_report(target, source, null_safe)
-        except up.AmbiguousMergeError as err:
-            rejected.commit(spark.createDataFrame([(path, day, str(err))], REJECTED_LOG), part=path)
-            continue
-        log = spark.createDataFrame(applied + [(day, path)], "report_date DATE, report_path STRING")
-        table.commit(merged, extra={"_log": log.select("report_path", "report_date")})
-        applied.append((day, path))
-    candidates.unpersist()
-    return table.read()
+            log.append((path, day, True, None, 0))
+        except up.AmbiguousMergeError as error:
+            log.append((path, day, False, str(error), error.rows))
+            if (day, path) != pending[-1]:
+                continue
+            merged = target
+        table.commit(merged, extra={"_log": table.spark.createDataFrame(log, DECISION_LOG)})
+
+
+def rejected_reports(spark: SparkSession, table_root: str) -> DataFrame:
+    """Reports that the table kept below ``table_root`` does not hold, each with the reason."""
+    log = VersionedTable(spark, table_root).read_side("_log", DECISION_LOG)
+    return log.where("not applied").select("report_path", "report_date", "ambiguous_rows", "reason")
 
 
 # The committed table, entered into a set-based history ahead of every real report.
@@ -251,15 +246,6 @@ _BASE_REPORT = "\u0000committed table"
 _BASE_DATE = "0001-01-01"
 
 
-def _empty_lines(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _LINE_TYPES))
-
-
-_LINE_TYPES = [("order_id", "STRING"), ("order_date", "DATE"), ("ship_date", "DATE"), ("sku", "STRING"),
-               ("description", "STRING"), ("quantity", "BIGINT"), ("batch", "STRING"), ("best_before", "DATE"),
-               ("status", "STRING")]
-
-
 def upsert_decisions(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     """Per dated report: applied or rejected, and why."""
     collapsed = collapsed_with_dates(spark, data_dir)
@@ -318,10 +304,8 @@ ORDER_LINE_QUARANTINE_SQL = """SELECT report_path, row_no, coalesce(
     CASE WHEN NOT isnan(order_serial) AND (order_serial < -693593 OR order_serial >= 2958466) THEN 'malformed order_serial' END,
     CASE WHEN NOT isnan(ship_serial) AND (ship_serial < -693593 OR ship_serial >= 2958466) THEN 'malformed ship_serial' END,
     CASE WHEN NOT isnan(best_before_serial) AND (best_before_serial < -693593 OR best_before_serial >= 2958466)
-         THEN 'malformed best_before_serial' END,
-    CASE WHEN quantity < 0 THEN 'negative quantity' END) AS reason
+         THEN 'malformed best_before_serial' END) AS reason
 FROM order_report_lines
 WHERE (NOT isnan(order_serial) AND (order_serial < -693593 OR order_serial >= 2958466))
    OR (NOT isnan(ship_serial) AND (ship_serial < -693593 OR ship_serial >= 2958466))
-   OR (NOT isnan(best_before_serial) AND (best_before_serial < -693593 OR best_before_serial >= 2958466))
-   OR quantity < 0"""
+   OR (NOT isnan(best_before_serial) AND (best_before_serial < -693593 OR best_before_serial >= 2958466))"""

@@ -9,6 +9,8 @@ from lotbook.functions.text import address_key, recipient_key
 from lotbook.operators import harvest as hv
 from lotbook.operators import trace as tr
 from lotbook.operators.households import households
+from lotbook.plans.order_jobs import latest_order_line_state
+from lotbook.plans.sql_fragments import LATEST_STATE
 from lotbook.sinks.tables import VersionedTable
 from lotbook.sources.tables import read_table
 
@@ -78,6 +80,17 @@ def trace_skipped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.skipped_responses(order_documents(spark, data_dir), batch_documents(spark, data_dir))
 
 
+def harvest_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harvested order ids whose order or batch document has to be requested again."""
+    return tr.refetch_list(order_id_harvest(spark, data_dir), order_documents(spark, data_dir),
+                           batch_documents(spark, data_dir))
+
+
+def trace_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, SKU and batch: units shipped, units traced and the difference."""
+    return tr.reconcile(latest_order_line_state(spark, data_dir), batch_documents(spark, data_dir))
+
+
 def recall_exposure_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and SKU: units, orders, recipients and countries reached."""
     return tr.recall_exposure(batch_trace(spark, data_dir))
@@ -135,6 +148,17 @@ SELECT response_id, run_id, order_id, CAST(i AS INTEGER) AS line_no,
   json_extract_string(body, '$.BatchLines[' || i || '].BatchContent.BestBefore') AS best_before
 FROM l"""
 
+TRACE_RECONCILIATION_SQL = f"""WITH d AS (SELECT order_id, max(response_id) AS response_id FROM batch_documents
+    WHERE {_OK_OBJECT} GROUP BY order_id),
+t AS (SELECT DISTINCT e.* FROM ({EXPLODE_BATCH_LINES_SQL}) e JOIN d USING (response_id)),
+u AS (SELECT order_id, sku, batch_title AS batch, NULL AS shipped, quantity AS traced FROM t
+      UNION ALL SELECT order_id, sku, batch, quantity, NULL FROM {LATEST_STATE} l WHERE ship_date IS NOT NULL
+        AND EXISTS (SELECT 1 FROM d WHERE d.order_id IS NOT DISTINCT FROM l.order_id))
+SELECT order_id, sku, batch, CAST(coalesce(sum(shipped), 0) AS BIGINT) AS shipped,
+  CAST(coalesce(sum(traced), 0) AS BIGINT) AS traced,
+  CAST(coalesce(sum(shipped), 0) - coalesce(sum(traced), 0) AS BIGINT) AS untraced
+FROM u GROUP BY ALL"""
+
 BATCH_TRACE_SQL = f"""WITH o AS (SELECT f.*, r.rk FROM ({FLATTEN_ORDER_DOCUMENTS_SQL}) f
   JOIN (SELECT response_id, body, row_number() OVER (PARTITION BY run_id, order_id ORDER BY response_id) AS rk
         FROM order_documents) r ON r.response_id = f.response_id AND NOT regexp_full_match(r.body, '\\s*\\{{\\s*\\}}\\s*')),

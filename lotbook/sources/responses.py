@@ -57,10 +57,9 @@ def is_json_array(body) -> Column:
     return body.rlike(r"^\s*\[") & F.try_parse_json(body).isNotNull()
 
 
-def succeeded(status="status_code", body="body") -> Column:
-    """Status 200 with a non-blank body."""
-    b = F.col(body)
-    return (F.col(status) == 200) & b.isNotNull() & (F.trim(b) != "")
+def has_fields(body) -> Column:
+    """A JSON object with at least one field."""
+    return is_json_object(body) & ~F.col(body).rlike(r"^\s*\{\s*\}\s*$")
 
 
 def ok_objects(responses: DataFrame) -> DataFrame:

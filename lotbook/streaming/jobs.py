@@ -19,7 +19,7 @@ from lotbook.operators import order_lines as ol
 from lotbook.operators import trace as tr
 from lotbook.operators.keys import sum_or_zero
 from lotbook.operators.routing import route, routes_for
-from lotbook.plans.order_jobs import apply_collapsed_reports
+from lotbook.plans.order_jobs import apply_collapsed_reports, rejected_reports
 from lotbook.session import shared_dir
 from lotbook.sinks.tables import VersionedTable, new_version_id
 from lotbook.sources import csv_reports
@@ -171,7 +171,19 @@ def order_report_stream_upsert(spark: SparkSession, data_dir: str, state_root: s
                                 history=lambda: collapsed(staged.read()), one_commit=True)
 
     run_until_caught_up(table_stream(spark, source, schema, max_files), handle, f"{state_root}/checkpoint")
-    return VersionedTable(spark, table_root).read()
+    return VersionedTable(spark, table_root).read(ol.LINE_SCHEMA_DDL)
+
+
+def order_lines_stream_rejections(spark: SparkSession, data_dir: str, state_root: str | None = None,
+                                  source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Order reports that the streamed upsert could not apply, for whoever mends them.
+
+    The log is part of the committed table, so it outlives the stream; a report
+    that is applied after all, because an earlier one arrived late, leaves it.
+    """
+    state_root = _state(spark, state_root, "order_report_stream_upsert")
+    order_report_stream_upsert(spark, data_dir, state_root, source, max_files)
+    return rejected_reports(spark, f"{state_root}/order_lines")
 
 
 # ---------------------------------------------------------------- trace lines
@@ -284,12 +296,11 @@ def report_file_stream_ingest(spark: SparkSession, data_dir: str, state_root: st
 
     run_until_caught_up(table_stream(spark, source, schema_of(spark, source), max_files), handle,
                         f"{state_root}/checkpoint")
-    table = VersionedTable(spark, table_root)
-    return table.read() if table.exists() else spark.createDataFrame([], ol.LINE_SCHEMA_DDL)
+    return VersionedTable(spark, table_root).read(ol.LINE_SCHEMA_DDL)
 
 
 __all__ = ["inbound_feed_stream", "stock_stream_latest", "daily_sales_stream", "order_report_stream_upsert",
-           "trace_stream_append", "report_file_stream_ingest"]
+           "order_lines_stream_rejections", "trace_stream_append", "report_file_stream_ingest"]
 
 
 # Final tables of the streams restated in plain SQL (DuckDB over the landed tables); the tests compare them.
