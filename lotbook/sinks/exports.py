@@ -35,8 +35,9 @@ def group_manifest(rows: DataFrame, reports: DataFrame, groups: list[str]) -> Da
                     F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity")))
 
 
-def export_groups(rows: DataFrame, manifest: DataFrame, root: str, sort_keys) -> str:
-    """Write one output per (report_path, product_group) and the manifest; returns the version path."""
+def export_groups(rows: DataFrame, manifest: DataFrame, root: str, sort_keys, extra: dict | None = None) -> str:
+    """Write one output per (report_path, product_group), the manifest and the
+    side tables in ``extra``; returns the version path."""
     spark = rows.sparkSession
     table = VersionedTable(spark, root)
     ordered = (rows.repartition("report_path", "product_group")
@@ -49,5 +50,5 @@ def export_groups(rows: DataFrame, manifest: DataFrame, root: str, sort_keys) ->
             make_dirs(spark, folder)
             write_text(spark, f"{folder}/_EMPTY", "")
 
-    return table.commit(ordered, partition_by=["report_path", "product_group"], extra={"_manifest": manifest},
+    return table.commit(ordered, partition_by=["report_path", "product_group"], extra={"_manifest": manifest} | (extra or {}),
                         finish=mark_empty_groups)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.session import shared_dir
 
@@ -22,3 +22,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A new folder below the shared one for the tables that a run of a job keeps."""
+    return f"{shared_dir(spark)}/jobs/{name}/{uuid.uuid4().hex}"

@@ -19,6 +19,9 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotbook.sinks.scratch import materialize
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -85,13 +88,14 @@ ROWS_AT_ONCE = 5000
 CELLS = "array<struct<header:string,value:string>>"
 
 
-def workbook_rows(workbooks: DataFrame) -> DataFrame:
+def workbook_rows(workbooks: DataFrame, required=()) -> DataFrame:
     """Rows of each workbook's first sheet, every filled cell named by its column header.
 
     ``workbooks`` has ``path`` and ``content``; ``row_no`` is the sheet's own
     row number (header 1). Blank rows and cells without a header are left out.
-    A workbook without readable content gives one row with ``row_no`` NULL and
-    the reason in ``unreadable``.
+    A workbook without readable content, or without a column for each header in
+    ``required``, gives one row with ``row_no`` NULL and the reason in
+    ``unreadable``.
     """
     def decode(batches):
         for batch in batches:
@@ -108,6 +112,9 @@ def workbook_rows(workbooks: DataFrame) -> DataFrame:
                         named = [{"header": header[i], "value": cells[i]} for i in sorted(cells) if header.get(i) and cells[i]]
                         if named:
                             rows.append((path, number, named, None))
+                    missing = [name for name in required if name not in header.values()]
+                    if missing:
+                        raise ValueError(f"missing column(s): {', '.join(missing)}")
                 except (ValueError, KeyError, IndexError, AttributeError, EOFError, zlib.error, zipfile.BadZipFile,
                         ElementTree.ParseError) as error:
                     rows = [(path, None, None, f"{type(error).__name__}: {error}")]
@@ -117,6 +124,25 @@ def workbook_rows(workbooks: DataFrame) -> DataFrame:
     return workbooks.select("path", "content").mapInPandas(decode, f"path string, row_no long, cells {CELLS}, unreadable string")
 
 
+def named_columns(workbooks: DataFrame, headers: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Text columns of the workbooks, found by header, and the workbooks that were rejected.
+
+    ``headers`` maps each output column to its header. Returns ``(rows,
+    rejected)``: ``rows`` has ``report_path``, ``row_no`` and those columns, with
+    missing cells and 'NA' as NULL; ``rejected`` has ``path`` and ``reason``.
+    Each workbook is decoded once.
+    """
+    found = materialize(workbook_rows(workbooks, list(headers.values())), "workbook-rows")
+
+    def cell(header):
+        value = F.get(F.filter("cells", lambda c: c["header"] == header), F.lit(0))["value"]
+        return F.when(value != "NA", value)
+
+    rows = found.where("unreadable is null").select(
+        F.col("path").alias("report_path"), "row_no", *[cell(header).alias(name) for name, header in headers.items()])
+    return rows, found.where("unreadable is not null").select("path", F.col("unreadable").alias("reason"))
+
+
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """``workbook_rows`` of every file below ``path`` (a folder or glob)."""
     return workbook_rows(spark.read.format("binaryFile").load(path))

@@ -12,13 +12,14 @@ SQL_CHECKED = {
     analytics: ["sales_by_week_group", "ship_lead_time_by_group", "unrouted_lines", "double_routed_lines",
                 "unknown_sku_volume", "return_rate_by_batch", "returns_without_order", "batch_movements_weekly",
                 "batch_mass_balance", "days_of_cover", "expiry_exposure", "slow_moving_batches",
-                "top_batches_per_product", "sold_past_best_before", "batch_lifecycle", "group_movements_weekly"],
+                "top_batches_per_product", "sold_past_best_before", "batch_lifecycle", "group_movements_weekly",
+                "shipped_before_older_batch"],
     trace_jobs: ["flatten_order_documents", "explode_batch_lines", "batch_trace", "recall_exposure_by_batch",
                  "customer_batch_history", "recall_recipients"],
     feed_jobs: ["inbound_feed_records", "inbound_feed_reconciliation", "report_listing_items", "report_pickup",
                 "response_health", "report_pickup_skips", "inbound_feed_next_cursor"],
 }
-SQL_CHECKED[trace_jobs] += ["trace_skipped_responses", "recipient_households"]
+SQL_CHECKED[trace_jobs] += ["trace_reconciliation", "trace_skipped_responses", "recipient_households"]
 CASES = [(m, n) for m, names in SQL_CHECKED.items() for n in names]
 
 

@@ -66,6 +66,19 @@ def test_trace_rules(spark):
     assert got == [("1", 2, "T", False), ("2", 1, None, True), ("5", 3, None, False), ("5", 3, None, False)]
 
 
+def test_orders_to_request_again(spark):
+    harvested = spark.createDataFrame([("r", o) for o in ("1", "1", "2", "3", "4", "5")], "run_id STRING, order_id STRING")
+    orders = spark.createDataFrame([
+        (1, "r", "1", 500, None), (2, "r", "1", 200, order_body("1")), (3, "r", "2", 404, None),
+        (4, "r", "3", 200, "{}"), (5, "r", "4", 200, order_body("4")), (6, "other", "5", 200, order_body("5"))], DOC)
+    batches = spark.createDataFrame([
+        (1, "r", "1", 200, '{"BatchLines": []}'), (2, "r", "2", 200, '{"BatchLines": []}'), (3, "r", "4", 200, "[]"),
+        (4, "r", "4", 500, None), (5, "r", "9", 500, None)], DOC)
+    got = sorted(tuple(r) for r in tr.refetch_list(harvested, orders, batches).collect())
+    assert got == [("r", "2", "order", 404, 200), ("r", "3", "both", 200, None), ("r", "4", "batch", 200, 500),
+                   ("r", "5", "both", None, None)]
+
+
 def test_households_follow_chains(spark):
     pairs = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("d", "z")],
                                   "recipient STRING, address STRING")

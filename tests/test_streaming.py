@@ -1,6 +1,7 @@
 """Streams fed file by file, stopped half-way and restarted, end where the batch jobs end."""
 
 import os
+from collections import defaultdict
 
 import pytest
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from lotbook.plans import feed_jobs, order_jobs, trace_jobs
 from lotbook.streaming import jobs as streams
 from oracle import rows_of_spark
+import upsert_brute
 
 
 def land_in_parts(df, folder, key, parts):
@@ -75,6 +77,12 @@ def test_order_report_stream_matches_batch_upsert(spark, sf001, workdir):
     feed_files(landing, paths, 4)
     got = streams.order_report_stream_upsert(spark, sf001, state, source=landing, max_files=1)
     assert rows_of_spark(got) == rows_of_spark(order_jobs.order_lines_upsert(spark, sf001))
+    lines = defaultdict(list)
+    for r in order_jobs.collapsed_with_dates(spark, sf001).collect():
+        lines[r.report_date, r.report_path].append(r.asDict())
+    _, rejected = upsert_brute.apply_reports([(*report, rows) for report, rows in lines.items()])
+    log = streams.order_lines_stream_rejections(spark, sf001, state, source=landing, max_files=1).collect()
+    assert rejected and {r.report_path: r.ambiguous_rows for r in log} == rejected and all(r.reason for r in log)
 
 
 def test_trace_stream_appends_each_line_once(spark, sf001, workdir):

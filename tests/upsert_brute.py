@@ -14,9 +14,10 @@ def _matches(t, s, null_safe):
 
 
 def apply_reports(reports, null_safe=False):
-    """``reports``: list of (report_date, report_path, rows as dicts). Returns final rows."""
+    """``reports``: list of (report_date, report_path, rows as dicts). Returns the final
+    rows and, per rejected report, the number of table rows it would match twice or more."""
     table = []
-    rejected = []
+    rejected = {}
     for date, path, rows in sorted(reports, key=lambda r: (r[0], r[1])):
         if date is None:
             continue
@@ -24,16 +25,15 @@ def apply_reports(reports, null_safe=False):
         for i, s in enumerate(rows):
             index.setdefault((s["order_id"], s["sku"], s["batch"], s["best_before"]), []).append(i)
         hits = []
-        ambiguous = False
+        ambiguous = 0
         for t in table:
             cand = [i for i in index.get((t["order_id"], t["sku"], t["batch"], t["best_before"]), [])
                     if _matches(t, rows[i], null_safe)]
             if len(cand) > 1:
-                ambiguous = True
-                break
+                ambiguous += 1
             hits.append(cand[0] if cand else None)
         if ambiguous:
-            rejected.append(path)
+            rejected[path] = ambiguous
             continue
         used = set()
         for t, h in zip(table, hits):
