@@ -15,8 +15,8 @@ TEXT_BYTES = 18 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in order, NULL texts as '', in slices of about ``TEXT_BYTES``."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", text_bytes: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, NULL texts as '', in slices of about ``text_bytes``."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         texts = pc.fill_null(batch.column(at).cast(pa.large_string()), "")
@@ -25,7 +25,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         start = 0
         while start < len(ends):
             used = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, used + TEXT_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, used + text_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
             pa.default_memory_pool().release_unused()
