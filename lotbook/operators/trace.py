@@ -23,6 +23,7 @@ ADDRESS = [("first_name", "FirstName"), ("last_name", "LastName"), ("email", "Em
            ("city", "City"), ("country", "CountryCode")]
 TRACE_COLUMNS = ["order_id"] + [a for a, _ in ADDRESS] + [
     "ordered", "shipped", "sku", "quantity", "batch_title", "batch_bestbeforedate", "product_name"]
+TRACE_SCHEMA_DDL = ", ".join(f"{c} {'BIGINT' if c == 'quantity' else 'STRING'}" for c in TRACE_COLUMNS)
 
 
 def flatten_orders(order_documents: DataFrame) -> DataFrame:

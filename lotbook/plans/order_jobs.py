@@ -16,7 +16,7 @@ from lotbook.operators import order_lines as ol
 from lotbook.operators import upsert as up
 from lotbook.plans.sql_fragments import (COLLAPSED, DISTINCT_ORDER_ROWS, LATEST_STATE, NORMALIZED, path_date,
                                          serial)
-from lotbook.sinks.scratch import materialize
+from lotbook.sinks.scratch import job_folder, materialize
 from lotbook.sinks.tables import VersionedTable
 from lotbook.sources.tables import read_table
 
@@ -111,50 +111,41 @@ def order_lines_reload(spark: SparkSession, data_dir: str, report_day=DEFAULT_RE
                        table_root: str | None = None) -> DataFrame:
     """Rebuild the order-line table from one day's reports, replacing it in one commit.
 
-    Required columns are checked when the rows are read; the new content is
-    written to a fresh version and made current by a single pointer commit.
-    With ``table_root`` the committed table is returned, else the new content.
+    Required columns and values are checked first: a malformed row in the
+    reports of the day stops the job before anything is written. Returns the
+    committed table; it lies in a new folder in the shared one unless
+    ``table_root`` is given.
     """
-    content = reload_lines(spark, data_dir, report_day)
-    if table_root is None:
-        return content
     day = report_day if isinstance(report_day, dt.date) else dt.date.fromisoformat(str(report_day))
     bad = ol.quarantine(raw_order_rows(spark, data_dir)).where(report_date("report_path") == F.lit(day))
     if not bad.isEmpty():
         raise ValueError(f"malformed rows in the reports of {day}; nothing was written")
-    table = VersionedTable(spark, table_root)
-    table.commit(content)
-    return table.read()
+    table = VersionedTable(spark, table_root or job_folder(spark, "order_lines_reload"))
+    table.commit(reload_lines(spark, data_dir, day))
+    return table.read(ol.LINE_SCHEMA_DDL)
 
 
-def _upsert(spark, data_dir, null_safe, table_root, log_root):
+def _upsert(spark: SparkSession, data_dir: str, null_safe: bool, table_root: str | None) -> DataFrame:
     collapsed = collapsed_with_dates(spark, data_dir)
-    table, decisions = up.upsert_history(collapsed, null_safe)
-    if table_root is None:
-        table = materialize(table, "order-lines")
-        up.release(collapsed)
-        return table
-    VersionedTable(spark, table_root).commit(table)
-    if log_root is not None:
-        VersionedTable(spark, log_root).commit(decisions)
-    up.release(collapsed)
-    return VersionedTable(spark, table_root).read()
+    return apply_collapsed_reports(spark, collapsed, table_root or job_folder(spark, "order_lines_upsert"), null_safe,
+                                   history=lambda: collapsed, one_commit=True)
 
 
-def order_lines_upsert(spark: SparkSession, data_dir: str, table_root: str | None = None,
-                       log_root: str | None = None) -> DataFrame:
+def order_lines_upsert(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """The order-line table after merging every dated report in date order.
 
     Last report wins for ship date, status and quantity; a NULL batch never
-    matches; an ambiguous report is rejected whole and logged with its reason.
+    matches; an ambiguous report is rejected whole. One commit brings in all
+    reports that the table below ``table_root`` (a new folder in the shared one
+    by default) has no decision on, together with the decisions;
+    ``rejected_reports`` lists the rejected ones.
     """
-    return _upsert(spark, data_dir, False, table_root, log_root)
+    return _upsert(spark, data_dir, False, table_root)
 
 
-def order_lines_upsert_null_safe(spark: SparkSession, data_dir: str, table_root: str | None = None,
-                                 log_root: str | None = None) -> DataFrame:
+def order_lines_upsert_null_safe(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """The upsert with NULL key values matching NULL, so that a reload changes nothing."""
-    return _upsert(spark, data_dir, True, table_root, log_root)
+    return _upsert(spark, data_dir, True, table_root)
 
 
 # What became of each report; kept in the table version that the decisions led to.
@@ -166,9 +157,9 @@ def apply_new_reports(spark: SparkSession, data_dir: str, table_root: str, null_
     """Bring the committed order-line table up to date with the landed reports.
 
     Every decision is logged inside the table version it led to, so table and
-    log can't disagree, and reports already decided are skipped. Pending dated
-    reports that sort after every decided one are merged one at a time, each in
-    one commit: a failed merge leaves the table intact and a restart continues
+    log can't disagree, and reports already decided are skipped. A first load
+    takes all reports in one pass and commit. Later, pending dated reports that
+    sort after every decided one are merged one at a time, each in one commit: a failed merge leaves the table intact and a restart continues
     with the first report not decided. An ambiguous report is rejected whole. A
     report dated before one already decided (it landed late) makes the job
     decide all reports anew, in date order and one commit. Only report-level
@@ -196,7 +187,9 @@ def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_ro
     reports = {(r["report_date"], r["report_path"]) for r in
                candidates.select("report_date", "report_path").distinct().collect()}
     pending = sorted(reports - decided)
-    if pending and decided and pending[0] < max(decided):
+    if pending and not decided:
+        _commit_history(table, candidates, null_safe)
+    elif pending and pending[0] < max(decided):
         _commit_history(table, (history or (lambda: candidates))().where(F.col("report_date").isNotNull()), null_safe)
     elif pending and one_commit:
         base = table.read(ol.LINE_SCHEMA_DDL).select(

@@ -9,6 +9,7 @@ from lotbook.operators.order_lines import distinct_file_lines
 from lotbook.operators.routing import group_names, routes_for
 from lotbook.plans.sql_fragments import DISTINCT_ORDER_ROWS
 from lotbook.sinks.exports import export_groups, group_manifest
+from lotbook.sinks.scratch import job_folder, materialize
 from lotbook.sources.tables import read_table
 
 ORDER_REPORT_COLUMNS = ["report_path", "row_no", "sku", "description", "batch", "quantity"]
@@ -54,27 +55,49 @@ def group_export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_manifest(report, reports, group_names(routes(spark, data_dir, "sales")))
 
 
+_EXPORTS = {"sales": (sales_report, "order_report_lines", rp.SALES_SORT),
+            "inbound": (inbound_report, "inbound_lines", rp.INBOUND_SORT),
+            "returns": (returns_report, "return_lines", rp.RETURNS_SORT)}
+
+
+def _export(spark: SparkSession, data_dir: str, kind: str, root: str | None) -> tuple[DataFrame, DataFrame]:
+    """Rows and manifest of the report of ``kind``, exported below ``root``."""
+    if kind not in _EXPORTS:
+        raise ValueError(f"unknown report kind {kind!r}")
+    report, table, sort = _EXPORTS[kind]
+    rows = materialize(report(spark, data_dir), f"{kind}-report")
+    reports = read_table(spark, data_dir, table, ["report_path"])
+    manifest = materialize(group_manifest(rows, reports, group_names(routes(spark, data_dir, kind))), f"{kind}-manifest")
+    export_groups(rows, manifest, root or job_folder(spark, f"{kind}_report"), sort)
+    return rows, manifest
+
+
 def export_report(spark: SparkSession, data_dir: str, kind: str, root: str) -> DataFrame:
     """Write the report of ``kind`` as one output per (report, group) plus a manifest.
 
     Returns the manifest. Every group of the kind gets an output, empty or not,
     and the export replaces older ones in a single commit.
     """
-    if kind == "sales":
-        rows, sort = sales_report(spark, data_dir), rp.SALES_SORT
-        reports = read_table(spark, data_dir, "order_report_lines", ["report_path"])
-    elif kind == "inbound":
-        rows, sort = inbound_report(spark, data_dir), rp.INBOUND_SORT
-        reports = read_table(spark, data_dir, "inbound_lines", ["report_path"])
-    elif kind == "returns":
-        rows, sort = returns_report(spark, data_dir), rp.RETURNS_SORT
-        reports = read_table(spark, data_dir, "return_lines", ["report_path"])
-    else:
-        raise ValueError(f"unknown report kind {kind!r}")
-    rows = rows.cache()
-    manifest = group_manifest(rows, reports, group_names(routes(spark, data_dir, kind))).cache()
-    export_groups(rows, manifest, root, sort)
-    return manifest
+    return _export(spark, data_dir, kind, root)[1]
+
+
+def exported_sales(spark: SparkSession, data_dir: str, export_root: str | None = None) -> DataFrame:
+    """The sales report, exported per order report and product group.
+
+    This and the two jobs below export to a new folder in the shared one
+    unless given ``export_root``, and return the exported rows.
+    """
+    return _export(spark, data_dir, "sales", export_root)[0]
+
+
+def exported_inbound(spark: SparkSession, data_dir: str, export_root: str | None = None) -> DataFrame:
+    """The inbound report, exported per inbound report file and product group."""
+    return _export(spark, data_dir, "inbound", export_root)[0]
+
+
+def exported_returns(spark: SparkSession, data_dir: str, export_root: str | None = None) -> DataFrame:
+    """The sellable-returns report, exported per returns report file and product group."""
+    return _export(spark, data_dir, "returns", export_root)[0]
 
 
 # The reports restated in plain SQL (DuckDB over the landed tables); the tests compare them.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators import stock as ops
 from lotbook.plans.sql_fragments import utc_day
+from lotbook.sinks.scratch import job_folder
 from lotbook.sinks.tables import VersionedTable
 from lotbook.sources.tables import read_table
 
@@ -34,11 +35,12 @@ def stock_statement(spark: SparkSession, data_dir: str, start_day=DEFAULT_START,
     return ops.stock_statement(snapshots(spark, data_dir), start_day, end_day)
 
 
-def write_stock_statement(spark: SparkSession, data_dir: str, root: str, start_day=DEFAULT_START,
+def write_stock_statement(spark: SparkSession, data_dir: str, root: str | None = None, start_day=DEFAULT_START,
                           end_day=DEFAULT_END) -> DataFrame:
     """Commit the statement of a day pair to the statement table, replacing any
-    earlier statement of the same pair; returns the committed rows."""
-    table = VersionedTable(spark, root)
+    earlier statement of the same pair; returns the committed rows. ``root`` is
+    a new folder in the shared one by default."""
+    table = VersionedTable(spark, root or job_folder(spark, "stock_statement"))
     table.commit(stock_statement(spark, data_dir, start_day, end_day), part=f"{start_day}_{end_day}")
     return table.read()
 

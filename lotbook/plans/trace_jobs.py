@@ -11,6 +11,7 @@ from lotbook.operators import trace as tr
 from lotbook.operators.households import households
 from lotbook.plans.order_jobs import latest_order_line_state
 from lotbook.plans.sql_fragments import LATEST_STATE
+from lotbook.sinks.scratch import job_folder, materialize
 from lotbook.sinks.tables import VersionedTable
 from lotbook.sources.tables import read_table
 
@@ -75,6 +76,19 @@ def append_trace(spark: SparkSession, data_dir: str, table_root: str) -> DataFra
     return tr.skipped_responses(od, bd)
 
 
+def stored_trace(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Traceability lines of every run, read back from the trace table they were appended to.
+
+    Below ``root`` (a new folder in the shared one by default) lie the table
+    and, beside it, how many responses of each run were skipped. A rerun of a
+    run replaces its part of both.
+    """
+    root = root or job_folder(spark, "batch_trace")
+    skipped = materialize(append_trace(spark, data_dir, f"{root}/lines"), "skipped-responses")
+    VersionedTable(spark, f"{root}/skipped").commit_parts(skipped, "run_id")
+    return VersionedTable(spark, f"{root}/lines").read(tr.TRACE_SCHEMA_DDL)
+
+
 def trace_skipped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per harvest run and endpoint: order and batch responses that did not count."""
     return tr.skipped_responses(order_documents(spark, data_dir), batch_documents(spark, data_dir))

@@ -131,10 +131,12 @@ def daily_sales_stream(spark: SparkSession, data_dir: str, state_root: str | Non
         sum_or_zero("quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
 
     def handle(updates: DataFrame, epoch_id: int) -> None:
+        updates = updates.persist()  # read twice; the stateful stage runs once
         current = table.read(DAILY_SALES)
         kept = current.join(updates.select("order_date", "product_group"), ["order_date", "product_group"],
                             "left_anti")
         table.commit(kept.unionByName(updates.select(*DAILY_SALES.names)))
+        updates.unpersist()
 
     run_until_caught_up(totals, handle, f"{state_root}/checkpoint", "update")
     return table.read(DAILY_SALES)
@@ -248,9 +250,7 @@ def trace_stream_append(spark: SparkSession, data_dir: str, state_root: str | No
         landed.unpersist()
 
     run_until_caught_up(orders.unionByName(batches), handle, f"{state_root}/checkpoint")
-    schema = T.StructType([T.StructField(c, T.LongType() if c == "quantity" else T.StringType())
-                           for c in tr.TRACE_COLUMNS])
-    return trace.read(schema)
+    return trace.read(tr.TRACE_SCHEMA_DDL)
 
 
 # ---------------------------------------------------------------- report files

@@ -7,6 +7,7 @@ from lotbook.operators import trace as tr
 from lotbook.operators.households import households
 from lotbook.plans import feed_jobs, trace_jobs
 from lotbook.sources import csv_reports
+from oracle import diff
 
 PAGE = "run_id STRING, page INT, status_code INT, body STRING"
 
@@ -134,6 +135,15 @@ def test_trace_append_replaces_rerun(spark, sf001, workdir):
     assert VersionedTable(spark, root).read().count() == trace_jobs.batch_trace(spark, sf001).count()
 
 
+def test_stored_trace_holds_lines_and_skipped_responses(spark, data_root, workdir):
+    from lotbook.sinks.tables import VersionedTable
+    for sf in ("sf0.01", "odd"):
+        d, root = f"{data_root}/{sf}", f"{workdir}/{sf}"
+        assert diff(trace_jobs.stored_trace(spark, d, root), trace_jobs.BATCH_TRACE_SQL, d) == ""
+        skipped = VersionedTable(spark, f"{root}/skipped").read()
+        assert diff(skipped, trace_jobs.TRACE_SKIPPED_RESPONSES_SQL, d) == ""
+
+
 def _python_csv_ingest(files):
     """The CSV ingest rules restated with the standard csv module."""
     import csv
@@ -191,9 +201,10 @@ def test_csv_ingest_matches_python_csv(spark, data_root, sf):
 def test_picked_reports_land_for_ingest(spark, data_root, workdir):
     from lotbook.sinks.tables import VersionedTable
     d = f"{data_root}/sf0.1"
-    skips = feed_jobs.land_picked_reports(spark, d, f"{workdir}/landed")
-    landed = VersionedTable(spark, f"{workdir}/landed").read()
-    assert landed.count() == feed_jobs.report_pickup(spark, d).count()
+    landed = feed_jobs.land_picked_reports(spark, d, f"{workdir}/landed")
+    assert diff(landed, feed_jobs.REPORT_PICKUP_SQL, d) == ""
+    skips = VersionedTable(spark, f"{workdir}/landed").read_side(
+        "_skips", "run_id STRING, failed_listings BIGINT, failed_downloads BIGINT")
     assert skips.count() == spark.read.parquet(f"{d}/report_listings.parquet").select("run_id").distinct().count()
     files = landed.select("report_id", F.lit(200).alias("status_code"), "content")
     assert csv_reports.parse_lines(files)[0].count() > 0
@@ -201,6 +212,7 @@ def test_picked_reports_land_for_ingest(spark, data_root, workdir):
 
 def test_inbound_records_and_cursor_are_stored(spark, sf001, workdir):
     from lotbook.sinks.tables import VersionedTable
-    records = feed_jobs.store_inbound_records(spark, sf001, f"{workdir}/records", f"{workdir}/cursor")
-    cursor = VersionedTable(spark, f"{workdir}/cursor").read().collect()[0]["since_id"]
+    records = feed_jobs.store_inbound_records(spark, sf001, f"{workdir}/records")
+    assert diff(records, feed_jobs.INBOUND_FEED_RECORDS_SQL, sf001) == ""
+    cursor = VersionedTable(spark, f"{workdir}/records").read_side("_cursor", "since_id BIGINT").collect()[0]["since_id"]
     assert cursor == records.agg(F.max("inbound_id")).collect()[0][0]

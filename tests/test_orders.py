@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from collections import defaultdict
 
 import pytest
@@ -61,6 +62,23 @@ def test_upsert_examples(spark):
     assert sorted(r.status for r in table.collect()) == ["queued"] * 4
 
 
+def test_conflicts_list_one_pair_per_settled_report(spark):
+    """Thirty reports repeat the key of the first; no pair among them is needed to reject all but that one."""
+    keyed = spark.createDataFrame([(i, *line("O1", q)) for i in range(1, 31) for q in (1, 2)], f"ord INT, {LINE_SCHEMA}")
+    pairs = sorted(map(tuple, up.report_conflicts(keyed, False).collect()))
+    assert pairs == [(1, later) for later in range(2, 31)]
+    assert up.resolve_applied(30, pairs) == {1}
+
+
+def test_upsert_keeps_decisions_and_takes_only_new_reports(spark, data_root, workdir):
+    d, root = f"{data_root}/sf0.01", f"{workdir}/t"
+    first = rows_of_spark(order_jobs.order_lines_upsert(spark, d, root))
+    assert rows_of_spark(order_jobs.order_lines_upsert(spark, d, root)) == first
+    assert len(os.listdir(f"{root}/data/_all")) == 1  # nothing new, so no second version
+    rejected = order_jobs.upsert_decisions(spark, d).where("not applied").select("report_path")
+    assert rows_of_spark(order_jobs.rejected_reports(spark, root).select("report_path")) == rows_of_spark(rejected)
+
+
 def test_merge_report_raises_on_ambiguity(spark):
     t = spark.createDataFrame([line("O1", 1)], LINE_SCHEMA).select(*ol.LINE_COLUMNS)
     s = spark.createDataFrame([line("O1", 1), (lambda r: r[:11] + ("Open",))(line("O1", 2))],
@@ -116,7 +134,6 @@ def test_reload_matches_sql_statement(spark, sf001):
 
 def test_incremental_upsert_resumes_and_rebuilds(spark, data_root, workdir):
     """Stepwise merges in date order, a stop and restart, and a late report all end at the batch upsert."""
-    import os
     d = f"{data_root}/sf0.01"
     raw = spark.read.parquet(f"{d}/order_report_lines.parquet")
     paths = sorted(r[0] for r in raw.select("report_path").distinct().collect())
@@ -138,7 +155,6 @@ def test_incremental_upsert_resumes_and_rebuilds(spark, data_root, workdir):
 
 def test_incremental_upsert_stepwise_equals_batch(spark, data_root, workdir):
     """Reports arriving in date order are merged one by one and end at the batch upsert."""
-    import os
     d = f"{data_root}/sf0.01"
     raw = spark.read.parquet(f"{d}/order_report_lines.parquet")
     paths = sorted(r[0] for r in raw.select("report_path").distinct().collect())[:10]

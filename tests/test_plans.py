@@ -2,6 +2,7 @@
 
 import pytest
 
+from lotbook.operators.upsert import upsert_history
 from lotbook.plans import analytics, feed_jobs, order_jobs, report_jobs, stock_jobs, trace_jobs
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
@@ -42,6 +43,6 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_upsert_plan_has_no_nested_loops(spark, sf001):
-    text = plan(spark, order_jobs.order_lines_upsert(spark, sf001))
+    text = plan(spark, upsert_history(order_jobs.collapsed_with_dates(spark, sf001))[0])
     assert not [f for f in FORBIDDEN if f in text]
     assert "Window" in text and "BroadcastHashJoin" in text

@@ -1,9 +1,11 @@
 import os
+from urllib.parse import unquote
 
 import pytest
 
 from lotbook.operators import reports as rp
 from lotbook.plans import report_jobs
+from lotbook.sinks.tables import VersionedTable
 from oracle import diff
 
 ROUTES = [("sales", "Kombucha", "description", "Kombucha Original 4x 1L"),
@@ -66,12 +68,23 @@ def test_export_writes_every_group(spark, sf001, workdir):
     folders = os.listdir(f"{workdir}/sales/data/_all/{version}")
     assert len([f for f in folders if f.startswith("report_path=")]) == manifest.select("report_path").distinct().count()
     assert sum(r.rows for r in rows) == report_jobs.sales_report(spark, sf001).count()
-    assert empty is not None
+    marked = {f"report_path={r.report_path}/product_group={r.product_group}" for r in empty}
+    found = {os.path.relpath(folder, f"{workdir}/sales/data/_all/{version}")
+             for folder, _, files in os.walk(f"{workdir}/sales/data/_all/{version}") if "_EMPTY" in files}
+    assert {unquote(f) for f in found} == marked
+
+
+@pytest.mark.parametrize("kind", ["sales", "inbound", "returns"])
+def test_exported_report_returns_its_rows(spark, data_root, workdir, kind):
+    for sf in ("sf0.01", "odd"):
+        d = f"{data_root}/{sf}"
+        rows = getattr(report_jobs, f"exported_{kind}")(spark, d, f"{workdir}/{sf}")
+        assert diff(rows, getattr(report_jobs, f"{kind.upper()}_REPORT_SQL"), d) == ""
+        assert VersionedTable(spark, f"{workdir}/{sf}").read().count() == rows.count()
 
 
 @pytest.mark.parametrize("kind", ["sales", "inbound", "returns"])
 def test_reexport_replaces_every_group(spark, sf001, workdir, kind):
-    from lotbook.sinks.tables import VersionedTable
     root = f"{workdir}/{kind}"
     report_jobs.export_report(spark, sf001, kind, root)
     manifest = report_jobs.export_report(spark, sf001, kind, root).collect()
