@@ -30,7 +30,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rejected = rejected.select(F.col("doc_id").alias(ROW)).distinct()
+    """``docs`` but for the rejected ones, as ``_keyed`` names them.
+
+    The names are written first, so that Spark knows their size: while they are
+    few it broadcasts them and no text is shuffled, else it joins by sorting.
+    """
+    rejected = materialize(rejected.select(F.col("doc_id").alias(ROW)).distinct(), "rejected")
     return docs.withColumn(ROW, F.xxhash64("doc_id", "text")).join(rejected, ROW, "left_anti").select(*docs.columns)
 
 
@@ -48,7 +53,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     without an id can't be told apart and stay.
     """
     found = simhash.near_duplicates(docs)
-    kept = docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    copies = materialize(found.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
     return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))

@@ -11,6 +11,8 @@ from xxhash import xxh64_intdigest
 
 #: Text bytes handled at once; a single longer text is handled alone.
 TEXT_BYTES = 18 << 20
+#: The same for work that holds many numbers per word.
+FEWER_BYTES = 8 << 20
 #: Multiplier that spreads bits when hashes are combined.
 ODD = np.uint64(0x9E3779B97F4A7C15)
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.llm.batches import run_hashes, split_words, text_slices, word_hashes
+from lotbook.llm.batches import FEWER_BYTES, run_hashes, split_words, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 LEAKED_FROM = 0.8
@@ -122,7 +122,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leaked_from: float = LEAKE
 def _search(docs: DataFrame, rows: list[tuple[int, str]], leaked_from: float) -> DataFrame:
     def search(batches):
         items = Items(rows)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, text_bytes=FEWER_BYTES):
             words, counts = plain_words(batch.column("text"))
             ends, found = np.cumsum(counts), []
             for text, possible in items.candidates(*_shingle_hashes(words, counts)).items():

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lotbook.llm.batches import split_words, text_slices
+from lotbook.llm.batches import FEWER_BYTES, split_words, text_slices
 from lotbook.llm.samples import bounded_sample, held_out
 
 #: Texts of each language that piece probabilities are learned from.
@@ -27,8 +27,6 @@ LONGEST_PIECE = 6
 #: Longer runs of letters are scored in stretches of so many.
 LONGEST_WORD = 32
 WORDS_AT_ONCE = 20_000
-#: Text bytes judged at once: each word takes a number per language, so less than elsewhere.
-TEXT_BYTES = 8 << 20
 UNKNOWN = "und"
 #: Count that every piece has in every language before any text is read.
 PRIOR = 0.05
@@ -111,7 +109,7 @@ def learn(docs: DataFrame, vocabulary: str, sample_texts: int = SAMPLE_TEXTS) ->
 
     def count(batches):
         pieces = Pieces(vocabulary)
-        for batch in text_slices(batches, text_bytes=TEXT_BYTES):
+        for batch in text_slices(batches, text_bytes=FEWER_BYTES):
             langs = batch.column("lang").dictionary_encode()
             words, per_text = letter_words(batch.column("text"))
             coded = words.dictionary_encode()
@@ -147,7 +145,7 @@ def identify(docs: DataFrame, vocabulary: str, langs: list[str], chances: np.nda
     """
     def judge(batches):
         pieces = Pieces(vocabulary)
-        for batch in text_slices(batches, text_bytes=TEXT_BYTES):
+        for batch in text_slices(batches, text_bytes=FEWER_BYTES):
             words, per_text = letter_words(batch.column("text"))
             coded = words.dictionary_encode()
             ends = np.cumsum(per_text)

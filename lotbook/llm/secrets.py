@@ -89,8 +89,9 @@ def redact(docs: DataFrame, secrets: DataFrame) -> DataFrame:
 
     ``n_chars``, where there is such a column, follows the new text.
     """
-    live = (secrets.select(F.col("key").alias("_key"), F.filter("secrets", lambda s: s["live"]).alias("_live"))
-            .where(F.size("_live") > 0).dropDuplicates(["_key"]))
+    live = secrets.select(F.col("key").alias("_key"), F.filter("secrets", lambda s: s["live"]).alias("_live"))
+    # Written first, so that its size is known: while it is small, the texts are joined where they are.
+    live = materialize(live.where(F.size("_live") > 0).dropDuplicates(["_key"]), "live-secrets")
 
     def cut(state: Column, s: Column) -> Column:
         length = s["value_start"] - state["position"]
