@@ -17,8 +17,15 @@ FEWER_BYTES = 8 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Hand free memory back to the system: Python workers live on from task to task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # where NumPy's arrays lie
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", text_bytes: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, NULL texts as '', in slices of about ``text_bytes``."""
+    release_memory()
     for batch in batches:
         at = batch.schema.get_field_index(column)
         texts = pc.fill_null(batch.column(at).cast(pa.large_string()), "")
@@ -30,7 +37,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", text_by
             stop = max(start + 1, int(np.searchsorted(ends, used + text_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
