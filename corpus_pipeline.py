@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.llm import decontamination, languages, packing, secrets, simhash
+from lotbook.llm.batches import FEWER_BYTES
 from lotbook.llm.samples import held_out
 from lotbook.sinks.scratch import materialize
 
@@ -73,7 +74,7 @@ def no_live_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, each piece with its sequence and offset there."""
-    return packing.pack(packing.token_pieces(docs, _vocabulary("word_bpe_49k.json")))
+    return packing.pack(packing.token_pieces(docs, _vocabulary("word_bpe_49k.json"), text_bytes=FEWER_BYTES))
 
 
 STAGES = [

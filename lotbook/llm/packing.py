@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotbook.llm.batches import text_slices
+from lotbook.llm.batches import TEXT_BYTES, text_slices
 from lotbook.llm.vocabulary import Vocabulary
 from lotbook.sinks.scratch import materialize
 
@@ -32,17 +32,19 @@ TRIED = 20_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1,
+                 text_bytes: int = TEXT_BYTES) -> DataFrame:
     """Token ids of every text, closed by ``end_id``, cut into pieces of at most ``capacity``.
 
     ``ids`` holds little-endian unsigned 32-bit ids; ``start`` is the number of
     the document's ids before the piece. Only documents longer than the
     capacity are cut. A NULL text counts as empty and yields the end id alone;
-    repeated rows each yield their pieces.
+    repeated rows each yield their pieces. Fewer ``text_bytes`` at once take less
+    memory and more time.
     """
     def cut(batches):
         encoder = Vocabulary(vocabulary)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, text_bytes=text_bytes):
             for first, ids, lengths in encoder.encode_texts(batch.column("text")):
                 ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4")
                 lengths = lengths + 1
