@@ -43,7 +43,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: those without a text or a letter in it."""
     vocabulary = _vocabulary("piece_bpe_32k.model")
-    found = languages.identify(_keyed(docs), vocabulary, *languages.learn(docs.where(~held_out()), vocabulary))
+    langs, chances = languages.learn(docs.where(~held_out()), vocabulary)
+    if not langs:  # every text would be in an unknown language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(_keyed(docs), vocabulary, langs, chances)
     return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN))
 
 
