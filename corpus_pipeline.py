@@ -51,17 +51,24 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one row of each near-duplicate group: the one with the smallest id, one without an id only if none has any.
 
-    Rows that repeat an id are one document, and one of them stays. Rows
-    without an id can't be told apart and stay.
+    Rows are judged by their own text, also where they repeat an id. Of rows
+    equal in id and text one stays.
     """
-    found = simhash.near_duplicates(docs)
-    copies = materialize(found.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+    groups = (simhash.near_duplicates(_keyed(docs)).groupBy(F.col("doc_id").alias(ROW), "component_id")
+              .agg(F.count("*").alias("alike")))
+    ids = docs.select(F.xxhash64("doc_id", "text").alias(ROW), "doc_id").distinct()
+    rows = materialize(groups.join(ids, ROW), "group-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW, "alike")
+    first = materialize(rows.groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{ROW}", "first.alike"),
+                        "group-firsts")
+    kept = _without(docs, rows.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
+    repeated = first.where("alike > 1").select(ROW)
+    if repeated.isEmpty():
         return kept
-    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    again = kept.withColumn(ROW, F.xxhash64("doc_id", "text")).join(repeated, ROW, "left_semi")
+    return _without(kept, repeated.withColumnRenamed(ROW, "doc_id")).union(again.dropDuplicates([ROW]).select(*docs.columns))
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -48,3 +48,13 @@ def test_documents_stay_when_no_language_is_labelled(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
+def test_one_row_of_each_group_stays_where_ids_repeat_or_lack(spark, tmp_path):
+    rng = random.Random(2)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(5))
+    rows = [(1, a, "x"), (2, a, "x"), (2, b, "x"), (3, c, "x"), (3, d, "x"), (3, d, "y"),
+            (None, c, "x"), (None, e, "x"), (None, e, "x"), (None, e + " more", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [(r.doc_id, r.text.removesuffix(" more")) for r in corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (3, c), (3, d), (None, e)], key=str)
