@@ -49,7 +49,9 @@ def _matches(text: Column, at: int) -> Column:
 
 
 def _looks_random(value: Column) -> Column:
-    return (F.size(F.array_distinct(F.split(value, ""))) >= 8) & ~value.rlike(PLACEHOLDER)
+    """Half as many distinct characters as it is long, or five: random digits, the fewest characters in use, have those too."""
+    distinct = F.size(F.array_distinct(F.split(value, "")))
+    return (distinct * 2 >= F.least(F.length(value), F.lit(10))) & ~value.rlike(PLACEHOLDER)
 
 
 def _key() -> Column:
