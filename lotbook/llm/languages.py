@@ -9,6 +9,10 @@ the product over its words.
 from __future__ import annotations
 
 import os
+from collections import deque
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +26,10 @@ from lotbook.llm.samples import bounded_sample, held_out
 
 #: Texts of each language that piece probabilities are learned from.
 SAMPLE_TEXTS = 1500
-#: Letters of the longest piece used, its mark for a word's start included.
-LONGEST_PIECE = 6
-#: Longer runs of letters are scored in stretches of so many.
-LONGEST_WORD = 32
-WORDS_AT_ONCE = 20_000
+#: Words looked at together, and their letters, the room after shorter words included; a longer word is scored alone.
+WORDS_AT_ONCE, LETTERS_AT_ONCE = 10_000, 200_000
+#: Letters after which running probabilities are scaled, so that long words don't fall to 0.
+SCALED_EVERY = 16
 UNKNOWN = "und"
 #: Count that every piece has in every language before any text is read.
 PRIOR = 0.05
@@ -37,11 +40,19 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 def letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Lower-case runs of letters of all texts, and how many each text has."""
     letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL]+", " ")
-    words, counts = split_words(letters)
-    if len(words) and pc.max(pc.utf8_length(words)).as_py() > LONGEST_WORD:
-        letters = pc.replace_substring_regex(letters, rf"(\pL{{{LONGEST_WORD}}})", r"\1 ")
-        words, counts = split_words(letters)
-    return words, counts
+    return split_words(letters)
+
+
+def of_similar_length(words: list[str]) -> Iterator[list[int]]:
+    """Positions of all words, shortest first, in parts of bounded size."""
+    part: list[int] = []
+    for i in sorted(range(len(words)), key=lambda i: len(words[i])):
+        if part and (len(part) == WORDS_AT_ONCE or (len(part) + 1) * (len(words[i]) + 1) > LETTERS_AT_ONCE):
+            yield part
+            part = []
+        part.append(i)
+    if part:
+        yield part
 
 
 class Pieces:
@@ -50,51 +61,77 @@ class Pieces:
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
         pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-        pieces = sorted(p for p in pieces if len(p) <= LONGEST_PIECE and p.removeprefix(START).isalpha())
-        keys = np.array([self._hash(np.array([[ord(c) for c in p]], np.uint64))[0] for p in pieces], np.uint64)
-        self.keys = np.sort(keys)
+        pieces = sorted(p for p in pieces if p.removeprefix(START).isalpha())
+        self.keys = self._keys(pieces)
+        #: Beginnings of longer pieces.
+        self.begun = self._keys({p[:n] for p in pieces for n in range(1, len(p))})
+        self.longest = max(map(len, pieces))
         #: One more than the pieces: a letter that is no piece.
         self.size = len(pieces) + 1
 
+    @classmethod
+    def _keys(cls, texts: Iterable[str]) -> np.ndarray:
+        texts = sorted(texts, key=len)
+        return np.sort(np.concatenate([cls._hash(np.array(list(alike), f"<U{n}").view(np.uint32).reshape(-1, n).astype(np.uint64))
+                                       for n, alike in groupby(texts, len)]))
+
+    @staticmethod
+    def _longer(key: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        key = (key ^ letter) * _BASE
+        return key ^ key >> np.uint64(31)
+
+    @classmethod
+    def _hash(cls, letters: np.ndarray) -> np.ndarray:
+        return reduce(cls._longer, letters.T, np.zeros(len(letters), np.uint64))
+
     @staticmethod
-    def _hash(letters: np.ndarray) -> np.ndarray:
-        key = np.full(len(letters), letters.shape[1], np.uint64)
-        for column in letters.T:
-            key = (key ^ column) * _BASE
-            key ^= key >> np.uint64(31)
-        return key
-
-    def at_each_place(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Word lengths, and the piece of each length that ends after each letter (-1: none)."""
+    def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return at, keys[at] == wanted
+
+    def within(self, words: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Word lengths, and for each piece length from 1 on where such pieces end, in order, and which they are.
+
+        An end is the place of the last letter times the number of words, plus the word's position.
+        """
         width = max(map(len, words)) + 1
-        letters = np.array([START + w for w in words], f"<U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
-        lengths = (letters > 0).sum(axis=1)
-        found = np.full((LONGEST_PIECE, width, len(words)), -1, np.int32)
-        for size in range(1, min(LONGEST_PIECE, width) + 1):
-            for start in range(width - size + 1):
-                own = np.flatnonzero(lengths >= start + size)
-                key = self._hash(letters[own, start:start + size])
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                piece = np.where(self.keys[at] == key, at, self.size - 1 if size == 1 else -1)
-                found[size - 1, start + size - 1, own] = piece
+        letters = np.array([START + w for w in words], f"<U{width}").view(np.uint32).reshape(len(words), width).T
+        lengths = (letters > 0).sum(axis=0)
+        letters = letters.ravel()
+        ends = np.flatnonzero(letters)
+        key, found = np.zeros(len(ends), np.uint64), []
+        for size in range(1, self.longest + 1):
+            key = self._longer(key, letters[ends].astype(np.uint64))
+            piece, known = self._find(self.keys, key)
+            found.append((ends, np.where(known, piece, self.size - 1)) if size == 1 else (ends[known], piece[known]))
+            more = self._find(self.begun, key)[1] & (ends + len(words) < len(letters))
+            ends, key = ends[more] + len(words), key[more]
         return lengths, found
 
 
 def word_scores(pieces: Pieces, words: list[str], chances: np.ndarray) -> np.ndarray:
     """Log probability of every word in every language; ``chances`` is languages by pieces."""
     scores = np.zeros((len(words), len(chances)))
-    by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
-    padded = np.concatenate([chances, np.zeros((len(chances), 1))], axis=1).T  # piece -1 has no chance
-    for first in range(0, len(words), WORDS_AT_ONCE):
-        own = by_length[first:first + WORDS_AT_ONCE]
-        lengths, found = pieces.at_each_place([words[i] for i in own])
-        forward = [np.ones((len(own), len(chances)))]
-        for place in range(found.shape[1]):
-            total = np.zeros_like(forward[0])
-            for size in range(1, min(LONGEST_PIECE, place + 1) + 1):
-                total += forward[place + 1 - size] * padded[found[size - 1, place]]
-            forward.append(np.where((lengths > place)[:, None], total, forward[place]))
-        scores[own] = np.log(forward[-1])
+    of_piece = np.ascontiguousarray(chances.T)
+    for own in of_similar_length(words):
+        lengths, found = pieces.within([words[i] for i in own])
+        places = np.arange(lengths.max() + 1) * len(own)
+        found = [(size, ends, piece, np.searchsorted(ends, places).tolist()) for size, (ends, piece) in enumerate(found, 1)]
+        scale = np.zeros((len(own), len(chances)))
+        forward = deque([np.ones_like(scale)], maxlen=pieces.longest)
+        for place in range(len(places) - 1):
+            total = np.zeros_like(scale)
+            for size, ends, piece, first in found:
+                low, high = first[place], first[place + 1]
+                if low < high:
+                    word = ends[low:high] - places[place]
+                    total[word] += forward[-size][word] * of_piece[piece[low:high]]
+            total[lengths <= place] = forward[-1][lengths <= place]
+            forward.append(total)
+            if place % SCALED_EVERY == SCALED_EVERY - 1:
+                scale += np.log(total)
+                forward = deque([f / total for f in forward], maxlen=pieces.longest)
+        scores[own] = np.log(forward[-1]) + scale
     return scores
 
 
@@ -118,11 +155,10 @@ def learn(docs: DataFrame, vocabulary: str, sample_texts: int = SAMPLE_TEXTS) ->
             uses = np.zeros((len(langs.dictionary), len(distinct)))
             np.add.at(uses, (owner, coded.indices.to_numpy()), 1)
             totals = np.zeros((len(uses), pieces.size))
-            for first in range(0, len(distinct), WORDS_AT_ONCE):
-                _, found = pieces.at_each_place(distinct[first:first + WORDS_AT_ONCE])
-                at = found.reshape(-1, found.shape[2])
-                for total, use in zip(totals, uses[:, first:first + WORDS_AT_ONCE]):
-                    total += np.bincount(at[at >= 0], np.broadcast_to(use, at.shape)[at >= 0], minlength=pieces.size)
+            for own in of_similar_length(distinct):
+                for ends, piece in pieces.within([distinct[i] for i in own])[1]:
+                    for total, use in zip(totals, uses[:, own]):
+                        total += np.bincount(piece, use[ends % len(own)], minlength=pieces.size)
             lang, piece = np.nonzero(totals)
             yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang)), pa.array(piece, pa.int32()),
                                               pa.array(totals[lang, piece])], names=["lang", "piece", "n"])

@@ -1,6 +1,7 @@
 import os
 import random
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,13 @@ SCHEMA = "doc_id long, text string, lang string, score string, n_chars long"
 
 def plain_score(word, chances, known):
     """Sum over all ways to cut the word, by recursion."""
-    if not word:
-        return 1.0
-    return sum(chances[known.get(word[:n], len(known) if n == 1 else None)] * plain_score(word[n:], chances, known)
-               for n in range(1, min(len(word), languages.LONGEST_PIECE) + 1) if n == 1 or word[:n] in known)
+    @cache
+    def from_letter(i):
+        if i == len(word):
+            return 1.0
+        return sum(chances[known.get(word[i:j], len(known) if j == i + 1 else None)] * from_letter(j)
+                   for j in range(i + 1, len(word) + 1) if j == i + 1 or word[i:j] in known)
+    return from_letter(0)
 
 
 @pytest.fixture(scope="module")
@@ -27,18 +31,19 @@ def vocabulary():
 
 def test_word_scores_sum_all_segmentations(vocabulary):
     pieces = languages.Pieces(vocabulary)
-    words = ["the", "straße", "a", "nationality", "ñandú", "語x"]
+    words = ["the", "straße", "a", "nationality", "ñandú", "語x", "donaudampfschifffahrtsgesellschaftskapitän"]
     chances = np.random.default_rng(0).dirichlet(np.ones(pieces.size), 2)
     known = {}
-    for text in {("▁" + w)[i:j] for w in words for i in range(len(w) + 1) for j in range(i + 1, min(i + 6, len(w) + 1) + 1)}:
+    for text in {("▁" + w)[i:j] for w in words for i in range(len(w) + 1) for j in range(i + 1, len(w) + 2)}:
         key = pieces._hash(np.array([[ord(c) for c in text]], np.uint64))[0]
         at = np.searchsorted(pieces.keys, key)
         if at < len(pieces.keys) and pieces.keys[at] == key:
             known[text] = at
+    assert max(map(len, known)) > 6
     for scores, word in zip(languages.word_scores(pieces, words, chances), words):
         for score, chance in zip(scores, chances):
             table = {i: chance[i] for i in known.values()} | {len(known): chance[-1]}
-            assert np.isclose(np.exp(score), plain_score("▁" + word, table, known))
+            assert np.isclose(score, np.log(plain_score("▁" + word, table, known)))
 
 
 def test_languages_of_held_out_documents(spark, vocabulary, data_root):
