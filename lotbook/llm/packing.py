@@ -1,8 +1,9 @@
 """Packing tokenised documents into training sequences of a fixed capacity.
 
 Sequences are planned from the number of pieces of each length, at most one
-count per token of capacity however many documents there are. The plan comes
-from bin completion (Korf, 2002): take the largest piece left, enumerate the
+count per token of capacity however many documents there are. The plan starts
+as best-fit decreasing's and is bettered, where it wastes a sequence, by bin
+completion (Korf, 2002): take the largest piece left, enumerate the
 undominated fillings of the room beside it, and branch on them, dropping
 branches whose waste already exceeds what a better plan could afford. Spark
 then numbers the pieces of each length and looks up their places.
@@ -11,7 +12,7 @@ then numbers the pieces of each length and looks up their places.
 from __future__ import annotations
 
 import os
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,8 +101,39 @@ def fillings(counts: dict[int, int], lengths: list[int], room: int) -> list[tupl
     return [chosen for _, chosen in sorted(found, key=lambda f: (f[0], len(f[1])))[:KEPT]]
 
 
+def best_fit(stock: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Best-fit decreasing: each piece, largest first, goes where it leaves the least room.
+
+    Sequences filled alike are kept as one with their number.
+    """
+    by_room: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+    rooms: list[int] = []  # ascending
+
+    def put(sequence: tuple[int, ...], n: int, room: int) -> None:
+        if n and room not in by_room:
+            insort(rooms, room)
+            by_room[room] = []
+        if n:
+            by_room[room].append((sequence, n))
+
+    for length in sorted(stock, reverse=True):
+        left = stock[length]
+        while left:
+            at = bisect_left(rooms, length)
+            room = rooms[at] if at < len(rooms) else capacity
+            each = min(room // length, left)  # the room beside a piece is the least for the next one
+            sequence, n = by_room[room].pop() if at < len(rooms) else ((), left // each)
+            if at < len(rooms) and not by_room[room]:
+                del by_room[room], rooms[at]
+            filled = min(n, left // each)
+            put(sequence, n - filled, room)
+            put(sequence + (length,) * each, filled, room - each * length)
+            left -= filled * each
+    return [filled for alike in by_room.values() for filled in alike]
+
+
 def plan_sequences(stock: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Sequences as (piece lengths, how many alike), as few in all as the search finds.
+    """Sequences as (piece lengths, how many alike), as few in all as the search finds, never more than best fit's.
 
     It ends early once the plan meets the lower bound, all tokens over capacity.
     """
@@ -109,8 +141,9 @@ def plan_sequences(stock: dict[int, int], capacity: int) -> list[tuple[tuple[int
     lengths = sorted(counts)
     total = sum(length * n for length, n in counts.items())
     least = -(-total // capacity)
-    best: list[tuple[tuple[int, ...], int]] = []
-    fewest, used, waste, tried = None, 0, 0, 0
+    best = best_fit(counts, capacity)
+    fewest = sum(n for _, n in best)
+    used, waste, tried, descended = 0, 0, 0, False
     taken: list[tuple[tuple[int, ...], int]] = []
 
     def options() -> Iterator[tuple[int, ...]]:
@@ -129,7 +162,7 @@ def plan_sequences(stock: dict[int, int], capacity: int) -> list[tuple[tuple[int
             counts[length] += n * sequence.count(length)
         used, waste = used - n, waste - n * (capacity - sum(sequence))
 
-    branches = [options()] if lengths else []
+    branches = [options()] if fewest > least else []
     while branches:
         sequence = next(branches[-1], None)
         if sequence is None:
@@ -144,11 +177,13 @@ def plan_sequences(stock: dict[int, int], capacity: int) -> list[tuple[tuple[int
                 lengths.remove(length)
         taken.append((sequence, n))
         used, waste, tried = used + n, waste + n * (capacity - sum(sequence)), tried + 1
-        if not lengths and (fewest is None or used < fewest):
+        if not lengths and used < fewest:
             best, fewest = list(taken), used
-        if fewest is not None and (fewest == least or tried >= TRIED):
+        ended = not lengths or waste > (fewest - 1) * capacity - total
+        descended = descended or ended  # the first plan is always followed to its end
+        if fewest == least or descended and tried >= TRIED:
             break
-        if not lengths or fewest is not None and waste > (fewest - 1) * capacity - total:
+        if ended:
             put_back()
         else:
             branches.append(options())

@@ -58,7 +58,8 @@ def test_one_frequent_length_and_an_empty_table(spark):
 
 @pytest.mark.parametrize("lengths, capacity, fewest", [
     ([60, 50, 40, 30, 20], 100, 2), ([1] * 5000, 4096, 2), ([6, 5, 5, 4, 4, 3, 3], 10, 3), ([7, 7, 7], 10, 3), ([], 10, 0),
-    ([49, 41, 34, 33, 29, 26, 26, 22, 20, 19], 100, 3)])
+    ([49, 41, 34, 33, 29, 26, 26, 22, 20, 19], 100, 3),
+    ([195, 219, 235, 311, 320, 342, 355, 357, 368, 378, 387, 392, 394, 398, 423, 438, 447, 464, 472, 473], 1000, 8)])
 def test_plans_use_the_fewest_sequences(lengths, capacity, fewest):
     stock = {n: lengths.count(n) for n in set(lengths)}
     plan = packing.plan_sequences(dict(stock), capacity)
