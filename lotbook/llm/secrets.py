@@ -25,6 +25,34 @@ LIVE = "live"
 MAX_OWNERS = 2
 PLACEHOLDER = "(?i)example|sample|dummy|changeme|placeholder|your_|xxxx|0000000|1234567"
 REDACTED = "[secret removed]"
+#: Numbers folded, and characters of a text passed over, at once.
+BLOCK = 512
+
+
+def _bound(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _running(numbers: Column, combine) -> Column:
+    """What ``combine`` has made of the numbers up to each place, starting from 0.
+
+    Arrays are copied when they grow, so states are gathered block by block:
+    a text with very many hits takes little more time per hit than any other.
+    """
+    def add(state: Column, number: Column) -> Column:
+        return _bound(combine(state["last"], number), lambda new: F.struct(
+            new.alias("last"), F.concat(state["all"], F.array(new)).alias("all")))
+
+    def add_block(state: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(state["last"].alias("last"), F.array().cast("array<int>").alias("all")), add)
+        return _bound(own, lambda own: F.struct(own["last"].alias("last"), F.concat(state["all"], F.array(own["all"])).alias("all")))
+
+    def fold(numbers: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.size(numbers), F.lit(BLOCK)), lambda first: F.slice(numbers, first + 1, BLOCK))
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("last"), F.array().cast("array<array<int>>").alias("all")), add_block)["all"]
+
+    return F.flatten(_bound(numbers, fold))
 
 
 def _matches(text: Column, at: int) -> Column:
@@ -33,18 +61,16 @@ def _matches(text: Column, at: int) -> Column:
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)  # the text between the hits, so lengths add up to positions
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["position"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        value = F.regexp_extract(pair["hit"], pattern, group) if group else pair["hit"]
-        span = F.struct(start.alias("start"), F.lit(at).alias("kind_no"), end.alias("end"),
-                        (end - F.length(value)).alias("value_start"), value.alias("value"))
-        return F.struct(end.alias("position"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def placed(pairs: Column) -> Column:
+        ends = _running(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["hit"])), lambda end, length: end + length)
+        return F.zip_with(pairs, ends, lambda p, end: _bound(
+            F.regexp_extract(p["hit"], pattern, group) if group else p["hit"],
+            lambda value: F.struct((end - F.length(p["hit"])).alias("start"), F.lit(at).alias("kind_no"), end.alias("end"),
+                                   (end - F.length(value)).alias("value_start"), value.alias("value"))))
 
     none = F.array().cast("array<struct<start:int,kind_no:int,end:int,value_start:int,value:string>>")
     pairs = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("position"), none.alias("spans")), add, lambda s: s["spans"])
-    spans = F.filter(spans, lambda s: F.length(s["value"]) >= least)
+    spans = F.filter(_bound(pairs, placed), lambda s: F.length(s["value"]) >= least)
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
@@ -95,17 +121,24 @@ def redact(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     # Written first, so that its size is known: while it is small, the texts are joined where they are.
     live = materialize(live.where(F.size("_live") > 0).dropDuplicates(["_key"]), "live-secrets")
 
-    def cut(state: Column, s: Column) -> Column:
-        length = s["value_start"] - state["position"]
-        before = F.substring(F.col("text"), state["position"] + 1, length)
-        # A value that starts inside the one before it is gone already.
-        kept = F.when(length >= 0, F.concat(state["kept"], before, F.lit(REDACTED))).otherwise(state["kept"])
-        return F.struct(F.greatest(state["position"], s["end"]).alias("position"), kept.alias("kept"))
+    def cleaned(blocks: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            """Text from ``start`` to ``end``, found without counting characters from the text's begin."""
+            first = F.floor(start / BLOCK).cast("int")
+            around = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+            return F.substring(F.array_join(around, ""), start - first * BLOCK + 1, end - start)
 
-    cleaned = F.aggregate("_live", F.struct(F.lit(0).alias("position"), F.lit("").alias("kept")), cut,
-                          lambda s: F.concat(s["kept"], F.substring(F.col("text"), s["position"] + 1, F.length("text"))))
+        # A value that starts inside the one before it is gone already.
+        gone = _running(F.transform("_live", lambda s: s["end"]), F.greatest)
+        values = F.zip_with(F.col("_live"), F.concat(F.array(F.lit(0)), F.slice(gone, 1, F.size("_live") - 1)),
+                            lambda s, before: F.struct(before.alias("before"), s["value_start"].alias("start")))
+        kept = F.transform(values, lambda v: F.when(v["start"] >= v["before"], F.concat(stretch(v["before"], v["start"]), F.lit(REDACTED)))
+                           .otherwise(""))
+        return F.concat(F.array_join(kept, ""), stretch(F.array_max(F.transform("_live", lambda s: s["end"])), F.length("text")))
+
+    text = _bound(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), cleaned)
     joined = docs.withColumn("_key", _key()).join(live, "_key", "left").withColumn(
-        "text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(cleaned))
+        "text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(text))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars"))
                                    .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
@@ -113,7 +146,8 @@ def redact(docs: DataFrame, secrets: DataFrame) -> DataFrame:
 
 
 def _written(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    """Spans as text, each once."""
+    return F.array_distinct(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
 def document_secrets(spark, data_dir: str) -> DataFrame:
@@ -129,6 +163,6 @@ def document_secrets(spark, data_dir: str) -> DataFrame:
         s["value_start"].alias("start"), F.lit(len(KINDS)).alias("kind_no"), F.lit(LIVE).alias("kind"), s["end"].alias("end")))
     count = [F.expr(f"cast(size(filter(secrets, s -> s.kind_no = {i})) as long)").alias(f"n_{kind}")
              for i, kind in enumerate(BASE_KINDS)]
-    return found.select("doc_id", *count, F.sha2(_written(base), 256).alias("base_sha256"),
-                        _written(F.array_sort(F.array_distinct(F.concat(base, live)))).alias("spans"),
-                        F.size(F.array_distinct(live)).cast("long").alias("n_live"))
+    return found.select("doc_id", *count, F.sha2(F.array_join(_written(base), ","), 256).alias("base_sha256"),
+                        F.array_join(_written(F.array_sort(F.concat(base, live))), ",").alias("spans"),
+                        F.size(_written(live)).cast("long").alias("n_live"))
