@@ -19,12 +19,21 @@ from lotbook.llm.samples import held_out
 from lotbook.sinks.scratch import materialize
 
 ROW = "_row_key"
+#: Bytes of documents that reach a Python worker at once, unless a single one has more.
+BATCH_BYTES = 4 << 20
 
 
 def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep batches small for the session's jobs, as workers and their buffers live on; a bound set by the user stays."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(BATCH_BYTES))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """Documents named by their id and text, so that rows repeating an id are judged apart."""
     return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
@@ -41,13 +50,21 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a text or a letter in it."""
+    """Drop documents in no language, those without a text or a letter in it, and fill in ``lang`` where it is missing."""
+    _bound_batches(spark)
     vocabulary = _vocabulary("piece_bpe_32k.model")
     langs, chances = languages.learn(docs.where(~held_out()), vocabulary)
     if not langs:  # every text would be in an unknown language
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = languages.identify(_keyed(docs), vocabulary, langs, chances)
-    return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN))
+    found = materialize(languages.identify(_keyed(docs), vocabulary, langs, chances), "languages")
+    kept = _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN))
+    unlabelled = docs.where("lang is null")
+    if unlabelled.isEmpty():
+        return kept
+    guesses = materialize(found.select(F.col("doc_id").alias(ROW), F.col("lang_pred").alias("_guess")).distinct()
+                          .join(unlabelled.select(F.xxhash64("doc_id", "text").alias(ROW)), ROW, "left_semi"), "guessed-languages")
+    guessed = kept.withColumn(ROW, F.xxhash64("doc_id", "text")).join(guesses, ROW, "left")
+    return guessed.withColumn("lang", F.coalesce("lang", "_guess")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,6 +73,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Rows are judged by their own text, also where they repeat an id. Of rows
     equal in id and text one stays.
     """
+    _bound_batches(spark)
     groups = (simhash.near_duplicates(_keyed(docs)).groupBy(F.col("doc_id").alias(ROW), "component_id")
               .agg(F.count("*").alias("alike")))
     ids = docs.select(F.xxhash64("doc_id", "text").alias(ROW), "doc_id").distinct()
@@ -73,6 +91,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
+    _bound_batches(spark)
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return _without(docs, decontamination.find_leaks(_keyed(docs), benchmark))
 
@@ -84,6 +103,7 @@ def no_live_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, each piece with its sequence and offset there."""
+    _bound_batches(spark)
     return packing.pack(packing.token_pieces(docs, _vocabulary("word_bpe_49k.json"), text_bytes=FEWER_BYTES))
 
 
