@@ -50,6 +50,18 @@ def test_documents_stay_when_no_language_is_labelled(spark, tmp_path):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2}
 
 
+def test_missing_languages_are_filled_in(spark, tmp_path):
+    """Texts of invented words, each language with letters of its own."""
+    rng = random.Random(4)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
+    rows = [(i, text("abcdef" if i % 2 else "tuvwxyz"), ["en", "fr"][i % 2] if i < 40 else None, "x") for i in range(60)]
+    rows += [(60, "12", None, "x"), (41, rows[41][1], None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _guessed string")
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == sorted((i, ["en", "fr"][i % 2]) for i, *_ in rows if i != 60)
+
+
 def test_one_row_of_each_group_stays_where_ids_repeat_or_lack(spark, tmp_path):
     rng = random.Random(2)
     a, b, c, d, e = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(5))
