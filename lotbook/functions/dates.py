@@ -42,8 +42,8 @@ def serial_to_date(c) -> Column:
 
 
 def report_date(path) -> Column:
-    """First ``YYYY-MM-DD`` substring of a file path that is a real date, else NULL."""
-    shaped = F.regexp_extract_all(_col(path), F.lit(r"(\d{4}-\d{2}-\d{2})"), 1)
+    """First ``YYYY-MM-DD`` substring of a file path that is a real date, else NULL; substrings may overlap."""
+    shaped = F.regexp_extract_all(_col(path), F.lit(r"(?=(\d{4}-\d{2}-\d{2}))"), 1)
     parsed = F.transform(shaped, lambda s: F.try_to_date(s, "yyyy-MM-dd"))
     return F.get(F.filter(parsed, lambda d: d.isNotNull()), 0)
 

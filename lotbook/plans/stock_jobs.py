@@ -45,6 +45,13 @@ def write_stock_statement(spark: SparkSession, data_dir: str, root: str | None =
     return table.read()
 
 
+def reported_stock_change(spark: SparkSession, data_dir: str, root: str | None = None, start_day=DEFAULT_START,
+                          end_day=DEFAULT_END) -> DataFrame:
+    """``stock_change`` of a day pair, whose statement is written to the statement table first."""
+    write_stock_statement(spark, data_dir, root, start_day, end_day)
+    return stock_change(spark, data_dir, start_day, end_day)
+
+
 def weekly_stock_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock change of every Monday-to-Sunday week, tagged with its Monday."""
     return ops.weekly_stock_change(snapshots(spark, data_dir))

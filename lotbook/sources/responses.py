@@ -47,14 +47,19 @@ INBOUND_RECORD_SCHEMA = T.StructType([
 INBOUND_FEED_SCHEMA = T.StructType([T.StructField("Inbounds", T.ArrayType(INBOUND_RECORD_SCHEMA))])
 
 
-def is_json_object(body) -> Column:
+def _is_json(body, opening: str, closing: str, loose: str) -> Column:
+    """JSON of one shape. A variant refuses objects that repeat a key, so what it refuses is parsed once more without it."""
     body = F.col(body) if isinstance(body, str) else body
-    return body.rlike(r"^\s*\{") & F.try_parse_json(body).isNotNull()
+    parsed = F.try_parse_json(body).isNotNull() | (body.rlike(closing) & F.from_json(body, loose).isNotNull())
+    return body.rlike(opening) & parsed
+
+
+def is_json_object(body) -> Column:
+    return _is_json(body, r"^\s*\{", r"\}\s*$", "map<string,string>")
 
 
 def is_json_array(body) -> Column:
-    body = F.col(body) if isinstance(body, str) else body
-    return body.rlike(r"^\s*\[") & F.try_parse_json(body).isNotNull()
+    return _is_json(body, r"^\s*\[", r"\]\s*$", "array<string>")
 
 
 def has_fields(body) -> Column:

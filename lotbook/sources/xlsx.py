@@ -14,7 +14,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -48,13 +47,19 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found in workbook relationships")
 
 
+def _text(item) -> str:
+    """Text of a string item without its phonetic guides."""
+    guides = {t for guide in item.iter(f"{_MAIN}rPh") for t in guide.iter(f"{_MAIN}t")}
+    return "".join(t.text or "" for t in item.iter(f"{_MAIN}t") if t not in guides)
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     out = []
     for _, el in ElementTree.iterparse(io.BytesIO(z.read("xl/sharedStrings.xml"))):
         if el.tag == f"{_MAIN}si":
-            out.append("".join(t.text or "" for t in el.iter(f"{_MAIN}t")))
+            out.append(_text(el))
             el.clear()
     return out
 
@@ -73,7 +78,7 @@ def sheet_rows(content: bytes):
                     idx = _column_index(ref.group(1)) if ref else pos
                     kind = c.get("t")
                     if kind == "inlineStr":
-                        value = "".join(t.text or "" for t in c.iter(f"{_MAIN}t"))
+                        value = _text(c)
                     else:
                         v = c.find(f"{_MAIN}v")
                         value = None if v is None else v.text
@@ -115,8 +120,7 @@ def workbook_rows(workbooks: DataFrame, required=()) -> DataFrame:
                     missing = [name for name in required if name not in header.values()]
                     if missing:
                         raise ValueError(f"missing column(s): {', '.join(missing)}")
-                except (ValueError, KeyError, IndexError, AttributeError, EOFError, zlib.error, zipfile.BadZipFile,
-                        ElementTree.ParseError) as error:
+                except Exception as error:  # damaged bytes can fail anywhere; whatever it is, other workbooks go on
                     rows = [(path, None, None, f"{type(error).__name__}: {error}")]
                 for start in range(0, len(rows), ROWS_AT_ONCE):
                     yield pd.DataFrame(rows[start:start + ROWS_AT_ONCE], columns=["path", "row_no", "cells", "unreadable"]).astype({"row_no": "Int64"})
