@@ -141,6 +141,33 @@ def latest_state(lines: DataFrame) -> DataFrame:
             .select(*LINE_COLUMNS, "report_date"))
 
 
+def line_history(lines: DataFrame) -> DataFrame:
+    """Periods in which an order line kept its state, from report to report.
+
+    A line's state in a report is its rows there, grouped and summed as in
+    ``latest_state``; of several reports of one day the one with the greatest
+    path counts. Reports that don't list the line are passed over. Each period
+    gives its rows with ``valid_from`` and ``last_seen``, the days of its first and
+    last report, and ``valid_to``, the day the next period begins (NULL: still
+    valid). The rows valid on a day are the latest state as known on that day.
+    """
+    dated = lines.where(F.col("report_date").isNotNull())
+    own = [c for c in LINE_COLUMNS if c not in LINE_KEY]
+    summed = dated.groupBy(*LINE_KEY, "report_date", "report_path", *[c for c in own if c != "quantity"]).agg(
+        F.sum("quantity").alias("quantity"))
+    # A line has a handful of rows in a report, so its state fits in one value.
+    states = (summed.groupBy(*LINE_KEY, "report_date", "report_path").agg(F.array_sort(F.collect_list(F.struct(*own))).alias("state"))
+              .groupBy(*LINE_KEY, "report_date").agg(F.max_by("state", "report_path").alias("state")))
+    by_day = Window.partitionBy(*LINE_KEY).orderBy("report_date")
+    changed = F.when(F.col("state").eqNullSafe(F.lag("state").over(by_day)), 0).otherwise(1)
+    periods = (states.withColumn("changed", changed).withColumn("period", F.sum("changed").over(by_day))
+               .groupBy(*LINE_KEY, "period").agg(F.min("report_date").alias("valid_from"), F.max("report_date").alias("last_seen"),
+                                                 F.first("state").alias("state")))
+    ended = periods.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*LINE_KEY).orderBy("period")))
+    return (ended.select(*LINE_KEY, "valid_from", "valid_to", "last_seen", F.inline("state"))
+            .select(*LINE_COLUMNS, "valid_from", "valid_to", "last_seen"))
+
+
 def ambiguous_merge_keys(collapsed: DataFrame) -> DataFrame:
     """Merge keys shared by two or more collapsed rows of one report.
 

@@ -7,6 +7,8 @@ batch. Snapshot days are UTC days of ``snapshot_ts``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,22 +25,25 @@ def snapshots_on_day(snapshots: DataFrame, day) -> DataFrame:
             .select("product", "batch", "quantity"))
 
 
-def _pair_sides(opening: DataFrame, closing: DataFrame, keys) -> DataFrame:
-    """Full outer join of opening and closing rows on null-safe keys.
+def _pair_sides(opening: DataFrame, closing: DataFrame, keys, carried=()) -> DataFrame:
+    """Full outer join of opening and closing rows on null-safe keys; ``carried`` columns come along as start_ and end_.
 
     A key on both sides pairs every opening row with every closing row; a key
     on one side keeps its rows with the other side absent. Presence flags
     (not a NULL quantity) tell an absent side from a stored NULL.
     """
     o = opening.select(*[F.col(k).alias(f"o_{k}") for k in keys],
-                       F.col("quantity").alias("quantity_start"), F.lit(True).alias("_o"))
+                       F.col("quantity").alias("quantity_start"), F.lit(True).alias("_o"),
+                       *[F.col(c).alias(f"start_{c}") for c in carried])
     c = closing.select(*[F.col(k).alias(f"c_{k}") for k in keys],
-                       F.col("quantity").alias("quantity_end"), F.lit(True).alias("_c"))
+                       F.col("quantity").alias("quantity_end"), F.lit(True).alias("_c"),
+                       *[F.col(c).alias(f"end_{c}") for c in carried])
     joined = o.join(c, null_safe_on(o, c, [f"o_{k}" for k in keys], [f"c_{k}" for k in keys]), "full")
     qs = F.when(F.col("_o").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("quantity_start"))
     qe = F.when(F.col("_c").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("quantity_end"))
     return joined.select(
         *[F.when(F.col("_o").isNotNull(), F.col(f"o_{k}")).otherwise(F.col(f"c_{k}")).alias(k) for k in keys],
+        *[f"{side}_{c}" for c in carried for side in ("start", "end")],
         qs.alias("quantity_start"), qe.alias("quantity_end"), (qe - qs).alias("change"))
 
 
@@ -65,6 +70,26 @@ def stock_change(snapshots: DataFrame, start_day, end_day, duplicates: str = "pa
     return _pair_sides(opening, closing, KEY)
 
 
+def stock_change_asof(snapshots: DataFrame, start_day, end_day, today, max_age: int = 7) -> DataFrame:
+    """``stock_change`` that bridges days without a snapshot.
+
+    On either day a key uses all its rows of its latest snapshot day up to then,
+    if that is at most ``max_age`` days earlier; ``start_snapshot`` and
+    ``end_snapshot`` name it. Snapshots after ``today`` don't count. A key with
+    such a day on one side only gets 0 units and no day on the other.
+    """
+    def latest(day):
+        first = day - dt.timedelta(days=max_age)
+        lo, hi = (dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (first, min(day, today) + dt.timedelta(days=1)))
+        rows = snapshots.where((F.col("snapshot_ts") >= F.lit(lo)) & (F.col("snapshot_ts") < F.lit(hi))).select(
+            *KEY, "quantity", utc_date("snapshot_ts").alias("snapshot"))
+        return (rows.withColumn("_latest", F.max("snapshot").over(Window.partitionBy(*KEY)))
+                .where(F.col("snapshot") == F.col("_latest")).drop("_latest"))
+
+    return _pair_sides(latest(start_day), latest(end_day), KEY, ["snapshot"]).select(
+        *KEY, "start_snapshot", "end_snapshot", "quantity_start", "quantity_end", "change")
+
+
 def stock_statement(snapshots: DataFrame, start_day, end_day) -> DataFrame:
     """Opening, change and closing sections, as the statement readers see them.
 

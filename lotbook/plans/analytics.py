@@ -255,7 +255,7 @@ def group_movements_weekly(spark: SparkSession, data_dir: str, marker: str = SEL
         sum_or_zero("rt").alias("sellable_returned"))
 
 
-def _product_skus(spark, data_dir):
+def product_skus(spark, data_dir):
     """Catalog name -> sku, for mapping snapshot products (a small broadcast side)."""
     return bounded_broadcast(_catalog(spark, data_dir).select(F.col("product_name").alias("product"),
                                                               F.col("sku").alias("map_sku")))
@@ -269,7 +269,7 @@ def batch_mass_balance(spark: SparkSession, data_dir: str, start_day=BALANCE_STA
     snaps = _snapshots(spark, data_dir)
     closing = st.daily_closing_stock(snaps.where(st.utc_day_range("snapshot_ts", start)
                                                  | st.utc_day_range("snapshot_ts", end)))
-    stock = (closing.where(F.col("batch").isNotNull()).join(_product_skus(spark, data_dir), "product")
+    stock = (closing.where(F.col("batch").isNotNull()).join(product_skus(spark, data_dir), "product")
              .select(F.col("map_sku").alias("sku"), "batch",
                      F.when(F.col("stock_date") == F.lit(start), F.col("quantity")).alias("op"),
                      z.alias("rc"), z.alias("rt"), z.alias("sd"),
@@ -314,7 +314,7 @@ def days_of_cover(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, window_da
                     F.when(daily != 0, F.col("stock") / daily).cast("double").alias("days_of_cover"))
 
 
-def _batch_best_before(spark, data_dir):
+def batch_best_before(spark, data_dir):
     return (read_table(spark, data_dir, "inbound_lines", ["batch", "best_before_serial"])
             .where(F.col("batch").isNotNull())
             .groupBy("batch").agg(F.min(serial_to_date("best_before_serial")).alias("best_before")))
@@ -324,7 +324,7 @@ def expiry_exposure(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> Data
     """Stock on hand on ``day`` per product and best-before month."""
     stock = st.closing_stock_on(_snapshots(spark, data_dir), _date(day)).where(
         F.col("batch").isNotNull() & F.col("quantity").isNotNull())
-    j = stock.join(_batch_best_before(spark, data_dir), "batch", "left")
+    j = stock.join(batch_best_before(spark, data_dir), "batch", "left")
     return j.groupBy("product", month_start("best_before").alias("best_before_month")).agg(
         F.countDistinct("batch").alias("batches"), F.sum("quantity").cast("bigint").alias("units"))
 
@@ -338,14 +338,14 @@ def shipped_before_older_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     shipment reads what lies before it from a running count, without pairing
     shipments with batches.
     """
-    best_before = _batch_best_before(spark, data_dir).where(F.col("best_before").isNotNull())
+    best_before = batch_best_before(spark, data_dir).where(F.col("best_before").isNotNull())
     shipped = (_latest(spark, data_dir).drop("best_before")
                .where(F.col("sku").isNotNull() & F.col("batch").isNotNull() & F.col("ship_date").isNotNull())
                .groupBy("sku", "batch", "ship_date").agg(sum_or_zero("quantity").alias("units"))
                .join(best_before, "batch").withColumn("stocked", F.lit(0)))
     stock = (st.daily_closing_stock(_snapshots(spark, data_dir))
              .where(F.col("batch").isNotNull() & (F.col("quantity") > 0))
-             .join(_product_skus(spark, data_dir), "product")
+             .join(product_skus(spark, data_dir), "product")
              .select(F.col("map_sku").alias("sku"), "batch", F.date_add("stock_date", 1).alias("ship_date")).distinct()
              .join(best_before, "batch").where(F.col("best_before") >= F.col("ship_date"))
              .withColumn("units", F.lit(None).cast("bigint")).withColumn("stocked", F.lit(1)))
@@ -423,7 +423,7 @@ def batch_rollforward(spark: SparkSession, data_dir: str, marker: str = SELLABLE
     """
     z = F.lit(None).cast("bigint")
     snaps = (st.daily_closing_stock(_snapshots(spark, data_dir)).where(F.col("batch").isNotNull())
-             .join(_product_skus(spark, data_dir), "product")
+             .join(product_skus(spark, data_dir), "product")
              .select(F.col("map_sku").alias("sku"), "batch", F.col("stock_date").alias("day"),
                      F.col("quantity").alias("snap"), z.alias("mv"), F.lit(1).alias("has_snap")))
     inbound = read_table(spark, data_dir, "inbound_lines", ["sku", "batch", "qty", "inbound_serial"]).select(

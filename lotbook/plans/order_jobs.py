@@ -78,6 +78,11 @@ def latest_order_line_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return ol.latest_state(distinct_lines(spark, data_dir))
 
 
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which state every order line had from which report to which."""
+    return ol.line_history(distinct_lines(spark, data_dir))
+
+
 def ambiguous_upsert_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge keys that make a report's upsert ambiguous."""
     return ol.ambiguous_merge_keys(ol.collapse_duplicates(distinct_lines(spark, data_dir)))

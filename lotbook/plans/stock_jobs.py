@@ -6,8 +6,11 @@ the statement job also commits its output table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lotbook.functions.dates import week_bounds
 from lotbook.operators import stock as ops
 from lotbook.plans.sql_fragments import utc_day
 from lotbook.sinks.scratch import job_folder
@@ -17,6 +20,8 @@ from lotbook.sources.tables import read_table
 # The week the stock jobs report on unless told otherwise (Monday to Sunday).
 DEFAULT_START = "2024-06-03"
 DEFAULT_END = "2024-06-09"
+# The day on which the week so far is reported, unless told otherwise.
+DEFAULT_TODAY = "2024-06-12"
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +57,16 @@ def reported_stock_change(spark: SparkSession, data_dir: str, root: str | None =
     return stock_change(spark, data_dir, start_day, end_day)
 
 
+def stock_change_asof(spark: SparkSession, data_dir: str, today=DEFAULT_TODAY, start_day=None, end_day=None,
+                      max_age: int = 7) -> DataFrame:
+    """Stock change of the week that holds ``today`` (None: the current day), as far as it has come.
+
+    Either day may be given instead of the week's Monday or Sunday.
+    """
+    today = dt.date.fromisoformat(str(today)) if today else dt.datetime.now(dt.timezone.utc).date()
+    return ops.stock_change_asof(snapshots(spark, data_dir), *week_bounds(today, start_day, end_day), today, max_age)
+
+
 def weekly_stock_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock change of every Monday-to-Sunday week, tagged with its Monday."""
     return ops.weekly_stock_change(snapshots(spark, data_dir))
@@ -112,6 +127,20 @@ _KEY_COND = "o.product = c.product AND o.batch IS NOT DISTINCT FROM c.batch"
 STOCK_CHANGE_SQL = (f"WITH op AS ({_day_rows(DEFAULT_START)}), cl AS ({_day_rows(DEFAULT_END)})"
                     + _pairs("op", "cl", "K.product, K.batch", _KEY_COND))
 
+
+def _latest_rows(day: str, today: str) -> str:
+    return f"""SELECT product, batch, quantity, day FROM (SELECT *, {utc_day('snapshot_ts')} AS day FROM stock_snapshots)
+  WHERE day BETWEEN DATE '{day}' - 7 AND least(DATE '{day}', DATE '{today}')
+  QUALIFY day = max(day) OVER (PARTITION BY product, batch)"""
+
+
+# Plain-SQL statement: the week of 12 June 2024 as known on that day.
+STOCK_CHANGE_ASOF_SQL = f"""WITH o AS ({_latest_rows('2024-06-10', '2024-06-12')}), c AS ({_latest_rows('2024-06-16', '2024-06-12')})
+SELECT coalesce(o.product, c.product) AS product, coalesce(o.batch, c.batch) AS batch, o.day AS start_snapshot, c.day AS end_snapshot,
+  CASE WHEN o.day IS NULL THEN 0 ELSE o.quantity END AS quantity_start, CASE WHEN c.day IS NULL THEN 0 ELSE c.quantity END AS quantity_end,
+  quantity_end - quantity_start AS change
+FROM o FULL JOIN c ON {_KEY_COND}"""
+
 # Plain-SQL statement: every Monday-to-Sunday week.
 WEEKLY_STOCK_CHANGE_SQL = f"""WITH d AS (SELECT product, batch, quantity, {utc_day('snapshot_ts')} AS day
   FROM stock_snapshots),
