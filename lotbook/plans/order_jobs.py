@@ -175,7 +175,7 @@ def apply_new_reports(spark: SparkSession, data_dir: str, table_root: str, null_
 
 
 def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_root: str,
-                            null_safe: bool = False, history=None, one_commit: bool = False) -> DataFrame:
+                            null_safe: bool = False, history=None, one_commit: bool = False, keep: int | None = None) -> DataFrame:
     """Apply the not-yet-decided reports among ``candidates`` to the committed table.
 
     ``candidates`` holds collapsed rows with report_path and report_date;
@@ -183,9 +183,10 @@ def apply_collapsed_reports(spark: SparkSession, candidates: DataFrame, table_ro
     only called when a late report forces a rebuild. With ``one_commit`` all
     pending reports are applied in one set-based pass and one commit: the
     current table enters the history as a first report, which is always
-    applied, holds its keys against later repeats and keeps its rows.
+    applied, holds its keys against later repeats and keeps its rows. ``keep`` is
+    that of the table.
     """
-    table = VersionedTable(spark, table_root)
+    table = VersionedTable(spark, table_root, keep)
     candidates = candidates.where(F.col("report_date").isNotNull()).persist()
     log = [tuple(r) for r in table.read_side("_log", DECISION_LOG).collect()]
     decided = {(day, path) for path, day, *_ in log}

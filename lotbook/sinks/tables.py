@@ -3,8 +3,7 @@
 A table lives in a root folder. Each write goes to a fresh version folder and
 becomes visible only when a small pointer file naming it is renamed into place, so a
 failed job leaves the previous version in place and readers never see half a
-write. Nothing is deleted: superseded versions stay until a retention job
-removes them. A table may also be split into parts (for example one per
+write. Superseded versions stay, unless the table is told how many to keep. A table may also be split into parts (for example one per
 harvest run); each part is replaced on its own.
 
 File-system calls go through Hadoop's FileSystem, so the same code works on
@@ -87,11 +86,22 @@ def _part_name(part) -> str:
 
 
 class VersionedTable:
-    """A Parquet table replaced by pointer commits, as a whole or per part."""
+    """A Parquet table replaced by pointer commits, as a whole or per part.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``keep``, a commit removes versions that this run wrote itself, but for
+    the latest ``keep`` of the same part. The current version always stays, and
+    so do those that earlier runs left.
+    """
+
+    #: What this run has committed with ``keep``, oldest first: pointer folder -> (version, path).
+    _written: dict[str, list[tuple[str, str]]] = {}
+
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("the current version has to be kept")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
 
     def _pointer_dir(self, part) -> str:
         return f"{self.root}/_pointers/{_part_name(part)}"
@@ -118,8 +128,20 @@ class VersionedTable:
             finish(path)
         make_dirs(self.spark, self._pointer_dir(part))
         publish_text(self.spark, self._pointer_dir(part), version, path)
+        if self.keep is not None:
+            self._retire(self._pointer_dir(part), version, path)
         return path
 
+    def _retire(self, pointers: str, version: str, path: str) -> None:
+        """Remember a version of this run and remove its own older ones, each pointer before its data."""
+        own = self._written.setdefault(pointers, [])
+        own.append((version, path))
+        while len(own) > self.keep:
+            old_version, old_path = own.pop(0)
+            for name in (f"{pointers}/{old_version}", old_path):
+                p, fs = _fs(self.spark, name)
+                fs.delete(p, True)
+
     def commit_parts(self, df: DataFrame, part_col: str, parts: DataFrame | None = None) -> str:
         """Replace every part named in ``parts`` (default: those in ``df``) in one write.
 

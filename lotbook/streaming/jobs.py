@@ -26,6 +26,9 @@ from lotbook.sources import csv_reports
 from lotbook.sources.tables import read_table, table_path
 from lotbook.streaming.common import run_until_caught_up, schema_of, table_stream
 
+#: Versions that a stream keeps of a table which it replaces with each micro-batch: the current one, and some that may still be read.
+VERSIONS_KEPT = 3
+
 FEED_STATE = T.StructType([
     T.StructField("inbound_id", T.LongType()), T.StructField("sku", T.StringType()),
     T.StructField("quantity", T.LongType()), T.StructField("batch", T.StringType()),
@@ -53,7 +56,7 @@ def inbound_feed_stream(spark: SparkSession, data_dir: str, state_root: str | No
     """
     state_root = _state(spark, state_root, "inbound_feed_stream")
     source = source or table_path(data_dir, "inbound_feed")
-    records = VersionedTable(spark, f"{state_root}/records")
+    records = VersionedTable(spark, f"{state_root}/records", VERSIONS_KEPT)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         new = fd.feed_versions(batch).withColumn("pos", F.col("pos").cast("int"))
@@ -90,7 +93,7 @@ def stock_stream_latest(spark: SparkSession, data_dir: str, state_root: str | No
     """
     state_root = _state(spark, state_root, "stock_stream_latest")
     source = source or table_path(data_dir, "stock_snapshots")
-    table = VersionedTable(spark, f"{state_root}/latest")
+    table = VersionedTable(spark, f"{state_root}/latest", VERSIONS_KEPT)
     rows = table_stream(spark, source, schema_of(spark, source), max_files).select(
         "product", "batch", "quantity", "snapshot_ts")
 
@@ -120,7 +123,7 @@ def daily_sales_stream(spark: SparkSession, data_dir: str, state_root: str | Non
     state_root = _state(spark, state_root, "daily_sales_stream")
     source = source or table_path(data_dir, "order_report_lines")
     routes = routes_for(read_table(spark, data_dir, "routes"), "sales")
-    table = VersionedTable(spark, f"{state_root}/daily")
+    table = VersionedTable(spark, f"{state_root}/daily", VERSIONS_KEPT)
     rows = (table_stream(spark, source, schema_of(spark, source), max_files)
             .select("report_path", "row_no", "order_serial", "sku", "description", "quantity")
             .dropDuplicates(["report_path", "row_no"])
@@ -170,7 +173,7 @@ def order_report_stream_upsert(spark: SparkSession, data_dir: str, state_root: s
     def handle(batch: DataFrame, epoch_id: int) -> None:
         staged.commit(batch.select(*ol.RAW_COLUMNS), part=_epoch(epoch_id))
         apply_collapsed_reports(spark, collapsed(batch), table_root, null_safe,
-                                history=lambda: collapsed(staged.read()), one_commit=True)
+                                history=lambda: collapsed(staged.read()), one_commit=True, keep=VERSIONS_KEPT)
 
     run_until_caught_up(table_stream(spark, source, schema, max_files), handle, f"{state_root}/checkpoint")
     return VersionedTable(spark, table_root).read(ol.LINE_SCHEMA_DDL)
@@ -291,7 +294,7 @@ def report_file_stream_ingest(spark: SparkSession, data_dir: str, state_root: st
         staged.commit(rows, part=_epoch(epoch_id))
         new_rows = staged.read(parts=lambda name: name == _epoch(epoch_id))
         apply_collapsed_reports(spark, collapsed(new_rows), table_root, null_safe,
-                                history=lambda: collapsed(staged.read()), one_commit=True)
+                                history=lambda: collapsed(staged.read()), one_commit=True, keep=VERSIONS_KEPT)
         batch.unpersist()
 
     run_until_caught_up(table_stream(spark, source, schema_of(spark, source), max_files), handle,
