@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.llm.batches import FEWER_BYTES, run_hashes, split_words, text_slices, word_hashes
+from lotbook.sinks.scratch import materialize
 
 SHINGLE_WORDS = 5
 LEAKED_FROM = 0.8
 #: Items of up to so many shingles are short.
 SHORT = 32
-#: Benchmark items held by a task at once; more are searched for in several passes.
-ITEMS_AT_ONCE = 20_000
+#: Benchmark items, and bytes of their texts, held by the driver and a task at once; more are searched for in several passes.
+ITEMS_AT_ONCE, ITEM_BYTES_AT_ONCE = 20_000, 16 << 20
 _EMPTY = np.uint64(2**64 - 1)
 SCHEMA = "doc_id long, item_id long, shared int, containment double"
 
@@ -113,10 +114,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leaked_from: float = LEAKE
     side. Equal benchmark rows count once.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
-    passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    return reduce(DataFrame.union, [
-        _search(docs, [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()],
-                leaked_from) for i in range(passes)])
+    n, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()
+    passes = max(1, -(-n // ITEMS_AT_ONCE), -(-size // ITEM_BYTES_AT_ONCE))
+
+    def search(i: int) -> DataFrame:
+        return _search(docs, [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()], leaked_from)
+
+    # Of several passes each is finished, and its items are let go, before the next one.
+    return search(0) if passes == 1 else reduce(DataFrame.union, [materialize(search(i), "leaks") for i in range(passes)])
 
 
 def _search(docs: DataFrame, rows: list[tuple[int, str]], leaked_from: float) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -26,7 +27,8 @@ from lotbook.session import shared_dir
 REVISIT_FROM = 1000
 SEGMENT_BYTES = 32_768
 CHUNK_BYTES = 8192
-RECORDS_PER_FILE = 5000
+#: An archive has at most so many pages, fewer where pages are so long that it would pass about this size unpacked.
+RECORDS_PER_FILE, FILE_BYTES = 5000, 64 << 20
 
 RECORD_SCHEMA = ("record_id string, type string, uri string, refers_to string, payload_digest string,"
                  " origin string, segment int, total_length long, block binary")
@@ -109,24 +111,22 @@ def write_archives(pages: DataFrame, path: str) -> None:
                            for r in batch.slice(part, 500).to_pylist()]
                 yield pa.RecordBatch.from_arrays([pa.array([r[:-2] for r in records], pa.binary())], names=["record"])
 
+    length = pages.agg(F.avg(F.length("payload"))).first()[0] or 0
+    each = max(1, min(RECORDS_PER_FILE, int(FILE_BYTES / max(length, 1))))
     # The text writer copies the bytes as they are and adds each record's last line break.
     (rows.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", "\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip"))
+     .write.option("lineSep", "\r\n").option("maxRecordsPerFile", each).text(path, compression="gzip"))
 
 
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of every record of an archive."""
-    if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        headers = {k.strip().lower(): v.strip() for k, v in (line.split(":", 1) for line in lines)}
-        start = end + 4
-        at = start + int(headers["content-length"])
-        yield headers, content[start:at]
-        at += 4
+    """Headers (names in lower case) and block of every record of an archive, unpacked one at a time."""
+    packed = content[:2] == b"\x1f\x8b"
+    with io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content)), 1 << 17) if packed else io.BytesIO(content) as archive:
+        while archive.readline():  # the version
+            lines = iter(lambda: archive.readline().decode("utf-8", "replace").rstrip("\r\n"), "")
+            headers = {k.strip().lower(): v.strip() for k, v in (line.split(":", 1) for line in lines)}
+            yield headers, archive.read(int(headers["content-length"]))
+            archive.read(4)
 
 
 def read_records(spark, path: str) -> DataFrame:

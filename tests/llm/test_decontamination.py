@@ -44,3 +44,12 @@ def test_several_passes_and_empty_tables(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(i, i) for i in range(7)}
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_long_benchmarks_are_searched_in_passes(spark, monkeypatch):
+    """Made-up items, of which few fit into a pass."""
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_AT_ONCE", 300)
+    texts = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(12)]
+    docs = spark.createDataFrame([(i, f"before {t} after") for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()) == [(i, i) for i in range(12)]

@@ -39,3 +39,12 @@ def test_an_empty_table(spark, tmp_path):
 def test_chunked_coding():
     for size in (0, 1, 8192, 20_000):
         assert warc.dechunked(warc.chunked(b"\r\n" * size)) == b"\r\n" * size
+
+
+def test_long_pages_give_archives_of_limited_size(spark, tmp_path, monkeypatch):
+    """Made-up pages of 20,000 bytes with room for five in an archive."""
+    monkeypatch.setattr(warc, "FILE_BYTES", 100_000)
+    pages = spark.range(40).coalesce(1).selectExpr("id as page_id", "'http://a' as url", "repeat(concat('p', id % 10), 10000) || id as html")
+    warc.write_archives(pages, f"{tmp_path}/archives")
+    assert 8 <= len(list((tmp_path / "archives").glob("*.gz"))) <= 10
+    assert warc.decode_pages(warc.reassemble(warc.read_records(spark, f"{tmp_path}/archives"))).where("payload_bytes > 20000").count() == 40
