@@ -133,6 +133,17 @@ def reconcile(order_lines: DataFrame, batch_documents: DataFrame) -> DataFrame:
     return both.withColumn("untraced", F.col("shipped") - F.col("traced"))
 
 
+def without_expired_recipients(trace: DataFrame, day) -> DataFrame:
+    """Names and addresses go from lines whose batch has a best-before earlier than ``day``.
+
+    The country stays. Without a readable best-before a line keeps all it has.
+    """
+    shaped = F.regexp_extract("batch_bestbeforedate", r"^\d{4}-\d{2}-\d{2}", 0)
+    expired = F.coalesce(F.try_to_date(shaped, "yyyy-MM-dd") < F.lit(str(day)).cast("date"), F.lit(False))
+    personal = [name for name, _ in ADDRESS if name != "country"]
+    return trace.withColumns({name: F.when(~expired, F.col(name)) for name in personal})
+
+
 def recall_exposure(trace: DataFrame) -> DataFrame:
     """Per (batch_title, sku): units, lines, orders, recipients, countries and order span."""
     rows = trace.where(F.col("batch_title").isNotNull())

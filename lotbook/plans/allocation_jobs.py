@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,20 @@ from lotbook.plans.sql_fragments import LATEST_STATE, serial
 from lotbook.sinks.scratch import materialize
 
 
-def batchless_sales_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def batchless_sales_allocation(spark: SparkSession, data_dir: str, first_day: dt.date | None = None,
+                               last_day: dt.date | None = None) -> DataFrame:
     """Shipped order lines without a batch, served from the stock of the evening before, first-expired first.
 
     What other lines took from a batch on the day is not there for these;
     expired batches are not used. Orders of a day are served by ascending id.
+    Days are served apart, so ship dates may be limited to a period.
     """
-    shipped = materialize(order_jobs.latest_order_line_state(spark, data_dir).where("sku is not null and ship_date is not null")
+    lines = order_jobs.latest_order_line_state(spark, data_dir).where("sku is not null and ship_date is not null")
+    if first_day is not None:
+        lines = lines.where(F.col("ship_date") >= F.lit(first_day))
+    if last_day is not None:
+        lines = lines.where(F.col("ship_date") <= F.lit(last_day))
+    shipped = materialize(lines
                           .groupBy("ship_date", "sku", "batch", F.when(F.col("batch").isNull(), F.col("order_id")).alias("order_id"))
                           .agg(sum_or_zero("quantity").alias("units")), "shipped-units")
     demand = shipped.where("batch is null and units > 0").drop("batch")

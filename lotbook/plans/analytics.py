@@ -261,6 +261,21 @@ def product_skus(spark, data_dir):
                                                               F.col("sku").alias("map_sku")))
 
 
+def _between(serial_column: str, start: dt.date, end: dt.date):
+    day = serial_to_date(serial_column)
+    return (day > F.lit(start)) & (day <= F.lit(end))
+
+
+def receipts_between(spark, data_dir, start: dt.date, end: dt.date) -> DataFrame:
+    """Inbound lines after ``start`` up to ``end``, with every column."""
+    return read_table(spark, data_dir, "inbound_lines").where(_between("inbound_serial", start, end))
+
+
+def sellable_returns_between(spark, data_dir, start: dt.date, end: dt.date, marker: str = SELLABLE_MARKER) -> DataFrame:
+    """Return lines put back into stock after ``start`` up to ``end``, with every column."""
+    return read_table(spark, data_dir, "return_lines").where(_between("return_serial", start, end) & F.col("sellable").contains(marker))
+
+
 def batch_mass_balance(spark: SparkSession, data_dir: str, start_day=BALANCE_START, end_day=BALANCE_END,
                        marker: str = SELLABLE_MARKER) -> DataFrame:
     """Per SKU and batch: closing stock against opening + received + returned - sold."""
@@ -275,17 +290,12 @@ def batch_mass_balance(spark: SparkSession, data_dir: str, start_day=BALANCE_STA
                      z.alias("rc"), z.alias("rt"), z.alias("sd"),
                      F.when(F.col("stock_date") == F.lit(end), F.col("quantity")).alias("cl")))
 
-    def period(c):
-        return (c > F.lit(start)) & (c <= F.lit(end))
-
-    inbound = read_table(spark, data_dir, "inbound_lines", ["sku", "batch", "qty", "inbound_serial"]).where(
-        period(serial_to_date("inbound_serial"))).select("sku", "batch", z.alias("op"), F.col("qty").alias("rc"),
-                                                         z.alias("rt"), z.alias("sd"), z.alias("cl"))
-    rets = read_table(spark, data_dir, "return_lines", ["sku", "lot_nr", "qty", "return_serial", "sellable"]).where(
-        period(serial_to_date("return_serial")) & F.col("sellable").contains(marker)).select(
+    inbound = receipts_between(spark, data_dir, start, end).select(
+        "sku", "batch", z.alias("op"), F.col("qty").alias("rc"), z.alias("rt"), z.alias("sd"), z.alias("cl"))
+    rets = sellable_returns_between(spark, data_dir, start, end, marker).select(
         "sku", F.col("lot_nr").alias("batch"), z.alias("op"), z.alias("rc"), F.col("qty").alias("rt"),
         z.alias("sd"), z.alias("cl"))
-    sold = _latest(spark, data_dir).where(period(F.col("ship_date"))).select(
+    sold = _latest(spark, data_dir).where((F.col("ship_date") > F.lit(start)) & (F.col("ship_date") <= F.lit(end))).select(
         "sku", "batch", z.alias("op"), z.alias("rc"), z.alias("rt"), F.col("quantity").alias("sd"), z.alias("cl"))
     rows = stock.unionByName(inbound).unionByName(rets).unionByName(sold).where(F.col("batch").isNotNull())
     g = rows.groupBy("sku", "batch").agg(*[sum_or_zero(c).alias(c) for c in ("op", "rc", "rt", "sd", "cl")])

@@ -62,7 +62,7 @@ def batch_trace(spark: SparkSession, data_dir: str) -> DataFrame:
                           catalog(spark, data_dir))
 
 
-def append_trace(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
+def append_trace(spark: SparkSession, data_dir: str, table_root: str, keep: int | None = None) -> DataFrame:
     """Append the trace lines of every landed run to the trace table.
 
     The trace table is its own table, apart from the order lines. Each harvest
@@ -72,7 +72,7 @@ def append_trace(spark: SparkSession, data_dir: str, table_root: str) -> DataFra
     od, bd = order_documents(spark, data_dir), batch_documents(spark, data_dir)
     lines = tr.batch_trace(od, bd, catalog(spark, data_dir), keep_run=True)
     runs = od.select("run_id").unionByName(bd.select("run_id")).distinct()
-    VersionedTable(spark, table_root).commit_parts(lines, "run_id", runs)
+    VersionedTable(spark, table_root, keep).commit_parts(lines, "run_id", runs)
     return tr.skipped_responses(od, bd)
 
 
@@ -89,6 +89,32 @@ def stored_trace(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return VersionedTable(spark, f"{root}/lines").read(tr.TRACE_SCHEMA_DDL)
 
 
+def forget_recipients(table: VersionedTable, day: str) -> None:
+    """Take recipients of batches past their best-before on ``day`` out of a trace table, in one commit.
+
+    The version that still names them must not stay. What this run wrote is
+    removed if the table keeps one version; versions that earlier runs left are
+    not this job's to remove, so it fails and names them.
+    """
+    parts = table.spark.createDataFrame([(name,) for name in table.part_names()], "run_id string")
+    table.commit_parts(tr.without_expired_recipients(table.read(f"run_id STRING, {tr.TRACE_SCHEMA_DDL}"), day), "run_id", parts)
+    left = table.superseded_paths()
+    if left:
+        raise RuntimeError(f"older versions that still name recipients have to be removed: {', '.join(left)}")
+
+
+def trace_privacy_expiry(spark: SparkSession, data_dir: str, day: str = "2025-03-31", root: str | None = None) -> DataFrame:
+    """The trace table without names and addresses of those whose batch is past its best-before.
+
+    The table lies below ``root``, a new folder in the shared one by default.
+    Lines, units, batches and countries stay, so batch totals don't change.
+    """
+    table = VersionedTable(spark, root or job_folder(spark, "trace_privacy_expiry"), keep=1)
+    append_trace(spark, data_dir, table.root, keep=1)
+    forget_recipients(table, day)
+    return table.read(tr.TRACE_SCHEMA_DDL)
+
+
 def trace_skipped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per harvest run and endpoint: order and batch responses that did not count."""
     return tr.skipped_responses(order_documents(spark, data_dir), batch_documents(spark, data_dir))
@@ -184,6 +210,11 @@ SELECT o.order_id, {', '.join('o.' + name for name, _ in tr.ADDRESS)}, o.receive
 FROM l JOIN o ON o.run_id = l.run_id AND o.requested_id = l.order_id AND o.rk = l.rk
 JOIN catalog c ON c.sku = l.sku"""
 
+_NAMED = "first_name, last_name, email, street, house_number, house_number_addition, postal_code, city"
+TRACE_PRIVACY_EXPIRY_SQL = f"""SELECT * REPLACE ({', '.join(
+    f"CASE WHEN coalesce(try_strptime(left(batch_bestbeforedate, 10), '%Y-%m-%d') < DATE '2025-03-31', false) THEN NULL ELSE {c} END AS {c}"
+    for c in _NAMED.split(', '))}) FROM ({BATCH_TRACE_SQL})"""
+
 RECALL_EXPOSURE_BY_BATCH_SQL = f"""SELECT batch_title, sku, any_value(product_name) AS product_name,
   CAST(sum(quantity) AS BIGINT) AS units, count(*) AS lines, count(DISTINCT order_id) AS orders,
   count(DISTINCT lower(trim(email, ' \t\n\r'))) AS recipients, count(DISTINCT country) AS countries,

@@ -3,8 +3,9 @@
 A table lives in a root folder. Each write goes to a fresh version folder and
 becomes visible only when a small pointer file naming it is renamed into place, so a
 failed job leaves the previous version in place and readers never see half a
-write. Superseded versions stay, unless the table is told how many to keep. A table may also be split into parts (for example one per
-harvest run); each part is replaced on its own.
+write. Superseded versions stay, unless the table is told how many to keep.
+A table may also be split into parts (for example one per harvest run); each
+part is replaced on its own, or many in one commit.
 
 File-system calls go through Hadoop's FileSystem, so the same code works on
 local disk, HDFS or object stores.
@@ -13,6 +14,7 @@ local disk, HDFS or object stores.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from urllib.parse import unquote
 
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHOLE = "_all"
+#: Folder name that Spark gives the rows without a partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -143,38 +147,69 @@ class VersionedTable:
                 fs.delete(p, True)
 
     def commit_parts(self, df: DataFrame, part_col: str, parts: DataFrame | None = None) -> str:
-        """Replace every part named in ``parts`` (default: those in ``df``) in one write.
+        """Replace every part named in ``parts`` (default: those in ``df``) in one write and one commit.
 
-        Rows are written once, partitioned by ``part_col``; then one pointer per
-        part makes its new rows current. A part listed in ``parts`` without rows
-        becomes empty. ``parts`` is one row per part (for example per run).
+        Rows are written once, partitioned by ``part_col``; then one file that
+        lists the parts makes all of them current together. A part listed in
+        ``parts`` without rows becomes empty. ``parts`` is one row per part (for
+        example per run); NULL and '' are one part.
         """
         version = new_version_id()
         path = f"{self.root}/data/_parts/{version}"
         (df.withColumn("_part", F.col(part_col)).write.mode("errorifexists")
          .partitionBy("_part").parquet(path))
-        names = (parts if parts is not None else df).select(part_col).distinct()
+        names = (parts if parts is not None else df).select(F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("name")).distinct()
+        written, folders = set(list_names(self.spark, path)), {}
         for row in names.toLocalIterator():
-            part = row[part_col]
-            folder = f"{path}/_part={_escape(part)}"
-            p, fs = _fs(self.spark, folder)
-            if not fs.exists(p):
-                self.spark.createDataFrame([], df.schema).write.parquet(folder)
-            make_dirs(self.spark, self._pointer_dir(part))
-            publish_text(self.spark, self._pointer_dir(part), version, folder)
+            folder = f"_part={_escape(row['name']) or NO_VALUE}"
+            folders[row["name"]] = f"{path}/{folder if folder in written else '_empty'}"
+        if f"{path}/_empty" in folders.values():
+            self.spark.createDataFrame([], df.schema).write.parquet(f"{path}/_empty")
+        make_dirs(self.spark, f"{self.root}/_commits")
+        publish_text(self.spark, f"{self.root}/_commits", version, json.dumps(folders))
+        if self.keep is not None:
+            self._retire_commits(version, path)
         return path
 
+    def _retire_commits(self, version: str, path: str) -> None:
+        """Remove this run's older commits of parts, but for those that still hold a current part."""
+        own = self._written.setdefault(f"{self.root}/_commits", [])
+        own.append((version, path))
+        current = self.current_paths()
+        for old in own[:-self.keep]:
+            if not any(p.startswith(f"{old[1]}/") for p in current):
+                own.remove(old)
+                for name in (f"{self.root}/_commits/{old[0]}", old[1]):
+                    p, fs = _fs(self.spark, name)
+                    fs.delete(p, True)
+
+    def _current(self) -> dict[str, str]:
+        """Path of the current version of every part."""
+        latest = {}
+        for version in list_names(self.spark, f"{self.root}/_commits"):
+            if not version.startswith("_"):
+                for part, path in json.loads(read_text(self.spark, f"{self.root}/_commits/{version}")).items():
+                    latest[part] = (version, path)
+        for part in list_names(self.spark, f"{self.root}/_pointers"):
+            versions = [v for v in list_names(self.spark, f"{self.root}/_pointers/{part}") if not v.startswith("_")]
+            name = unquote(part)
+            if versions and (name not in latest or versions[-1] > latest[name][0]):
+                latest[name] = (versions[-1], read_text(self.spark, f"{self.root}/_pointers/{part}/{versions[-1]}"))
+        return {part: latest[part][1] for part in sorted(latest)}
+
+    def part_names(self) -> list[str]:
+        return list(self._current())
+
     def current_paths(self, parts=None) -> list[str]:
         """Paths of the current version of every part (or of the parts whose
         name ``parts`` accepts)."""
-        paths = []
-        for part in list_names(self.spark, f"{self.root}/_pointers"):
-            if parts is not None and not parts(unquote(part)):
-                continue
-            versions = [v for v in list_names(self.spark, f"{self.root}/_pointers/{part}") if not v.startswith("_")]
-            if versions:
-                paths.append(read_text(self.spark, f"{self.root}/_pointers/{part}/{versions[-1]}"))
-        return paths
+        return list(dict.fromkeys(path for part, path in self._current().items() if parts is None or parts(part)))
+
+    def superseded_paths(self) -> list[str]:
+        """Versions that are still stored though nothing in them is current."""
+        current, data = self.current_paths(), f"{self.root}/data"
+        stored = [f"{data}/{part}/{version}" for part in list_names(self.spark, data) for version in list_names(self.spark, f"{data}/{part}")]
+        return [path for path in stored if not any(f"{p}/".startswith(f"{path}/") for p in current)]
 
     def read_side(self, name: str, schema) -> DataFrame:
         """A side table of the current (whole-table) version; empty if none."""
