@@ -3,8 +3,8 @@
 A phrase is a run of consecutive words. Documents are dealt into blocks of
 bounded size. First, blocks exchange one short hash for each stretch of a text
 (the least among a phrase's shorter runs, which equal phrases share), so only
-phrases that may recur are looked at again. Those are then confirmed: each is
-traced to the smallest document that has it. At last every block compiles its
+phrases that may recur are looked at again. Those are then confirmed by hashes of
+128 bits: each is traced to the smallest document that has it. At last every block compiles its
 recurring phrases, joined to passages, into Aho-Corasick automata and streams
 all its documents through them to find every occurrence.
 
@@ -20,8 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from lotbook.llm.batches import ragged_take, run_hashes, split_words, word_hashes
+from lotbook.llm.batches import ragged_take, run_hashes, split_words
 
 PHRASE_WORDS = 13
 #: Words of the shorter runs of which the one with the least hash stands for a phrase.
@@ -33,6 +34,24 @@ PASSAGES_EACH = 20_000
 NO_ID = 2**63 - 1
 
 
+def word_keys(words: pa.Array) -> np.ndarray:
+    """Two independent 64-bit hashes of every word."""
+    return np.frombuffer(b"".join(map(xxh3_128_digest, words.to_pylist())), np.uint64).reshape(-1, 2)
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where a new key begins in sorted rows of two numbers."""
+    return np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[:len(keys)]
+
+
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """Numbers from 0 for rows of two numbers, the same for equal rows."""
+    order = np.lexsort((keys[:, 1], keys[:, 0]))
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = np.cumsum(_starts(keys[order])) - 1
+    return numbers
+
+
 class _Block:
     """The words of a block's documents as codes, with the hash and place of every phrase."""
 
@@ -41,47 +60,49 @@ class _Block:
         words, self.counts = split_words(table["text"].combine_chunks().cast(pa.large_string()))
         coded = words.dictionary_encode()
         self.words, self.codes = coded.dictionary, coded.indices.to_numpy()
-        self.hashes = word_hashes(coded)
+        self.hashes = word_keys(coded.dictionary)[self.codes]
         self.starts = np.cumsum(self.counts) - self.counts
         phrases = np.maximum(self.counts - PHRASE_WORDS + 1, 0)
         self.owner = np.repeat(np.arange(len(phrases)), phrases)
         self.place = np.arange(len(self.owner)) + np.repeat(self.starts - np.cumsum(phrases) + phrases, phrases)
 
     def phrases(self) -> np.ndarray:
-        return run_hashes(self.hashes, self.counts, PHRASE_WORDS).view(np.int64)
+        """Both hashes of every phrase."""
+        return np.stack([run_hashes(half, self.counts, PHRASE_WORDS) for half in self.hashes.T], axis=1).view(np.int64)
 
     def anchors(self) -> np.ndarray:
         """For every phrase the least hash of its shorter runs."""
         runs = np.zeros(len(self.codes), np.uint64)  # of the run that starts at each word
         counts = np.maximum(self.counts - ANCHOR_WORDS + 1, 0)
         at = np.arange(counts.sum()) + np.repeat(self.starts - np.cumsum(counts) + counts, counts)
-        runs[at] = run_hashes(self.hashes, self.counts, ANCHOR_WORDS)
+        runs[at] = run_hashes(self.hashes[:, 0], self.counts, ANCHOR_WORDS)
         least = runs[self.place]
         for i in range(1, PHRASE_WORDS - ANCHOR_WORDS + 1):
             np.minimum(least, runs[self.place + i], out=least)
         return least.view(np.int64)
 
 
-def _ranges(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with the smallest and largest document of each."""
-    order = np.lexsort((doc_ids, keys))
-    keys, doc_ids = keys[order], doc_ids[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)) if len(keys) else np.zeros(0, np.int64)
-    ends = np.append(starts[1:], len(keys))[:len(starts)] - 1
-    return keys[starts], doc_ids[starts], doc_ids[ends]
-
-
 def _anchor_rows(key: tuple, table: pa.Table) -> pa.Table:
     block = _Block(table)
-    anchors, first, last = _ranges(block.anchors(), block.doc_ids[block.owner])
-    return pa.table({"block": pa.array(np.full(len(anchors), key[0].as_py(), np.int32)), "anchor": anchors, "several": first < last})
+    anchors, doc_ids = block.anchors(), block.doc_ids[block.owner]
+    order = np.argsort(anchors, kind="stable")
+    anchors, doc_ids = anchors[order], doc_ids[order]
+    starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)])
+    several = np.minimum.reduceat(doc_ids, starts) < np.maximum.reduceat(doc_ids, starts) if len(starts) else np.zeros(0, bool)
+    return pa.table({"block": pa.array(np.full(len(starts), key[0].as_py(), np.int32)), "anchor": anchors[starts], "several": several})
 
 
 def _phrase_rows(key: tuple, table: pa.Table, recurring: pa.Table) -> pa.Table:
+    """Distinct phrases of a block with a recurring anchor, and the smallest and largest document of each."""
     block = _Block(table)
     chosen = np.isin(block.anchors(), recurring["anchor"].to_numpy())
-    phrases, first, last = _ranges(block.phrases()[chosen], block.doc_ids[block.owner[chosen]])
-    return pa.table({"block": pa.array(np.full(len(phrases), key[0].as_py(), np.int32)), "phrase": phrases, "first": first, "last": last})
+    phrases, doc_ids = block.phrases()[chosen], block.doc_ids[block.owner[chosen]]
+    order = np.lexsort((phrases[:, 1], phrases[:, 0]))
+    phrases, doc_ids = phrases[order], doc_ids[order]
+    starts = np.flatnonzero(_starts(phrases))
+    first, last = (ufunc.reduceat(doc_ids, starts) if len(starts) else doc_ids for ufunc in (np.minimum, np.maximum))
+    return pa.table({"block": pa.array(np.full(len(starts), key[0].as_py(), np.int32)), "phrase": phrases[starts, 0],
+                     "check": phrases[starts, 1], "first": first, "last": last})
 
 
 def _as_text(codes: np.ndarray) -> str:
@@ -92,24 +113,25 @@ def _as_text(codes: np.ndarray) -> str:
 def join_phrases(phrases: np.ndarray, owner: np.ndarray, known: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
     """Passages of a block: where one occurs, its words, and the smallest document that has it.
 
-    ``phrases`` are those of all documents (``owner``) in a row; ``known`` are
-    the recurring ones, in ascending order, with ``first`` the smallest document
-    of each. Phrases that follow each other wherever they occur in the block
+    ``phrases`` are those of all documents (``owner``) in a row, numbered from
+    0; ``known`` are the recurring ones, with ``first`` the smallest document of
+    each. Phrases that follow each other wherever they occur in the block
     make one passage, so that passages are few and cover the same words.
     """
-    distinct, at, group, uses = np.unique(phrases, return_index=True, return_inverse=True, return_counts=True)
-    own = np.searchsorted(distinct, known)
-    recurring, source = np.zeros(len(distinct), bool), np.zeros(len(distinct), np.int64)
-    recurring[own], source[own] = True, first
-    after = np.where(np.append(owner[1:] == owner[:-1], False), np.append(group[1:], -1), -1)
-    least, most = np.full(len(distinct), len(distinct)), np.full(len(distinct), -1)
-    np.minimum.at(least, group, after)
-    np.maximum.at(most, group, after)
+    uses = np.bincount(phrases)
+    at = np.empty(len(uses), np.int64)
+    at[phrases[::-1]] = np.arange(len(phrases))[::-1]  # the first place is written last
+    recurring, source = np.zeros(len(uses), bool), np.zeros(len(uses), np.int64)
+    recurring[known], source[known] = True, first
+    after = np.where(np.append(owner[1:] == owner[:-1], False)[:len(owner)], np.append(phrases[1:], -1)[:len(owner)], -1)
+    least, most = np.full(len(uses), len(uses)), np.full(len(uses), -1)
+    np.minimum.at(least, phrases, after)
+    np.maximum.at(most, phrases, after)
     joined = recurring & (least == most) & (least >= 0)
     joined &= recurring[least] & (uses[least] == uses) & (source[least] == source)
     begins = recurring.copy()
     begins[least[joined]] = False
-    order = own[np.argsort(at[own])]  # phrases of a passage first occur one after the other
+    order = known[np.argsort(at[known])]  # phrases of a passage first occur one after the other
     begin = np.flatnonzero(begins[order])
     lengths = np.diff(begin, append=len(order)) + PHRASE_WORDS - 1
     return at[order[begin]], lengths, source[order[begin]]
@@ -145,8 +167,10 @@ def find_passages(codes: np.ndarray, counts: np.ndarray, places: np.ndarray, len
 
 
 def _cut(table: pa.Table, confirmed: pa.Table) -> pa.Table:
-    block, confirmed = _Block(table), confirmed.sort_by("phrase")
-    starts, lengths, first = join_phrases(block.phrases(), block.owner, confirmed["phrase"].to_numpy(), confirmed["first"].to_numpy())
+    block = _Block(table)
+    known = np.stack([confirmed["phrase"].to_numpy(), confirmed["check"].to_numpy()], axis=1)
+    phrases, known = np.split(_numbered(np.concatenate([block.phrases(), known])), [len(block.owner)])
+    starts, lengths, first = join_phrases(phrases, block.owner, known, confirmed["first"].to_numpy())
     removed = find_passages(block.codes, block.counts, block.place[starts], lengths, first, block.doc_ids)
     running = np.concatenate([[0], np.cumsum(removed)])
     ends = np.cumsum(block.counts)
@@ -167,15 +191,15 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    texts = texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1)).cast("int").alias("block"), "doc_id", "text")
+    texts = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).cast("int").alias("block"), "doc_id", "text")
     blocks = texts.groupBy("block")
 
     of_anchor = Window.partitionBy("anchor")
     recurring = (blocks.applyInArrow(_anchor_rows, "block int, anchor long, several boolean")
                  .withColumn("blocks", F.count("*").over(of_anchor)).where("several or blocks > 1").select("block", "anchor"))
-    of_phrase = Window.partitionBy("phrase")
-    confirmed = (blocks.cogroup(recurring.groupBy("block")).applyInArrow(_phrase_rows, "block int, phrase long, first long, last long")
-                 .withColumn("first", F.min("first").over(of_phrase)).where("first < last").select("block", "phrase", "first"))
+    of_phrase = Window.partitionBy("phrase", "check")
+    confirmed = (blocks.cogroup(recurring.groupBy("block")).applyInArrow(_phrase_rows, "block int, phrase long, check long, first long, last long")
+                 .withColumn("first", F.min("first").over(of_phrase)).where("first < last").select("block", "phrase", "check", "first"))
     return blocks.cogroup(confirmed.groupBy("block")).applyInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

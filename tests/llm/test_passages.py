@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from lotbook.llm import passages
 
@@ -59,3 +60,19 @@ def test_several_automata_find_the_same(monkeypatch):
     whole = passages.find_passages(codes, counts, places, lengths, first, doc_ids)
     monkeypatch.setattr(passages, "PASSAGES_EACH", 40)
     assert whole.any() and (passages.find_passages(codes, counts, places, lengths, first, doc_ids) == whole).all()
+
+
+def test_phrases_with_one_hash_in_common_stay_apart(monkeypatch):
+    """The first of both hashes is made equal for all words of the same length."""
+    rng = random.Random(3)
+    shared = [" ".join(rng.choices("abcdefghij", k=k)) for k in (13, 20, 60)]
+    docs = [(i, " ".join([*rng.choices("abcdefghij", k=rng.randrange(30)), rng.choice(shared), *rng.choices("klm", k=9)])) for i in range(40)]
+    real = passages.word_keys
+    monkeypatch.setattr(passages, "word_keys", lambda words: np.where([True, False], np.uint64(7), real(words)))
+    table = pa.table({"doc_id": [d[0] for d in docs], "text": [d[1] for d in docs]})
+    anchors = passages._anchor_rows((pa.scalar(0),), table)
+    assert len(anchors) == 1
+    found = passages._phrase_rows((pa.scalar(0),), table, anchors)
+    confirmed = found.filter(pa.compute.less(found["first"], found["last"]))
+    assert len(set(confirmed["phrase"].to_pylist())) == 1 < len(confirmed)
+    assert sorted(tuple(r.values()) for r in passages._cut(table, confirmed).to_pylist()) == plain_cut(docs)
