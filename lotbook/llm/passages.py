@@ -4,7 +4,7 @@ A phrase is a run of consecutive words. Documents are dealt into blocks of
 bounded size. First, blocks exchange one short hash for each stretch of a text
 (the least among a phrase's shorter runs, which equal phrases share), so only
 phrases that may recur are looked at again. Those are then confirmed by hashes of
-128 bits: each is traced to the smallest document that has it. At last every block compiles its
+96 bits: each is traced to the smallest document that has it. At last every block compiles its
 recurring phrases, joined to passages, into Aho-Corasick automata and streams
 all its documents through them to find every occurrence.
 
@@ -39,23 +39,27 @@ def word_keys(words: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxh3_128_digest, words.to_pylist())), np.uint64).reshape(-1, 2)
 
 
-def _starts(keys: np.ndarray) -> np.ndarray:
-    """Where a new key begins in sorted rows of two numbers."""
-    return np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[:len(keys)]
-
-
-def _numbered(keys: np.ndarray) -> np.ndarray:
-    """Numbers from 0 for rows of two numbers, the same for equal rows."""
-    order = np.lexsort((keys[:, 1], keys[:, 0]))
-    numbers = np.empty(len(keys), np.int64)
-    numbers[order] = np.cumsum(_starts(keys[order])) - 1
-    return numbers
+def _sorted_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal rows of two numbers together, earlier ones first, and where in it a new row begins."""
+    order = np.argsort(keys[:, 0], kind="stable")
+    first, second = keys[order].T
+    new = np.append(True, first[1:] != first[:-1])[:len(keys)]
+    if (second[1:] != second[:-1])[~new[1:]].any():  # rows that share the first number only
+        order = np.lexsort((keys[:, 1], keys[:, 0]))
+        first, second = keys[order].T
+        new = np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))
+    return order, new
 
 
 class _Block:
-    """The words of a block's documents as codes, with the hash and place of every phrase."""
+    """The words of a block's documents as codes, with the hash and place of every phrase.
+
+    Rows reach a task in any order; they are sorted, so that places stay the
+    same from one pass to the next.
+    """
 
     def __init__(self, table: pa.Table):
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.doc_ids = table["doc_id"].to_numpy()
         words, self.counts = split_words(table["text"].combine_chunks().cast(pa.large_string()))
         coded = words.dictionary_encode()
@@ -93,16 +97,18 @@ def _anchor_rows(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def _phrase_rows(key: tuple, table: pa.Table, recurring: pa.Table) -> pa.Table:
-    """Distinct phrases of a block with a recurring anchor, and the smallest and largest document of each."""
+    """Distinct phrases of a block with a recurring anchor: where each is first, its smallest document, and if there are several."""
     block = _Block(table)
-    chosen = np.isin(block.anchors(), recurring["anchor"].to_numpy())
-    phrases, doc_ids = block.phrases()[chosen], block.doc_ids[block.owner[chosen]]
-    order = np.lexsort((phrases[:, 1], phrases[:, 0]))
-    phrases, doc_ids = phrases[order], doc_ids[order]
-    starts = np.flatnonzero(_starts(phrases))
+    chosen = np.flatnonzero(np.isin(block.anchors(), recurring["anchor"].to_numpy()))
+    phrases = block.phrases()[chosen]
+    order, new = _sorted_groups(phrases)
+    starts, doc_ids = np.flatnonzero(new), block.doc_ids[block.owner[chosen[order]]]
     first, last = (ufunc.reduceat(doc_ids, starts) if len(starts) else doc_ids for ufunc in (np.minimum, np.maximum))
-    return pa.table({"block": pa.array(np.full(len(starts), key[0].as_py(), np.int32)), "phrase": phrases[starts, 0],
-                     "check": phrases[starts, 1], "first": first, "last": last})
+    at = order[starts]
+    in_text = np.argsort(at)  # neighbours share their document, so rows take less space
+    at, first, last = at[in_text], first[in_text], last[in_text]
+    return pa.table({"block": pa.array(np.full(len(at), key[0].as_py(), np.int32)), "place": chosen[at].astype(np.int32),
+                     "phrase": phrases[at, 0], "check": phrases[at, 1].astype(np.int32), "first": first, "several": first < last})
 
 
 def _as_text(codes: np.ndarray) -> str:
@@ -168,17 +174,18 @@ def find_passages(codes: np.ndarray, counts: np.ndarray, places: np.ndarray, len
 
 def _cut(table: pa.Table, confirmed: pa.Table) -> pa.Table:
     block = _Block(table)
-    known = np.stack([confirmed["phrase"].to_numpy(), confirmed["check"].to_numpy()], axis=1)
-    phrases, known = np.split(_numbered(np.concatenate([block.phrases(), known])), [len(block.owner)])
-    starts, lengths, first = join_phrases(phrases, block.owner, known, confirmed["first"].to_numpy())
+    order, new = _sorted_groups(block.phrases())
+    phrases = np.empty(len(order), np.int64)
+    phrases[order] = np.cumsum(new) - 1
+    starts, lengths, first = join_phrases(phrases, block.owner, phrases[confirmed["place"].to_numpy()], confirmed["first"].to_numpy())
     removed = find_passages(block.codes, block.counts, block.place[starts], lengths, first, block.doc_ids)
     running = np.concatenate([[0], np.cumsum(removed)])
     ends = np.cumsum(block.counts)
-    kept = block.words.take(pa.array(block.codes[~removed])).to_pylist()
-    left = ends - running[ends]
-    texts = [" ".join(kept[a:b]) for a, b in zip(np.concatenate([[0], left]), left)]
-    return pa.table({"doc_id": pc.if_else(pc.equal(table["doc_id"], NO_ID), None, table["doc_id"]), "n_words": block.counts,
-                     "n_removed": running[ends] - running[ends - block.counts], "kept": pa.array(texts, pa.string())})
+    left = np.concatenate([[0], ends - running[ends]])
+    kept = pa.ListArray.from_arrays(pa.array(left, pa.int32()), block.words.take(pa.array(block.codes[~removed])))
+    doc_ids = pa.array(block.doc_ids, mask=block.doc_ids == NO_ID)
+    return pa.table({"doc_id": doc_ids, "n_words": block.counts, "n_removed": running[ends] - running[ends - block.counts],
+                     "kept": pc.binary_join(kept, pa.scalar(" ", pa.large_string())).cast(pa.string())})
 
 
 def cut_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -198,8 +205,10 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     recurring = (blocks.applyInArrow(_anchor_rows, "block int, anchor long, several boolean")
                  .withColumn("blocks", F.count("*").over(of_anchor)).where("several or blocks > 1").select("block", "anchor"))
     of_phrase = Window.partitionBy("phrase", "check")
-    confirmed = (blocks.cogroup(recurring.groupBy("block")).applyInArrow(_phrase_rows, "block int, phrase long, check long, first long, last long")
-                 .withColumn("first", F.min("first").over(of_phrase)).where("first < last").select("block", "phrase", "check", "first"))
+    confirmed = (blocks.cogroup(recurring.groupBy("block"))
+                 .applyInArrow(_phrase_rows, "block int, place int, phrase long, check int, first long, several boolean")
+                 .withColumn("smallest", F.min("first").over(of_phrase)).where("several or smallest < first")
+                 .select("block", "place", F.col("smallest").alias("first")))
     return blocks.cogroup(confirmed.groupBy("block")).applyInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

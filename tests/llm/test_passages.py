@@ -73,6 +73,7 @@ def test_phrases_with_one_hash_in_common_stay_apart(monkeypatch):
     anchors = passages._anchor_rows((pa.scalar(0),), table)
     assert len(anchors) == 1
     found = passages._phrase_rows((pa.scalar(0),), table, anchors)
-    confirmed = found.filter(pa.compute.less(found["first"], found["last"]))
+    confirmed = found.filter(found["several"])
     assert len(set(confirmed["phrase"].to_pylist())) == 1 < len(confirmed)
-    assert sorted(tuple(r.values()) for r in passages._cut(table, confirmed).to_pylist()) == plain_cut(docs)
+    shuffled = table.take(rng.sample(range(len(table)), len(table)))  # rows may come in another order in each pass
+    assert sorted(tuple(r.values()) for r in passages._cut(shuffled, confirmed).to_pylist()) == plain_cut(docs)
