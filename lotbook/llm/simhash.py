@@ -92,7 +92,8 @@ def close_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     own = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
     meetings = F.expr("filter(transform(sequence(0, parts - 1), p -> struct(least(p, own) as low, greatest(p, own) as high)),"
                       " m -> parts = 1 or m.low < m.high)")
-    groups = (keyed.join(crowded, "key").withColumn("parts", parts).withColumn("own", own)
+    # A fingerprint has many keys, so ``keyed`` is far larger than its source lets Spark expect: it must not be broadcast.
+    groups = (keyed.join(crowded.hint("merge"), "key").withColumn("parts", parts).withColumn("own", own)
               .select("key", F.explode(meetings).alias("meeting"), "fingerprint", "node")
               .groupBy("key", "meeting").agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
               .select("members"))

@@ -78,6 +78,12 @@ def test_crowded_keys_lose_no_link(spark, monkeypatch):
     assert reached == plain_components(dict(enumerate(prints)), 2)
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark, workdir):
+    spark.range(50).selectExpr("xxhash64(id) as fingerprint", "id as node").write.parquet(f"{workdir}/nodes")
+    links = simhash.close_links(spark.read.parquet(f"{workdir}/nodes"))
+    assert "BroadcastExchange" not in links._jdf.queryExecution().toString()
+
+
 def test_spanning_links_are_few():
     close = np.arange(16, dtype=np.uint64)
     assert len(simhash.spanning_links(close, 4)) == 15
