@@ -44,7 +44,7 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     the whole chain runs on this one shuffle. An order line holds only a
     handful of rows, so the clustering key cannot concentrate the data.
     """
-    raw = raw_order_rows(spark, data_dir).repartition("order_number", "sku", "batch")
+    raw = ol.clustered(raw_order_rows(spark, data_dir), "order_number", "sku", "batch")
     return ol.normalize(ol.distinct_file_lines(raw))
 
 
@@ -95,7 +95,7 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and back-ordered work per weekly report."""
-    raw = ol.distinct_file_lines(raw_order_rows(spark, data_dir))
+    raw = ol.distinct_file_lines(ol.clustered(raw_order_rows(spark, data_dir), "report_path", "row_no"))
     return ol.open_backlog(raw)
 
 

@@ -1,7 +1,9 @@
 """Physical plan checks: pushed filters, broadcast lookups, no Python and no nested loops."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from lotbook.operators import order_lines
 from lotbook.operators.upsert import upsert_history
 from lotbook.plans import analytics, feed_jobs, order_jobs, report_jobs, stock_jobs, trace_jobs
 
@@ -42,6 +44,17 @@ def test_scans_read_only_needed_columns(spark, sf001):
         "report_path", "row_no", "sku", "description", "batch", "quantity"}
 
 
+def test_tasks_group_a_bounded_number_of_order_lines(spark, workdir, monkeypatch):
+    monkeypatch.setattr(order_lines, "TASK_ROWS", 50, raising=False)
+    rows = spark.range(2000).selectExpr(
+        "'r' as report_path", "id as row_no", "string(id) as order_number", "45000D as order_serial", "45001D as ship_serial", "'S' as sku",
+        "'d' as description", "1L as quantity", "'B' as batch", "46000D as best_before_serial", "'Open' as order_status")
+    rows.write.parquet(f"{workdir}/order_report_lines.parquet")
+    for job in (order_jobs.distinct_lines,):
+        sizes = job(spark, workdir).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in sizes) == 2000 and max(r["count"] for r in sizes) < 150
+
+
 def test_upsert_plan_has_no_nested_loops(spark, sf001):
     text = plan(spark, upsert_history(order_jobs.collapsed_with_dates(spark, sf001))[0])
     assert not [f for f in FORBIDDEN if f in text]
