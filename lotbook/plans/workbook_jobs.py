@@ -70,8 +70,8 @@ def workbook_group_reports(spark: SparkSession, data_dir: str, export_root: str
             totals = totals.withColumn("disposition", F.lit(None).cast("string"))
         totals = materialize(totals.select(*REPORT_COLUMNS), report)
         readable = books.join(rejected, "path", "left_anti").select(F.col("path").alias("report_path"))
-        export_groups(totals, group_manifest(totals, readable, group_names(groups)), f"{export_root}/{report}", sort,
-                      extra={"_rejected": rejected})
+        manifest = materialize(group_manifest(totals, readable, group_names(groups)), f"{report}-manifest")
+        export_groups(totals, manifest, f"{export_root}/{report}", sort, extra={"_rejected": rejected})
         results.append(totals.select(F.col("report_path").alias("path"), F.lit(report).alias("report"), *REPORT_COLUMNS[1:]))
     return results[0].unionByName(results[1]).unionByName(results[2])
 

@@ -5,6 +5,7 @@ import pytest
 
 from lotbook.operators import reports as rp
 from lotbook.plans import report_jobs
+from lotbook.sinks.exports import export_groups, group_manifest
 from lotbook.sinks.tables import VersionedTable
 from oracle import diff
 
@@ -74,6 +75,13 @@ def test_export_writes_every_group(spark, sf001, workdir):
     assert {unquote(f) for f in found} == marked
 
 
+def test_small_outputs_are_shared_between_tasks(spark, workdir):
+    rows = spark.range(60).selectExpr("'r' || id as report_path", "'g' as product_group", "'S' as sku", "1L as quantity")
+    path = export_groups(rows, group_manifest(rows, rows, ["g", "empty"]), f"{workdir}/many", ["sku"])
+    outputs = [f for folder, _, files in os.walk(path) if "product_group=g" in folder for f in files if f.startswith("part-")]
+    assert len(outputs) == 60 and len({f.split("-")[1] for f in outputs}) > 1
+
+
 @pytest.mark.parametrize("kind", ["sales", "inbound", "returns"])
 def test_exported_report_returns_its_rows(spark, data_root, workdir, kind):
     for sf in ("sf0.01", "odd"):
