@@ -54,7 +54,7 @@ def _catalog(spark, data_dir):
 
 def _order_rows(spark, data_dir, columns=None):
     cols = columns or ol.RAW_COLUMNS
-    return ol.distinct_file_lines(read_table(spark, data_dir, "order_report_lines", cols))
+    return ol.distinct_file_lines(ol.clustered(read_table(spark, data_dir, "order_report_lines", cols), "report_path", "row_no"))
 
 
 def _snapshots(spark, data_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators import reports as rp
-from lotbook.operators.order_lines import distinct_file_lines
+from lotbook.operators.order_lines import clustered, distinct_file_lines
 from lotbook.operators.routing import group_names, routes_for
 from lotbook.plans.sql_fragments import DISTINCT_ORDER_ROWS
 from lotbook.sinks.exports import export_groups, group_manifest
@@ -28,7 +28,7 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_rows(spark: SparkSession, data_dir: str, columns=ORDER_REPORT_COLUMNS) -> DataFrame:
     """Order report rows with each file line once."""
-    return distinct_file_lines(read_table(spark, data_dir, "order_report_lines", columns))
+    return distinct_file_lines(clustered(read_table(spark, data_dir, "order_report_lines", columns), "report_path", "row_no"))
 
 
 def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def test_tasks_group_a_bounded_number_of_order_lines(spark, workdir, monkeypatch
         "'r' as report_path", "id as row_no", "string(id) as order_number", "45000D as order_serial", "45001D as ship_serial", "'S' as sku",
         "'d' as description", "1L as quantity", "'B' as batch", "46000D as best_before_serial", "'Open' as order_status")
     rows.write.parquet(f"{workdir}/order_report_lines.parquet")
-    for job in (order_jobs.distinct_lines,):
+    for job in (order_jobs.distinct_lines, report_jobs.order_rows):
         sizes = job(spark, workdir).groupBy(F.spark_partition_id()).count().collect()
         assert sum(r["count"] for r in sizes) == 2000 and max(r["count"] for r in sizes) < 150
 
