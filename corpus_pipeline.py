@@ -20,7 +20,7 @@ from lotbook.sinks.scratch import materialize
 
 ROW = "_row_key"
 #: Bytes of documents that reach a Python worker at once, unless a single one has more.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def _vocabulary(name: str) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,16 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()  # where NumPy's arrays lie
 
 
+def leaves_no_memory(work: Callable) -> Callable:
+    """``work`` on a task's batches, after which its memory goes back to the system, that of the last batch included."""
+    @wraps(work)
+    def run(batches):
+        yield from work(batches)
+        release_memory()
+
+    return run
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", text_bytes: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, NULL texts as '', in slices of about ``text_bytes``."""
     release_memory()

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.llm.batches import FEWER_BYTES, run_hashes, split_words, text_slices, word_hashes
+from lotbook.llm.batches import FEWER_BYTES, leaves_no_memory, run_hashes, split_words, text_slices, word_hashes
 from lotbook.sinks.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -125,6 +125,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leaked_from: float = LEAKE
 
 
 def _search(docs: DataFrame, rows: list[tuple[int, str]], leaked_from: float) -> DataFrame:
+    @leaves_no_memory
     def search(batches):
         items = Items(rows)
         for batch in text_slices(batches, text_bytes=FEWER_BYTES):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lotbook.llm.batches import FEWER_BYTES, split_words, text_slices
+from lotbook.llm.batches import FEWER_BYTES, leaves_no_memory, split_words, text_slices
 from lotbook.llm.samples import bounded_sample, held_out
 
 #: Texts of each language that piece probabilities are learned from.
@@ -144,6 +144,7 @@ def learn(docs: DataFrame, vocabulary: str, sample_texts: int = SAMPLE_TEXTS) ->
     sample = bounded_sample(docs.where("lang is not null and text is not null").select("doc_id", "lang", "text"),
                             "lang", sample_texts)
 
+    @leaves_no_memory
     def count(batches):
         pieces = Pieces(vocabulary)
         for batch in text_slices(batches, text_bytes=FEWER_BYTES):
@@ -179,6 +180,7 @@ def identify(docs: DataFrame, vocabulary: str, langs: list[str], chances: np.nda
     language was learned, is ``und`` with score 0. Ties go to the language
     first in the alphabet. Repeated rows are judged each.
     """
+    @leaves_no_memory
     def judge(batches):
         pieces = Pieces(vocabulary)
         for batch in text_slices(batches, text_bytes=FEWER_BYTES):

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotbook.llm.batches import TEXT_BYTES, text_slices
+from lotbook.llm.batches import TEXT_BYTES, leaves_no_memory, text_slices
 from lotbook.llm.vocabulary import Vocabulary
 from lotbook.sinks.scratch import materialize
 
@@ -43,6 +43,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id:
     repeated rows each yield their pieces. Fewer ``text_bytes`` at once take less
     memory and more time.
     """
+    @leaves_no_memory
     def cut(batches):
         encoder = Vocabulary(vocabulary)
         for batch in text_slices(batches, text_bytes=text_bytes):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lotbook.llm.batches import text_slices
+from lotbook.llm.batches import leaves_no_memory, text_slices
 from lotbook.operators.components import connected_components
 from lotbook.sinks.scratch import materialize
 
@@ -44,6 +44,7 @@ def simhash(text: str, words_each: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and SimHash ``fingerprint`` (as a signed long) of every text; NULL counts as empty."""
+    @leaves_no_memory
     def hashed(batches):
         for batch in text_slices(batches):
             values = [simhash(t, words_each) for t in batch.column("text").to_pylist()]
@@ -98,6 +99,7 @@ def close_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
               .groupBy("key", "meeting").agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
               .select("members"))
 
+    @leaves_no_memory
     def linked(batches):
         for batch in batches:
             column = batch.column(0)
